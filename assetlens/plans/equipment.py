@@ -8,10 +8,12 @@ data set and can be overridden per call.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.operators import assets, extraction, maintenance, parsed, specs
+from assetlens.operators import assets, changes, extraction, maintenance, parsed, specs
 from assetlens.sources.loaders import load_contracts
 from assetlens.sources.tables import read_table
 
@@ -143,3 +145,14 @@ def test_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conditional_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manufacturers with conditional certificates, and the failed tests in those reports."""
     return specs.conditional_failures(catalog(spark, tables_dir), specs.report_tests(silver_reports(spark, tables_dir)))
+
+
+# Exports up to the end of the reporting day form the reference version of the asset master.
+INVENTORY_CUTOFF = dt.datetime(2026, 2, 18, tzinfo=dt.timezone.utc)
+
+
+def inventory_changes(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = INVENTORY_CUTOFF) -> DataFrame:
+    """Row-level changes in the asset master between the reporting-day export and the latest exports."""
+    inventory = read_table(spark, tables_dir, "equipment_inventory")
+    diff = changes.history_changes(inventory, "asset_id", "exported_at", F.lit(cutoff))
+    return diff.select("asset_id", "change_type", "operational_status", "next_inspection_due", "exported_at")
