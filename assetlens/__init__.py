@@ -16,3 +16,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python UDFs of this package travel with each task by value, so executors run
+# them without the package being installed on their hosts.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
