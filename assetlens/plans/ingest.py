@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assetlens.operators.parsed import SILVER_COLUMNS
 from assetlens.plans import equipment as E
 from assetlens.session import run_folder
-from assetlens.sources.tables import CONTRACTS, read_table, stream_table, table_path
-from assetlens.streaming import ingest
+from assetlens.sources.tables import CONTRACTS, PARSED_REPORTS, read_table, stream_table, table_path
+from assetlens.streaming import ingest, refresh
 
 EQUIPMENT_DOCS = "/landing/equipment_docs/"
 LIBRARY = "/landing/library/"
@@ -106,3 +107,29 @@ def audit_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("path").alias("file_path"), ingest.file_name(F.col("path")).alias("file_name"),
         F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"),
     )
+
+
+def shape_parsed_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream parser output into the silver table of parsed reports (errors set aside)."""
+    run = run_folder(spark, "silver_parsed_equipment")
+    stream = stream_table(spark, tables_dir, "parsed_reports", PARSED_REPORTS)
+    ingest.drain(refresh.silver_stream(stream, f"{run}/silver", f"{run}/_checkpoint", f"{run}/quarantine"))
+    return spark.read.parquet(f"{run}/silver").select(*SILVER_COLUMNS)
+
+
+def parse_error_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parser outputs with an error status, written to their own quarantine table."""
+    run = run_folder(spark, "parse_error_quarantine")
+    stream = stream_table(spark, tables_dir, "parsed_reports", PARSED_REPORTS)
+    ingest.drain(refresh.silver_stream(stream, f"{run}/silver", f"{run}/_checkpoint", f"{run}/quarantine"))
+    return spark.read.schema(PARSED_REPORTS).parquet(f"{run}/quarantine")
+
+
+def refresh_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triggered equipment run over the tables: bronze and silver streams, then the five views."""
+    return refresh.refresh_equipment(spark, tables_dir, run_folder(spark, "refresh_equipment"), E.AS_OF)
+
+
+def refresh_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triggered library run: bronze, parsed documents and search chunks."""
+    return refresh.refresh_search(spark, tables_dir, run_folder(spark, "refresh_search"))

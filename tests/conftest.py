@@ -58,6 +58,10 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, places: int):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, places)
     if isinstance(v, decimal.Decimal):
