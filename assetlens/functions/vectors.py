@@ -32,10 +32,17 @@ def hashed_embedding(text: Column, dim: int = HASHED_DIM) -> Column:
         return F.struct(bucket.alias("b"), sign.alias("s"))
 
     feats = F.transform(tokens(text), hashed)
-    counts = F.aggregate(
+
+    def normalised(acc: Column) -> Column:
+        # The sum of squares is computed once per row, then every entry is scaled.
+        return F.aggregate(
+            acc, F.lit(0.0), lambda a, x: a + x * x,
+            lambda ss: F.transform(acc, lambda x: F.when(ss > 0, x / F.sqrt(ss)).otherwise(F.lit(0.0)).cast("float")),
+        )
+
+    return F.aggregate(
         feats,
         F.array_repeat(F.lit(0.0), dim),
         lambda acc, f: F.transform(acc, lambda x, i: x + F.when(i == f["b"], f["s"]).otherwise(F.lit(0.0))),
+        normalised,
     )
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda a, x: a + x * x))
-    return F.transform(counts, lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)).cast("float"))

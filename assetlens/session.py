@@ -19,20 +19,26 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """Return the shared folder the cluster names for checkpoints and job output.
 
     Streaming checkpoints, bronze/silver tables and index versions live below
-    it, so it must be storage every executor can reach. There is no fallback to
-    a machine-local folder: a job fails fast when the setting is missing.
+    it, so it must be storage every executor can reach. The first setting
+    present wins: ``spark.checkpoint.dir``, the context's checkpoint folder,
+    ``spark.sql.streaming.checkpointLocation``, then the table warehouse
+    ``spark.sql.warehouse.dir``. The library never picks a folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return root.rstrip("/")
+    for key in ("spark.checkpoint.dir",):
+        root = spark.conf.get(key, None)
+        if root:
+            return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    for key in ("spark.sql.streaming.checkpointLocation", "spark.sql.warehouse.dir"):
+        root = spark.conf.get(key, None)
+        if root:
+            return root.rstrip("/")
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
