@@ -135,14 +135,16 @@ def with_citations(top: DataFrame, citations: DataFrame) -> DataFrame:
 
 def approximate_top_k(questions: DataFrame, index: DataFrame, k: int = 10, clusters: int | None = None,
                       probes: int | None = None, index_block_rows: int = INDEX_BLOCK_ROWS,
-                      question_block_rows: int = QUESTION_BLOCK_ROWS, seed: int = 7) -> DataFrame:
+                      question_block_rows: int = QUESTION_BLOCK_ROWS, seed: int = 7,
+                      min_candidates: int | None = None) -> DataFrame:
     """Approximate top-k by an inverted-file search over k-means clusters of the index.
 
     ``clusters`` defaults to about the square root of the index size and
     ``probes`` to a quarter of the clusters. A question probes its nearest
-    clusters, and keeps probing until they hold at least k index rows, so it
-    always returns ``min(k, usable index rows)`` passages. Returned scores are
-    exact cosines of the returned pairs.
+    clusters, and keeps probing until they hold at least ``min_candidates``
+    index rows (default 50 k), so small indexes are searched nearly in full
+    and every question returns ``min(k, usable index rows)`` passages.
+    Returned scores are exact cosines of the returned pairs.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -154,10 +156,11 @@ def approximate_top_k(questions: DataFrame, index: DataFrame, k: int = 10, clust
         return exact_top_k(q, x, k, index_block_rows, question_block_rows)
     c = clusters or max(1, int(round(math.sqrt(n))))
     p = probes or max(1, math.ceil(c / 4))
+    floor = max(k, min_candidates if min_candidates is not None else 50 * k)
     x = x.withColumn("_norm", F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, y: a + y * y)))
     unit = F.transform("embedding", lambda v: v / F.col("_norm"))
     train = x.select(array_to_vector(unit).alias("features"))
-    km = KMeans(k=c, seed=seed, maxIter=15, featuresCol="features", predictionCol="cell").fit(train)
+    km = KMeans(k=c, seed=seed, maxIter=10, featuresCol="features", predictionCol="cell").fit(train)
     centers = np.stack([np.asarray(v, dtype=np.float64) for v in km.clusterCenters()])
     cells = km.transform(x.select("chunk_id", "embedding", array_to_vector(unit).alias("features")))
     cells = cells.select("chunk_id", "embedding", F.col("cell").cast("int").alias("cell"))
@@ -179,7 +182,7 @@ def approximate_top_k(questions: DataFrame, index: DataFrame, k: int = 10, clust
             order = np.argsort(-row, kind="stable")
             chosen, held = [], 0
             for i, cell in enumerate(order):
-                if i >= p and held >= k:
+                if i >= p and held >= floor:
                     break
                 if size_arr[cell] == 0:
                     continue
