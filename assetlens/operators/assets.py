@@ -75,9 +75,20 @@ def greatest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFr
 
 
 def with_facility(assets: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Inner join to facilities; assets with a missing or unknown facility are dropped."""
     return assets.join(facilities.select(*FACILITY_COLUMNS), "facility_id", "inner")
 
 
+def with_certification(assets: DataFrame, certificates: DataFrame) -> DataFrame:
+    """Left join to every certificate of the same manufacturer and equipment type (exact match)."""
+    return assets.join(certificates, ["manufacturer", "equipment_type"], "left")
+
+
+def with_contract(assets: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Left join to every contract of the same manufacturer, whatever its status or dates."""
+    return assets.join(contracts, "manufacturer", "left")
+
+
 def equipment_360(inventory: DataFrame, facilities: DataFrame, catalog: DataFrame, contracts: DataFrame,
                   as_of=None, one_per_asset: bool = False) -> DataFrame:
     """The 41-column asset view with warranty and inspection status as of ``as_of``."""
@@ -92,11 +103,7 @@ def equipment_360(inventory: DataFrame, facilities: DataFrame, catalog: DataFram
         "voltage_rating", F.col("ip_rating").alias("inventory_ip_rating"), "purchase_date",
         "purchase_price_usd", "warranty_expiration", "last_inspection_date", "next_inspection_due",
     )
-    joined = (
-        with_facility(assets, facilities)
-        .join(certs, ["manufacturer", "equipment_type"], "left")
-        .join(deals, "manufacturer", "left")
-    )
+    joined = with_contract(with_certification(with_facility(assets, facilities), certs), deals)
     return joined.select(
         *[c for c in EQUIPMENT_360_COLUMNS if c not in ("warranty_status", "inspection_status", "has_certification")],
         status.warranty_status("warranty_expiration", as_of).alias("warranty_status"),
@@ -131,11 +138,7 @@ def maintenance_insights(work_orders: DataFrame, inventory: DataFrame, facilitie
         "asset_id", "model_number", "equipment_type", "manufacturer", "serial_number", "operational_status",
         "facility_id", "last_inspection_date", "next_inspection_due",
     )
-    joined = (
-        with_work_orders(with_facility(assets, facilities), summary)
-        .join(certs, ["manufacturer", "equipment_type"], "left")
-        .join(deals, "manufacturer", "left")
-    )
+    joined = with_contract(with_certification(with_work_orders(with_facility(assets, facilities), summary), certs), deals)
     derived = {
         "total_maintenance_cost_usd": status.maintenance_cost("total_labor_hours", "total_parts_cost_usd"),
         "risk_level": status.risk_level(

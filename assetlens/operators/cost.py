@@ -21,6 +21,11 @@ def current_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def with_current_price(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Left join usage to open prices of the same SKU and cloud; ``unit_price`` is NULL when unpriced."""
+    return usage.join(current_prices(prices), ["sku_name", "cloud"], "left")
+
+
 def pipeline_cost(usage: DataFrame, prices: DataFrame, pipeline_id: str | None = None, as_of=None,
                   days: int = COST_WINDOW_DAYS) -> DataFrame:
     """Daily usage and list-price cost per SKU, product and unit for the last ``days`` days.
@@ -40,7 +45,7 @@ def pipeline_cost(usage: DataFrame, prices: DataFrame, pipeline_id: str | None =
         pid.alias("pipeline_id"), "usage_date", "sku_name", "cloud", "billing_origin_product", "usage_unit",
         "usage_quantity",
     )
-    priced = rows.join(current_prices(prices), ["sku_name", "cloud"], "left")
+    priced = with_current_price(rows, prices)
     keys = ["usage_date", "sku_name", "billing_origin_product", "usage_unit"]
     if pipeline_id is None:
         keys = ["pipeline_id"] + keys

@@ -80,7 +80,7 @@ def extraction_prompts(silver: DataFrame, fields: T.StructType = EQUIPMENT_FIELD
 def latest_replies(replies: DataFrame, field_set: str) -> DataFrame:
     """A file's reply: its latest one for ``field_set``, ties broken by the greatest ``reply_id``.
 
-    One hash aggregate with partial aggregation; no sort of the reply log.
+    One aggregate, partial before its shuffle; no window over the whole reply log.
     """
     return (
         replies.where(F.col("field_set") == field_set)
@@ -125,8 +125,20 @@ def model_call(model: Callable[[list[str]], list[str | None]]):
     return _ask.asNondeterministic()
 
 
-def ask_model(prompts: DataFrame, model: Callable[[list[str]], list[str | None]]) -> DataFrame:
-    """One model call per prompt row, as ``file_path, reply``."""
+def has_text(text: Column) -> Column:
+    """Rows worth a model call: the document text is not NULL (empty text still goes)."""
+    return text.isNotNull()
+
+
+def ask_model(silver: DataFrame, model: Callable[[list[str]], list[str | None]],
+              fields: T.StructType = EQUIPMENT_FIELDS, max_chars: int = MAX_PROMPT_CHARS,
+              examples: dict | None = None) -> DataFrame:
+    """One model call per silver row with text, as ``file_path, reply``.
+
+    The result must be written (or checkpointed) before it feeds several
+    views, so each row is sent to the model once.
+    """
+    prompts = extraction_prompts(silver.where(has_text(F.col("document_text"))), fields, max_chars, examples)
     return prompts.select("file_path", model_call(model)(F.col("prompt")).alias("reply"))
 
 

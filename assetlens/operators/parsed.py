@@ -57,6 +57,22 @@ def parsed_equipment(parsed: DataFrame, doc_col: str = "parsed_doc") -> DataFram
     )
 
 
+def drop_parse_errors(parsed: DataFrame, doc_col: str = "parsed_doc") -> DataFrame:
+    """Keep rows whose parser output has no error status (absent or JSON null)."""
+    return parsed.where(doc.parse_succeeded(doc.parsed(F.col(doc_col))))
+
+
+def document_profile(doc_json) -> list:
+    """``file_name, parse_version, num_pages, num_tables, num_figures, num_text_blocks`` of a parsed document."""
+    v = doc.parsed(doc_json)
+    e = doc.elements(v)
+    return [
+        doc.file_name(v).alias("file_name"), doc.parse_version(v).alias("parse_version"),
+        doc.page_count(v).alias("num_pages"), doc.count_of_type(e, "table").alias("num_tables"),
+        doc.count_of_type(e, "figure").alias("num_figures"), doc.count_of_type(e, "text").alias("num_text_blocks"),
+    ]
+
+
 def parse_errors(parsed: DataFrame, doc_col: str = "parsed_doc") -> DataFrame:
     """Rows whose parser output carries an error status: exactly the rows the silver table drops."""
     return parsed.where(~doc.parse_succeeded(doc.parsed(F.col(doc_col))))

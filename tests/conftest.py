@@ -27,6 +27,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="assetlens-warehouse-"))
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
