@@ -136,10 +136,11 @@ def with_citations(top: DataFrame, citations: DataFrame) -> DataFrame:
 def approximate_top_k(questions: DataFrame, index: DataFrame, k: int = 10, clusters: int | None = None,
                       probes: int | None = None, index_block_rows: int = INDEX_BLOCK_ROWS,
                       question_block_rows: int = QUESTION_BLOCK_ROWS, seed: int = 7,
-                      min_candidates: int | None = None) -> DataFrame:
+                      min_candidates: int | None = None, max_clusters: int = 16_384) -> DataFrame:
     """Approximate top-k by an inverted-file search over k-means clusters of the index.
 
-    ``clusters`` defaults to about the square root of the index size and
+    ``clusters`` defaults to about the square root of the index size (at most
+    ``max_clusters``) and
     ``probes`` to a quarter of the clusters. A question probes its nearest
     clusters, and keeps probing until they hold at least ``min_candidates``
     index rows (default 50 k), so small indexes are searched nearly in full
@@ -154,7 +155,8 @@ def approximate_top_k(questions: DataFrame, index: DataFrame, k: int = 10, clust
     n = x.count()
     if n == 0:
         return exact_top_k(q, x, k, index_block_rows, question_block_rows)
-    c = clusters or max(1, int(round(math.sqrt(n))))
+    # Centroids travel with every probing task, so their number is capped.
+    c = min(clusters or max(1, int(round(math.sqrt(n)))), max_clusters)
     p = probes or max(1, math.ceil(c / 4))
     floor = max(k, min_candidates if min_candidates is not None else 50 * k)
     x = x.withColumn("_norm", F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, y: a + y * y)))

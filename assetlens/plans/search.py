@@ -97,9 +97,10 @@ def sync_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def continuous_index_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the chunk stream to the index batch by batch, then remove chunks the source dropped."""
     index = _adopted_index(spark, tables_dir, "continuous_index_sync")
+    start = index.version()
     stream = C.search_chunks(stream_table(spark, tables_dir, "prepared_search"))
     ingest.drain(S.continuous_sync(index, stream, f"{index.root}/_stream_checkpoint"))
-    final = S.remove_deleted(index, chunk_rows(spark, tables_dir))
+    final = S.with_reembedded(S.remove_deleted(index, chunk_rows(spark, tables_dir)), start)
     return final.select("chunk_id", "chunk_to_embed", "embedding", "reembedded")
 
 

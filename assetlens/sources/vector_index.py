@@ -111,7 +111,7 @@ class VectorIndex:
         if batch_id is not None and self.has_batch(batch_id):
             return False
         path = f"{self.root}/data/{uuid.uuid4().hex}"
-        cols = list(ROW_COLUMNS) + (["_deleted"] if "_deleted" in rows.columns else [])
+        cols = list(ROW_COLUMNS) + [c for c in ("_deleted",) if c in rows.columns]
         out = rows.select(*cols)
         if "_deleted" not in out.columns:
             out = out.withColumn("_deleted", F.lit(False))
@@ -125,23 +125,38 @@ class VectorIndex:
         if self.exists():
             self._append_log("drop", None, self.definition(), None)
 
+    def version(self) -> int:
+        """Version of the latest commit (-1 when nothing was ever committed)."""
+        log = self._log()
+        return log[-1].version if log else -1
+
+    def deltas_since_base(self) -> int:
+        live = self._live()
+        bases = [r.version for r in live if r.kind == "base"]
+        return sum(1 for r in live if r.kind == "delta" and bases and r.version > bases[-1])
+
     def current(self) -> DataFrame:
-        """The index as it stands: one row per key."""
+        """The index as it stands: one row per key, with ``_version``, the commit that last wrote it."""
         live = self._live()
         bases = [r for r in live if r.kind == "base"]
         if not bases:
             raise LookupError(f"no index at {self.root}")
         base = bases[-1]
         deltas = [r for r in live if r.kind == "delta" and r.version > base.version]
-        read = lambda r: self.spark.read.parquet(r.data_path).withColumn("_seq", F.lit(r.version))
+        read = lambda r: self.spark.read.parquet(r.data_path).withColumn("_version", F.lit(r.version).cast("long"))
         state = read(base)
-        if not deltas:
-            return state.where(~F.col("_deleted")).select(*ROW_COLUMNS, "_bucket")
-        for r in deltas:
-            state = state.unionByName(read(r))
-        rest = [c for c in state.columns if c not in ("chunk_id", "_bucket")]
-        latest = state.groupBy("_bucket", "chunk_id").agg(F.max_by(F.struct(*rest), F.col("_seq")).alias("_r"))
-        return latest.select("_bucket", "chunk_id", "_r.*").where(~F.col("_deleted")).select(*ROW_COLUMNS, "_bucket")
+        if deltas:
+            for r in deltas:
+                state = state.unionByName(read(r))
+            rest = [c for c in state.columns if c not in ("chunk_id", "_bucket")]
+            latest = state.groupBy("_bucket", "chunk_id").agg(F.max_by(F.struct(*rest), F.col("_version")).alias("_r"))
+            state = latest.select("_bucket", "chunk_id", "_r.*")
+        return state.where(~F.col("_deleted")).select(*ROW_COLUMNS, "_bucket", "_version")
+
+    def compact(self) -> None:
+        """Fold the deltas into a new base version; readers switch when its log row lands."""
+        if self.deltas_since_base() > 0:
+            self.commit(self.current(), "base", self.definition())
 
     def describe(self) -> DataFrame:
         """Name, key, text column, model, mode, source, state and version; raises when absent."""

@@ -3,9 +3,11 @@
 * :func:`get_or_create_index` builds an index over a chunk table, or returns
   an existing one untouched, even when the request differs.
 * :func:`sync_index` is the on-demand sync: it compares source texts with the
-  index, embeds only inserted and updated chunks, drops deleted ones and
-  publishes the result as one new version. A rerun with no source change
-  publishes nothing and embeds nothing.
+  index, embeds only inserted and updated chunks, and publishes them with
+  deletion markers for chunks the source dropped as one delta commit, so a
+  sync after a small change writes only that change. A rerun with no source
+  change publishes nothing and embeds nothing. Deltas are folded into a new
+  base version at the start of a sync once ``MAX_DELTAS`` of them pile up.
 * :func:`continuous_sync` applies each micro-batch of a chunk stream as an
   upsert delta (exactly-once per batch through the commit log), then, once the
   stream is drained, removes chunks the source no longer has.
@@ -22,6 +24,8 @@ from assetlens.operators.chunks import chunk_texts
 from assetlens.operators.embedding import DEFAULT_MODEL, EmbeddingModel, embed_text
 from assetlens.sources.vector_index import BUCKETS, IndexDefinition, VectorIndex, check_mode
 
+MAX_DELTAS = 8
+
 
 def _bucketed(df: DataFrame) -> DataFrame:
     return df.withColumn("_bucket", F.pmod(F.xxhash64("chunk_id"), F.lit(BUCKETS)).cast("int"))
@@ -44,19 +48,6 @@ def embed_rows(texts: DataFrame, model: EmbeddingModel) -> DataFrame:
     )
 
 
-def synced_rows(source_texts: DataFrame, index_rows: DataFrame, model: EmbeddingModel) -> DataFrame:
-    """The index after a sync: unchanged rows kept as they are, changed rows re-embedded."""
-    old = _bucketed(index_rows.select(
-        "chunk_id", F.col("chunk_to_embed").alias("_old_text"), "embedding", "embedding_model", "synced_at"))
-    joined = _bucketed(source_texts.select("chunk_id", "chunk_to_embed")).join(old, ["_bucket", "chunk_id"], "left")
-    same = F.coalesce(F.col("_old_text") == F.col("chunk_to_embed"), F.lit(False))
-    kept = joined.where(same).select(
-        "chunk_id", "chunk_to_embed", "embedding", "embedding_model", F.lit(False).alias("reembedded"), "synced_at"
-    )
-    fresh = embed_rows(joined.where(~same), model)
-    return kept.unionByName(fresh)
-
-
 def adopt_index(index: VectorIndex, rows: DataFrame, definition: IndexDefinition) -> VectorIndex:
     """Take an existing embedding table (``chunk_id, chunk_to_embed, embedding, embedding_model,
     synced_at``) as the first version of ``index``, unless the index already exists."""
@@ -84,18 +75,33 @@ def get_or_create_index(index: VectorIndex, source_chunks: DataFrame, name: str,
     return index
 
 
+def _tombstones(current: DataFrame, source_texts: DataFrame) -> DataFrame:
+    gone = current.join(_bucketed(source_texts.select("chunk_id")), ["_bucket", "chunk_id"], "left_anti")
+    return gone.select("chunk_id", "chunk_to_embed", "embedding", "embedding_model", "reembedded", "synced_at",
+                       F.lit(True).alias("_deleted"))
+
+
+def with_reembedded(state: DataFrame, since_version: int) -> DataFrame:
+    """Mark rows written by commits after ``since_version`` as re-embedded."""
+    return state.withColumn("reembedded", F.col("_version") > F.lit(since_version)).drop("_bucket", "_version")
+
+
 def sync_index(index: VectorIndex, source_chunks: DataFrame, model: EmbeddingModel = DEFAULT_MODEL) -> DataFrame:
-    """On-demand sync; returns the index as it stands afterwards.
+    """On-demand sync; returns the index afterwards, ``reembedded`` marking this sync's embeddings.
 
     Nothing is published when the source matches the index, so a replay of a
     sync is harmless.
     """
     definition = index.definition()
+    if index.deltas_since_base() >= MAX_DELTAS:
+        index.compact()
+    start = index.version()
     current = index.current()
     texts = chunk_texts(source_chunks)
     if index_changes(texts, current).limit(1).count() > 0:
-        index.commit(synced_rows(texts, current, model), "base", definition)
-    return index.current()
+        delta = _upserts(texts, current, model).withColumn("_deleted", F.lit(False)).unionByName(_tombstones(current, texts))
+        index.commit(delta, "delta", definition)
+    return with_reembedded(index.current(), start)
 
 
 def _upserts(batch_texts: DataFrame, current: DataFrame, model: EmbeddingModel) -> DataFrame:
@@ -129,12 +135,9 @@ def continuous_sync(index: VectorIndex, chunk_stream: DataFrame, checkpoint: str
 
 
 def remove_deleted(index: VectorIndex, source_chunks: DataFrame) -> DataFrame:
-    """After the source has been seen whole: drop indexed chunks the source no longer has."""
+    """After the source has been seen whole: mark indexed chunks the source no longer has as deleted."""
     definition = index.definition()
-    current = index.current()
-    gone = current.join(_bucketed(source_chunks.select("chunk_id")).distinct(), ["_bucket", "chunk_id"], "left_anti")
-    if gone.limit(1).count() > 0:
-        tomb = gone.select("chunk_id", "chunk_to_embed", "embedding", "embedding_model", "reembedded",
-                           "synced_at", F.lit(True).alias("_deleted"))
+    tomb = _tombstones(index.current(), chunk_texts(source_chunks))
+    if tomb.limit(1).count() > 0:
         index.commit(tomb, "delta", definition)
     return index.current()

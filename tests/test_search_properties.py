@@ -153,3 +153,22 @@ def test_prepared_chunks_cover_each_page_with_stable_ids(spark):
         assert seen == set(words)
     again = C.chunk_candidates(prepare_search(parse_documents(files, "content", "path"), "parsed_doc", "path"))
     assert {r.chunk_id for r in again.collect()} == {r.chunk_id for r in cands}
+
+
+def test_sync_writes_only_the_change_and_compaction_keeps_the_state(spark, sf_dir):
+    index = VectorIndex(spark, fresh(spark, "delta"))
+    chunks = S.chunk_rows(spark, sf_dir)
+    index_sync.get_or_create_index(index, chunks, "idx")
+    some = [r.chunk_id for r in chunks.select("chunk_id").distinct().orderBy("chunk_id").limit(2).collect()]
+    edited = chunks.withColumn(
+        "chunk_to_embed", F.when(F.col("chunk_id") == some[0], F.concat("chunk_to_embed", F.lit(" (revised)"))).otherwise(F.col("chunk_to_embed"))
+    ).where(F.col("chunk_id") != some[1])
+    after = index_sync.sync_index(index, edited)
+    assert {r.chunk_id for r in after.where("reembedded").collect()} == {some[0]}
+    assert some[1] not in {r.chunk_id for r in after.collect()}
+    delta = spark.read.parquet(index._log()[-1].data_path)
+    assert delta.count() == 2  # one upsert, one deletion marker
+    state = {r.chunk_id: r.chunk_to_embed for r in index.current().collect()}
+    index.compact()
+    assert {r.chunk_id: r.chunk_to_embed for r in index.current().collect()} == state
+    assert index.deltas_since_base() == 0
