@@ -155,3 +155,54 @@ def orphan_assets(inventory: DataFrame, facilities: DataFrame) -> DataFrame:
     return inventory.join(known, "facility_id", "left_anti").select(
         "asset_id", "facility_id", "manufacturer", "equipment_type", "exported_at"
     )
+
+
+def latest_asset_state(inventory: DataFrame) -> DataFrame:
+    """One row per asset: its most recently exported inventory row."""
+    rest = [c for c in inventory.columns if c != "asset_id"]
+    return inventory.groupBy("asset_id").agg(F.max_by(F.struct(*rest), F.col("exported_at")).alias("_s")).select(
+        "asset_id", "_s.*")
+
+
+def warranty_contract_gaps(inventory: DataFrame, facilities: DataFrame, contracts: DataFrame, as_of=None) -> DataFrame:
+    """Assets whose warranty has expired or expires soon while no live contract covers their manufacturer.
+
+    A manufacturer is covered when any of its contracts is not ``Expired``
+    (matching is exact). Contracts are reduced to one row per manufacturer
+    before the join, so contract fan-out never multiplies asset rows.
+    """
+    cover = contracts.groupBy("manufacturer").agg(
+        F.count_if(F.col("contract_status") != "Expired").alias("live_contracts"),
+        F.count(F.lit(1)).alias("contracts"),
+    )
+    rows = with_facility(inventory.select("asset_id", "manufacturer", "equipment_type", "facility_id",
+                                          "warranty_expiration"), facilities)
+    rows = rows.join(cover, "manufacturer", "left").withColumn(
+        "warranty_status", status.warranty_status("warranty_expiration", as_of))
+    gaps = rows.where(F.col("warranty_status").isin("Expired", "Expiring Soon")
+                      & (F.coalesce(F.col("live_contracts"), F.lit(0)) == 0))
+    return gaps.select(
+        "asset_id", "facility_name", "manufacturer", "equipment_type", "warranty_expiration", "warranty_status",
+        F.coalesce(F.col("contracts"), F.lit(0)).cast("bigint").alias("contracts"),
+    ).distinct()
+
+
+def open_work_order_backlog(work_orders: DataFrame, inventory: DataFrame, facilities: DataFrame, as_of=None) -> DataFrame:
+    """Open and in-progress work orders per facility and priority, with their age as of ``as_of``.
+
+    Each order takes the facility of its asset's latest inventory row; orders
+    of unknown assets form the NULL facility group. The per-asset lookup is one
+    row per asset, so the join never multiplies orders, and the aggregate is
+    partial before its shuffle, so a hot asset is reduced first.
+    """
+    sites = with_facility(latest_asset_state(inventory).select("asset_id", "facility_id"), facilities).select(
+        "asset_id", "facility_name")
+    open_orders = work_orders.where(F.col("status").isin("Open", "In Progress")).select(
+        "asset_id", "priority", "created_at")
+    aged = open_orders.join(sites, "asset_id", "left").withColumn(
+        "_age", F.datediff(status.day(as_of), F.to_date("created_at")))
+    return aged.groupBy("facility_name", "priority").agg(
+        F.count(F.lit(1)).alias("open_orders"),
+        F.min("created_at").alias("oldest_created_at"),
+        F.round(F.avg(F.col("_age").cast("decimal(20,0)")), 1).cast("double").alias("avg_age_days"),
+    )

@@ -156,3 +156,19 @@ def inventory_changes(spark: SparkSession, tables_dir: str, cutoff: dt.datetime
     inventory = read_table(spark, tables_dir, "equipment_inventory")
     diff = changes.history_changes(inventory, "asset_id", "exported_at", F.lit(cutoff))
     return diff.select("asset_id", "change_type", "operational_status", "next_inspection_due", "exported_at")
+
+
+def warranty_contract_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assets out of (or nearly out of) warranty whose manufacturer has no live contract."""
+    return assets.warranty_contract_gaps(
+        read_table(spark, tables_dir, "equipment_inventory"), read_table(spark, tables_dir, "facilities"),
+        typed_contracts(spark, tables_dir), AS_OF,
+    )
+
+
+def open_work_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open work orders per facility and priority with their age on the reporting day."""
+    return assets.open_work_order_backlog(
+        read_table(spark, tables_dir, "work_orders"), read_table(spark, tables_dir, "equipment_inventory"),
+        read_table(spark, tables_dir, "facilities"), AS_OF,
+    )
