@@ -191,11 +191,13 @@ def answer_questions_with_sources(spark: SparkSession, tables_dir: str, k: int =
         F.array_sort(F.collect_list(F.struct("rank", "sentence", "source_uri", "chunk_pages", "score"))).alias("hits")
     )
     questions = read_table(spark, tables_dir, "search_questions").select("question_id", "question")
+    quoted = F.filter("hits", lambda h: F.length(h["sentence"]) > 0)
+    cite = lambda h: F.concat(h["sentence"], F.lit(" ["), F.coalesce(h["source_uri"], F.lit("unknown source")),
+                              F.lit(", pages "), F.coalesce(h["chunk_pages"], F.lit("?")), F.lit("]"))
     return questions.join(per_q, "question_id", "inner").select(
         "question_id", "question",
-        F.array_join(F.transform("hits", lambda h: F.concat(h["sentence"], F.lit(" ["), F.coalesce(h["source_uri"], F.lit("unknown source")),
-                                                                 F.lit(" p."), F.coalesce(h["chunk_pages"], F.lit("?")), F.lit("]"))), " ").alias("answer"),
-        F.transform("hits", lambda h: F.struct(h["source_uri"].alias("source_uri"), h["chunk_pages"].alias("pages"),
-                                               h["score"].alias("score"))).alias("sources"),
+        F.when(F.size(quoted) > 0, F.array_join(F.transform(quoted, cite), " "))
+        .otherwise(F.lit("No passage in the library answers this question.")).alias("answer"),
+        F.transform("hits", lambda h: F.struct(h["rank"].alias("rank"), h["source_uri"].alias("source_uri"),
+                                               h["chunk_pages"].alias("pages"), h["score"].alias("score"))).alias("sources"),
     )
-
