@@ -24,6 +24,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,8 +162,10 @@ def approximate_top_k(questions: DataFrame, index: DataFrame, k: int = 10, clust
     floor = max(k, min_candidates if min_candidates is not None else 50 * k)
     x = x.withColumn("_norm", F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, y: a + y * y)))
     unit = F.transform("embedding", lambda v: v / F.col("_norm"))
-    train = x.select(array_to_vector(unit).alias("features"))
-    km = KMeans(k=c, seed=seed, maxIter=10, featuresCol="features", predictionCol="cell").fit(train)
+    # k-means reads its input once per iteration: keep the unit vectors in memory or on local disk for the fit.
+    train = x.select(array_to_vector(unit).alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    km = KMeans(k=c, seed=seed, maxIter=10, initMode="random", featuresCol="features", predictionCol="cell").fit(train)
+    train.unpersist()
     centers = np.stack([np.asarray(v, dtype=np.float64) for v in km.clusterCenters()])
     cells = km.transform(x.select("chunk_id", "embedding", array_to_vector(unit).alias("features")))
     cells = cells.select("chunk_id", "embedding", F.col("cell").cast("int").alias("cell"))
