@@ -241,3 +241,30 @@ def figure_descriptions(silver: DataFrame, catalog: DataFrame) -> DataFrame:
         "file_path", "file_name", F.col("figure_index").cast("int"), "figure_description",
         "equipment_name", "model_number", "manufacturer", "_parsed_at",
     )
+
+
+def extract_new_files(silver: DataFrame, replies_path: str, model: Callable[[list[str]], list[str | None]],
+                      field_set: str = "equipment", fields: T.StructType = EQUIPMENT_FIELDS,
+                      max_chars: int = MAX_PROMPT_CHARS, examples: dict | None = None) -> DataFrame:
+    """Ask the model about files that have no recorded reply yet, append the replies, return the full log.
+
+    Only files absent from the reply log at ``replies_path`` are sent, once
+    per file, so a refresh after a few new reports makes only those calls. The
+    log keeps the recorded reply shape (``reply_id, file_path, field_set,
+    replied_at, reply``).
+    """
+    from pyspark.errors import AnalysisException
+
+    spark = silver.sparkSession
+    files = silver.select("file_path", "document_text").dropDuplicates(["file_path"])
+    try:
+        seen = spark.read.parquet(replies_path).where(F.col("field_set") == field_set).select("file_path")
+        files = files.join(seen, "file_path", "left_anti")
+    except AnalysisException:
+        pass
+    asked = ask_model(files, model, fields, max_chars, examples).select(
+        F.xxhash64("file_path", F.current_timestamp()).alias("reply_id"), "file_path",
+        F.lit(field_set).alias("field_set"), F.current_timestamp().alias("replied_at"), "reply",
+    )
+    asked.write.mode("append").parquet(replies_path)
+    return spark.read.parquet(replies_path)

@@ -19,8 +19,8 @@ from assetlens.plans.ingest import LIBRARY
 from assetlens.session import run_folder
 from assetlens.sources.tables import read_table, stream_table
 from assetlens.sources.vector_index import IndexDefinition, VectorIndex
+from assetlens.streaming import chunk_stream, ingest
 from assetlens.streaming import index_sync as S
-from assetlens.streaming import ingest
 
 TOP_K = 10
 
@@ -30,41 +30,10 @@ def chunk_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.search_chunks(read_table(spark, tables_dir, "prepared_search"))
 
 
-def write_chunks(prepared_stream: DataFrame, target: str, checkpoint: str, quality: str, changes: str):
-    """Stream prepared documents into the chunk table, with per-rule counts and a change feed.
-
-    Each micro-batch appends its kept chunks partitioned by ``_ingest_date``,
-    its per-rule pass/fail counts to ``quality`` and its inserted chunk ids to
-    ``changes``; the checkpoint makes a restarted run resume after the last
-    committed batch.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        candidates = C.chunk_candidates(batch)
-        report = C.quality_report(candidates).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        report.write.mode("append").parquet(quality)
-        kept = C.expect_or_drop(candidates, C.CHUNK_RULES).select(
-            *C.CHUNK_COLUMNS[:7], F.current_timestamp().alias("_processed_at"),
-            F.current_date().alias("_ingest_date"), F.lit(batch_id).cast("long").alias("_batch_id"),
-        )
-        kept.write.mode("append").partitionBy("_ingest_date").parquet(target)
-        feed = spark_read(batch, target).where(F.col("_batch_id") == batch_id).select(
-            "chunk_id", F.lit("insert").alias("_change_type"), F.col("_batch_id").alias("_commit_version"),
-            F.current_timestamp().alias("_commit_timestamp"))
-        feed.write.mode("append").parquet(changes)
-
-    return (prepared_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def spark_read(df: DataFrame, path: str) -> DataFrame:
-    return df.sparkSession.read.parquet(path)
-
-
 def search_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream prepared documents into typed chunk rows, dropping chunks that fail the quality rules."""
     run = run_folder(spark, "search_chunks")
-    ingest.drain(write_chunks(stream_table(spark, tables_dir, "prepared_search"), f"{run}/chunks",
+    ingest.drain(chunk_stream.write_chunks(stream_table(spark, tables_dir, "prepared_search"), f"{run}/chunks",
                               f"{run}/_checkpoint", f"{run}/_quality", f"{run}/_changes"))
     return spark.read.parquet(f"{run}/chunks").select(*C.CHUNK_COLUMNS)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from assetlens.operators import assets, extraction, parsed
 from assetlens.operators.parsing import parse_documents
 from assetlens.sources.tables import CONTRACTS, PARSED_REPORTS, read_table, stream_table
-from assetlens.streaming import ingest
+from assetlens.streaming import chunk_stream, ingest
 
 EQUIPMENT_DATASETS = (
     "bronze_equipment_docs", "bronze_facilities", "bronze_equipment_inventory", "bronze_work_orders",
@@ -66,13 +66,16 @@ def counts(spark: SparkSession, root: str, datasets) -> DataFrame:
 
 
 def refresh_equipment(spark: SparkSession, landing: str, root: str, as_of=None, model_replies: DataFrame | None = None,
-                      typed_contracts: DataFrame | None = None) -> DataFrame:
+                      typed_contracts: DataFrame | None = None, model=None) -> DataFrame:
     """Drain new files through bronze and silver, then refresh the five views; returns row counts.
 
     ``landing`` holds the raw inputs (``doc_files``, ``facilities``,
     ``equipment_inventory``, ``work_orders``, ``parsed_reports`` and
     ``model_replies``). Contracts are typed once into ``<root>/landing`` and
-    streamed from there, so a rerun does not land them again.
+    streamed from there, so a rerun does not land them again. With a ``model``
+    callable (prompts to replies), only reports without a reply in
+    ``<root>/model_replies`` are sent to it; otherwise recorded replies are
+    replayed.
     """
     ck = f"{root}/_checkpoints"
     streams = [
@@ -96,7 +99,10 @@ def refresh_equipment(spark: SparkSession, landing: str, root: str, as_of=None,
 
     # Views: computed from the stored tables, each overwritten and read back once.
     silver = spark.read.parquet(f"{root}/silver_parsed_equipment")
-    replies = model_replies if model_replies is not None else read_table(spark, landing, "model_replies")
+    if model is not None:
+        replies = extraction.extract_new_files(silver, f"{root}/model_replies", model)
+    else:
+        replies = model_replies if model_replies is not None else read_table(spark, landing, "model_replies")
     extraction.equipment_catalog(silver, replies).write.mode("overwrite").parquet(f"{root}/gold_equipment_catalog")
     catalog = spark.read.parquet(f"{root}/gold_equipment_catalog")
     extraction.table_specifications(silver, catalog).write.mode("overwrite").parquet(f"{root}/gold_table_specifications")
@@ -119,8 +125,6 @@ def refresh_search(spark: SparkSession, landing: str, root: str, prepared: bool
     error filter). Chunks come from the recorded preparation output
     ``prepared_search`` in ``landing``.
     """
-    from assetlens.plans.search import write_chunks
-
     ck = f"{root}/_checkpoints"
     ingest.drain(ingest.ingest_library(ingest.listed_files(spark, landing, "doc_files.parquet"), f"{root}/library_bronze",
                                        f"{ck}/library_bronze", "/landing/library/", changes=f"{root}/library_bronze_changes"))
@@ -130,6 +134,6 @@ def refresh_search(spark: SparkSession, landing: str, root: str, prepared: bool
     ingest.drain(parsed_stream.writeStream.format("parquet").option("checkpointLocation", f"{ck}/library_parsed")
                  .trigger(availableNow=True).start(f"{root}/library_parsed"))
     if prepared:
-        ingest.drain(write_chunks(stream_table(spark, landing, "prepared_search"), f"{root}/search_chunks",
+        ingest.drain(chunk_stream.write_chunks(stream_table(spark, landing, "prepared_search"), f"{root}/search_chunks",
                                   f"{ck}/search_chunks", f"{root}/search_chunks_quality", f"{root}/search_chunks_changes"))
     return counts(spark, root, SEARCH_DATASETS)

@@ -85,3 +85,21 @@ def test_search_refresh_counts_and_rerun(spark, sf_dir):
     assert first == again
     bronze = I.ingest_library_files(spark, sf_dir).count()
     assert first == {"library_bronze": bronze, "library_parsed": bronze, "search_chunks": S.chunk_rows(spark, sf_dir).count()}
+
+
+def test_refresh_with_a_model_calls_it_once_per_new_file(spark, sf_dir):
+    root = fresh(spark, "model")
+    calls = spark.sparkContext.accumulator(0)
+
+    def model(prompts):
+        # A stand-in model made up for the test: every report is a PASS from one maker.
+        calls.add(len(prompts))
+        return ['{"manufacturer": "Test Works", "certification_status": "PASS"}'] * len(prompts)
+
+    first = {r.dataset: r.row_count for r in refresh.refresh_equipment(spark, sf_dir, root, E.AS_OF, model=model).collect()}
+    files = E.shaped_reports(spark, sf_dir).select("file_path").distinct().count()
+    assert calls.value == files
+    again = {r.dataset: r.row_count for r in refresh.refresh_equipment(spark, sf_dir, root, E.AS_OF, model=model).collect()}
+    assert calls.value == files and again == first
+    catalog = spark.read.parquet(f"{root}/gold_equipment_catalog")
+    assert catalog.where(F.col("manufacturer") == "Test Works").count() == catalog.count()
