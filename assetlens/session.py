@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Documents can be large: keep each Arrow batch sent to a Python UDF small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
 }
 
 

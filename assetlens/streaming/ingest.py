@@ -22,24 +22,33 @@ from assetlens.sources.tables import FILE_LISTING
 BRONZE_DOC_COLUMNS = ("file_path", "file_content", "file_size_bytes", "file_modified_at", "_ingested_at", "_source_file")
 
 
-def landed_files(spark: SparkSession, folder: str, glob: str = "*", recursive: bool = True) -> DataFrame:
+def landed_files(spark: SparkSession, folder: str, glob: str = "*", recursive: bool = True,
+                 max_files_per_batch: int | None = 1000) -> DataFrame:
     """Stream newly landed files of a folder tree as ``path, modificationTime, length, content``.
 
     Spark's file source already skips hidden names (``_`` and ``.``) and files
-    it has seen before, so a file rewritten in place is not read again.
+    it has seen before, so a file rewritten in place is not read again. Each
+    micro-batch takes at most ``max_files_per_batch`` files, so a backlog of
+    documents is drained in bounded batches even with an ``availableNow`` trigger.
     """
-    return (
+    reader = (
         spark.readStream.format("binaryFile")
         .schema(FILE_LISTING)
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", str(recursive).lower())
-        .load(folder)
     )
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.load(folder)
 
 
-def listed_files(spark: SparkSession, folder: str, glob: str = "*.parquet") -> DataFrame:
+def listed_files(spark: SparkSession, folder: str, glob: str = "*.parquet",
+                 max_files_per_batch: int | None = None) -> DataFrame:
     """Stream a recorded file listing (Parquet rows shaped like a binary file source)."""
-    return spark.readStream.schema(FILE_LISTING).option("pathGlobFilter", glob).parquet(folder.rstrip("/"))
+    reader = spark.readStream.schema(FILE_LISTING).option("pathGlobFilter", glob)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(folder.rstrip("/"))
 
 
 def with_lineage(df: DataFrame) -> DataFrame:
@@ -63,9 +72,15 @@ def document_filter(prefix: str, suffix: str | None = None, recursive: bool = Tr
 
 
 def first_versions(files: DataFrame) -> DataFrame:
-    """One row per path: its earliest ``modificationTime`` (later rewrites are ignored)."""
-    return files.groupBy("path").agg(F.min_by(F.struct(*[c for c in files.columns if c != "path"]),
-                                              F.col("modificationTime")).alias("_f")).select("path", "_f.*")
+    """One row per path: its earliest ``modificationTime`` (later rewrites are ignored).
+
+    The earliest time per path is found on the small key columns only; the
+    rows are then kept with a semi-join on ``(path, modificationTime)``, which
+    the planner can broadcast, so file contents are never shuffled. A listing
+    holds each (path, modificationTime) once.
+    """
+    earliest = files.groupBy("path").agg(F.min("modificationTime").alias("modificationTime"))
+    return files.join(earliest, ["path", "modificationTime"], "left_semi")
 
 
 def existing_keys(spark: SparkSession, target: str, key: str) -> DataFrame | None:

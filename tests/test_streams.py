@@ -103,3 +103,25 @@ def test_refresh_with_a_model_calls_it_once_per_new_file(spark, sf_dir):
     assert calls.value == files and again == first
     catalog = spark.read.parquet(f"{root}/gold_equipment_catalog")
     assert catalog.where(F.col("manufacturer") == "Test Works").count() == catalog.count()
+
+
+def test_binary_file_stream_over_a_real_folder(spark, tmp_path):
+    # Files made up for the test: two reports, one in a subfolder, plus files every rule skips.
+    land = tmp_path / "landing" / "equipment_docs"
+    (land / "archive").mkdir(parents=True)
+    (land / "r1.pdf").write_bytes(b"%PDF-1.4 one")
+    (land / "archive" / "r2.pdf").write_bytes(b"%PDF-1.4 two")
+    (land / "R3.PDF").write_bytes(b"%PDF-1.4 upper")
+    (land / "_partial.pdf").write_bytes(b"%PDF-1.4 hidden")
+    (land / "empty.pdf").write_bytes(b"")
+    root = fresh(spark, "binary")
+    prefix = f"file:{tmp_path}/landing/equipment_docs/"
+    stream = lambda: ingest.landed_files(spark, str(tmp_path / "landing"), max_files_per_batch=2)
+    ingest.drain(ingest.ingest_documents(stream(), f"{root}/bronze", f"{root}/ck", prefix))
+    got = {r.file_path.rsplit("/", 1)[-1] for r in spark.read.parquet(f"{root}/bronze").collect()}
+    assert got == {"r1.pdf", "r2.pdf"}
+    (land / "r4.pdf").write_bytes(b"%PDF-1.4 four")
+    ingest.drain(ingest.ingest_documents(stream(), f"{root}/bronze", f"{root}/ck", prefix))
+    rows = spark.read.parquet(f"{root}/bronze").collect()
+    assert sorted(r.file_path.rsplit("/", 1)[-1] for r in rows) == ["r1.pdf", "r2.pdf", "r4.pdf"]
+    assert all(r._source_file.endswith(r.file_path.rsplit("/", 1)[-1]) for r in rows)
