@@ -108,7 +108,34 @@ def reply_decode_failures(replies: DataFrame, fields: T.StructType = EQUIPMENT_F
     return decoded.where(~any_set).select("reply_id", "file_path", "replied_at", "reply")
 
 
-def model_call(model: Callable[[list[str]], list[str | None]]):
+MODEL_RETRIES = 3
+
+
+def call_with_retries(model: Callable[[list[str]], list[str | None]], prompts: list[str],
+                      retries: int = MODEL_RETRIES) -> list[str | None]:
+    """Replies for ``prompts``: the batch call is tried ``retries`` times, then each prompt once alone.
+
+    A prompt whose own call still fails gets NULL, so one bad document never
+    fails the job.
+    """
+    for _ in range(max(1, retries)):
+        try:
+            replies = list(model(prompts))
+            if len(replies) == len(prompts):
+                return replies
+        except Exception:
+            pass
+    out: list[str | None] = []
+    for p in prompts:
+        try:
+            one = list(model([p]))
+            out.append(one[0] if one else None)
+        except Exception:
+            out.append(None)
+    return out
+
+
+def model_call(model: Callable[[list[str]], list[str | None]], retries: int = MODEL_RETRIES):
     """Wrap a batch model callable (prompts in, replies out) as a vectorized UDF.
 
     The UDF is non-deterministic so the optimizer never duplicates the call;
@@ -119,8 +146,8 @@ def model_call(model: Callable[[list[str]], list[str | None]]):
     @F.pandas_udf(S)
     def _ask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for prompts in batches:
-            replies = model([p if isinstance(p, str) else "" for p in prompts.tolist()])
-            yield pd.Series(replies, dtype=object)
+            texts = [p if isinstance(p, str) else "" for p in prompts.tolist()]
+            yield pd.Series(call_with_retries(model, texts, retries), dtype=object)
 
     return _ask.asNondeterministic()
 

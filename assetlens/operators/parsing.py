@@ -10,7 +10,7 @@ The default parser understands three formats, detected from the bytes:
 
 Anything else (scans without a text layer, broken files, binary Word files)
 yields an ``error_status`` object instead of failing the job. A different
-parser can be supplied as a callable of ``(bytes, path) -> dict``.
+parser can be supplied as a callable of ``(bytes, path[, options]) -> dict``.
 
 Parsing runs in an Arrow-batched iterator UDF: a Python worker handles whole
 batches of files, and Spark spreads the files over partitions.
@@ -62,22 +62,25 @@ def _unescape(raw: bytes) -> str:
         return out.decode("latin-1")
 
 
-def _error(code: str, message: str, file_name: str | None) -> dict:
+def _error(code: str, message: str, file_name: str | None, version: str = PARSER_VERSION) -> dict:
     return {
         "error_status": {"error_code": code, "error_message": message},
-        "metadata": {"version": PARSER_VERSION, "file_metadata": {"file_name": file_name}},
+        "metadata": {"version": version, "file_metadata": {"file_name": file_name}},
         "document": {"pages": [], "elements": []},
     }
 
 
-def _document(pages: list[list[dict]], file_name: str | None) -> dict:
+def _document(pages: list[list[dict]], file_name: str | None, version: str = PARSER_VERSION,
+              described: str = "*") -> dict:
     elements = []
     for page_id, page in enumerate(pages):
         for e in page:
+            if "description" in e and described != "*" and e["type"] not in described.split(","):
+                e = {**e, "description": None}
             elements.append({**e, "page_id": page_id})
     return {
         "error_status": None,
-        "metadata": {"version": PARSER_VERSION, "file_metadata": {"file_name": file_name}},
+        "metadata": {"version": version, "file_metadata": {"file_name": file_name}},
         "document": {"pages": [{"id": i, "image_uri": None} for i in range(len(pages))], "elements": elements},
     }
 
@@ -136,35 +139,46 @@ def _text_pages(text: str) -> list[list[dict]]:
     return [elements] if elements else []
 
 
-def parse_bytes(content: bytes | None, path: str | None = None) -> dict:
-    """Parse one document; never raises, reports failures in ``error_status``."""
+def parse_bytes(content: bytes | None, path: str | None = None, options: dict | None = None) -> dict:
+    """Parse one document; never raises, reports failures in ``error_status``.
+
+    ``options``: ``version`` (recorded in ``metadata.version``) and
+    ``descriptionElementTypes`` (``*`` or a comma list of element types that
+    keep a description, such as ``figure``).
+    """
+    options = options or {}
+    version = str(options.get("version", PARSER_VERSION))
+    described = str(options.get("descriptionElementTypes", "*"))
     file_name = path.rsplit("/", 1)[-1] if path else None
     if not content:
-        return _error("EMPTY_FILE", "file has no content", file_name)
+        return _error("EMPTY_FILE", "file has no content", file_name, version)
     try:
         if content.startswith(b"%PDF-"):
             pages = _pdf_pages(content)
             if not pages:
-                return _error("NO_TEXT_LAYER", "no readable text layer (scanned or broken PDF)", file_name)
-            return _document(pages, file_name)
+                return _error("NO_TEXT_LAYER", "no readable text layer (scanned or broken PDF)", file_name, version)
+            return _document(pages, file_name, version, described)
         if content.startswith(b"\xd0\xcf\x11\xe0") or content.startswith(b"PK\x03\x04"):
-            return _error("UNSUPPORTED_FORMAT", "binary office document", file_name)
+            return _error("UNSUPPORTED_FORMAT", "binary office document", file_name, version)
         try:
             text = content.decode("utf-8")
         except UnicodeDecodeError:
-            return _error("UNSUPPORTED_FORMAT", "not a PDF, HTML or UTF-8 text document", file_name)
+            return _error("UNSUPPORTED_FORMAT", "not a PDF, HTML or UTF-8 text document", file_name, version)
         head = text.lstrip()[:512].lower()
         pages = _html_pages(text) if head.startswith("<!doctype html") or "<html" in head or "<table" in head else _text_pages(text)
-        return _document(pages, file_name)
+        return _document(pages, file_name, version, described)
     except Exception as exc:
-        return _error("PARSE_FAILED", f"{type(exc).__name__}: {exc}", file_name)
+        return _error("PARSE_FAILED", f"{type(exc).__name__}: {exc}", file_name, version)
 
 
-Parser = Callable[[bytes | None, str | None], dict]
+Parser = Callable[..., dict]
 
 
-def parser_udf(parser: Parser = parse_bytes):
-    """An iterator UDF of ``(content, path) -> parsed JSON text`` around a parser callable."""
+def parser_udf(parser: Parser = parse_bytes, options: dict | None = None):
+    """An iterator UDF of ``(content, path) -> parsed JSON text`` around a parser callable.
+
+    ``options`` are passed to the parser as its third argument when given.
+    """
 
     @F.pandas_udf(T.StringType())
     def _parse(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -172,7 +186,7 @@ def parser_udf(parser: Parser = parse_bytes):
             docs = []
             for content, path in zip(contents.tolist(), paths.tolist()):
                 try:
-                    doc = parser(content, path)
+                    doc = parser(content, path, options) if options is not None else parser(content, path)
                 except Exception as exc:
                     doc = _error("PARSE_FAILED", f"{type(exc).__name__}: {exc}", None)
                 docs.append(json.dumps(doc, ensure_ascii=False))
@@ -182,13 +196,14 @@ def parser_udf(parser: Parser = parse_bytes):
 
 
 def parse_documents(df: DataFrame, content: str = "content", path: str = "path",
-                    parser: Parser = parse_bytes, out_col: str = "parsed_doc") -> DataFrame:
+                    parser: Parser = parse_bytes, out_col: str = "parsed_doc", options: dict | None = None) -> DataFrame:
     """Add the parsed document (JSON text) of each row's bytes; all input columns are kept.
 
     Works on batch and streaming DataFrames. Failures never fail the job:
-    they appear in the document's ``error_status``.
+    they appear in the document's ``error_status``. Certification reports are
+    parsed with ``{"version": "2.0", "descriptionElementTypes": "*"}``.
     """
-    return df.withColumn(out_col, parser_udf(parser)(F.col(content), F.col(path)))
+    return df.withColumn(out_col, parser_udf(parser, options)(F.col(content), F.col(path)))
 
 
 def parsed_variant(doc_json: Column) -> Column:

@@ -105,24 +105,26 @@ def metrics_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _pass_rate_by(spark: SparkSession, tables_dir: str, dimension: str, where: str | None = None) -> DataFrame:
+def pass_rate_by(spark: SparkSession, tables_dir: str, dimension: str, where: str | None = None) -> DataFrame:
+    """Certified rows, PASS rows and pass rate grouped by any dimension of the model."""
     return query_metrics(model(spark, tables_dir), [dimension], ["certified_assets", "pass_count", "pass_rate"], where)
 
 
+
 def pass_rate_by_equipment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Certification pass rate by equipment type."""
-    return _pass_rate_by(spark, tables_dir, "equipment_type")
+    return pass_rate_by(spark, tables_dir, "equipment_type")
 
 
 def pass_rate_by_manufacturer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Certification pass rate by manufacturer (exact spelling)."""
-    return _pass_rate_by(spark, tables_dir, "manufacturer")
+    return pass_rate_by(spark, tables_dir, "manufacturer")
 
 
 def imperfect_pass_rate(spark: SparkSession, tables_dir: str, equipment_type: str = "Motor Control Center") -> DataFrame:
     """Manufacturers whose pass rate is below 100% for one equipment type."""
     quoted = equipment_type.replace("'", "''")
-    rates = _pass_rate_by(spark, tables_dir, "manufacturer", where=f"equipment_type = '{quoted}'")
+    rates = pass_rate_by(spark, tables_dir, "manufacturer", where=f"equipment_type = '{quoted}'")
     return rates.where(F.col("pass_rate") < 100)
 
 
@@ -140,12 +142,24 @@ def contract_value_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return query_metrics(model(spark, tables_dir), ["region"], ["total_contract_value_usd", "total_assets", CONTRACTS])
 
 
-def assets_at_facility(spark: SparkSession, tables_dir: str, facility_name: str = "Tarrin Vale Works") -> DataFrame:
-    """Asset rows and distinct assets at one site, by certification status."""
-    quoted = facility_name.replace("'", "''")
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def assets_at_facility(spark: SparkSession, tables_dir: str, facility_name: str = "Tarrin Vale Works",
+                       manufacturer: str | None = None, equipment_type: str | None = None) -> DataFrame:
+    """Asset rows and distinct assets at one site, by certification status.
+
+    ``manufacturer`` and ``equipment_type`` narrow the count further (exact match).
+    """
+    where = [f"facility_name = {_quote(facility_name)}"]
+    if manufacturer is not None:
+        where.append(f"manufacturer = {_quote(manufacturer)}")
+    if equipment_type is not None:
+        where.append(f"equipment_type = {_quote(equipment_type)}")
     return query_metrics(
         model(spark, tables_dir), ["certification_status"], ["total_assets", DISTINCT_ASSETS],
-        where=f"facility_name = '{quoted}'",
+        where=" AND ".join(where),
     )
 
 

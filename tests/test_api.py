@@ -95,3 +95,38 @@ def test_embedding_model_batch_callable(spark):
     df = spark.createDataFrame([("ab",), ("abcd",)], "chunk_to_embed string")
     got = sorted((r.embedding[0], r.embedding_model) for r in embed_text(df, model=model).collect())
     assert got == [(2.0, "len-2"), (4.0, "len-2")]
+
+
+def test_model_retries_then_falls_back_to_null_per_prompt():
+    attempts = {"n": 0}
+
+    def flaky(prompts):
+        # A stand-in model made up for the test: fails twice, then chokes on one prompt only.
+        attempts["n"] += 1
+        if attempts["n"] <= 2:
+            raise RuntimeError("endpoint busy")
+        if any("bad" in p for p in prompts):
+            raise ValueError("cannot read this one")
+        return [p.upper() for p in prompts]
+
+    assert extraction.call_with_retries(flaky, ["a", "b"]) == ["A", "B"]
+    attempts["n"] = 2
+    assert extraction.call_with_retries(flaky, ["a", "bad", "c"], retries=2) == ["A", None, "C"]
+
+
+def test_parser_options_version_and_described_types():
+    from assetlens.operators.parsing import parse_bytes
+    page = b"<html><body><p>x</p><img alt='Wiring diagram'></body></html>"
+    doc = parse_bytes(page, "/a.html", {"version": "2.0", "descriptionElementTypes": "*"})
+    assert doc["metadata"]["version"] == "2.0"
+    assert [e.get("description") for e in doc["document"]["elements"] if e["type"] == "figure"] == ["Wiring diagram"]
+    none = parse_bytes(page, "/a.html", {"version": "1.0", "descriptionElementTypes": "table"})
+    assert none["metadata"]["version"] == "1.0"
+    assert [e.get("description") for e in none["document"]["elements"] if e["type"] == "figure"] == [None]
+
+
+def test_assets_at_facility_narrowed(spark, sf_dir):
+    from assetlens.plans import questions as Q
+    site = {r.certification_status: r.total_assets for r in Q.assets_at_facility(spark, sf_dir).collect()}
+    one = Q.assets_at_facility(spark, sf_dir, manufacturer="no such maker").collect()
+    assert sum(site.values()) > 0 and one == []
