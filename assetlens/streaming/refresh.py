@@ -65,8 +65,11 @@ def counts(spark: SparkSession, root: str, datasets) -> DataFrame:
     return out
 
 
+REPORT_PARSE_OPTIONS = {"version": "2.0", "descriptionElementTypes": "*"}
+
+
 def refresh_equipment(spark: SparkSession, landing: str, root: str, as_of=None, model_replies: DataFrame | None = None,
-                      typed_contracts: DataFrame | None = None, model=None) -> DataFrame:
+                      typed_contracts: DataFrame | None = None, model=None, parser=None) -> DataFrame:
     """Drain new files through bronze and silver, then refresh the five views; returns row counts.
 
     ``landing`` holds the raw inputs (``doc_files``, ``facilities``,
@@ -75,7 +78,9 @@ def refresh_equipment(spark: SparkSession, landing: str, root: str, as_of=None,
     streamed from there, so a rerun does not land them again. With a ``model``
     callable (prompts to replies), only reports without a reply in
     ``<root>/model_replies`` are sent to it; otherwise recorded replies are
-    replayed.
+    replayed. With a ``parser`` callable, silver is parsed from the bronze
+    documents as they land (a second stream over the bronze table); otherwise
+    the recorded parser output ``parsed_reports`` is streamed.
     """
     ck = f"{root}/_checkpoints"
     streams = [
@@ -92,10 +97,18 @@ def refresh_equipment(spark: SparkSession, landing: str, root: str, as_of=None,
         typed_contracts.write.mode("overwrite").parquet(contracts_landing)
     streams.append(ingest.ingest_table(spark.readStream.schema(CONTRACTS).parquet(contracts_landing),
                                        f"{root}/bronze_manufacturer_contracts", f"{ck}/bronze_manufacturer_contracts"))
-    streams.append(silver_stream(stream_table(spark, landing, "parsed_reports", PARSED_REPORTS),
-                                 f"{root}/silver_parsed_equipment", f"{ck}/silver", f"{root}/parse_errors"))
+    if parser is None:
+        streams.append(silver_stream(stream_table(spark, landing, "parsed_reports", PARSED_REPORTS),
+                                     f"{root}/silver_parsed_equipment", f"{ck}/silver", f"{root}/parse_errors"))
     for q in streams:
         ingest.drain(q)
+    if parser is not None:
+        # Bronze is complete for this run; parse what it gained since the last run.
+        bronze = spark.readStream.schema(spark.read.parquet(f"{root}/bronze_equipment_docs").schema).parquet(
+            f"{root}/bronze_equipment_docs")
+        docs = parse_documents(bronze, "file_content", "file_path", parser, options=REPORT_PARSE_OPTIONS)
+        ingest.drain(silver_stream(docs.drop("file_content"), f"{root}/silver_parsed_equipment", f"{ck}/silver",
+                                   f"{root}/parse_errors"))
 
     # Views: computed from the stored tables, each overwritten and read back once.
     silver = spark.read.parquet(f"{root}/silver_parsed_equipment")

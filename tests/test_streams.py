@@ -125,3 +125,16 @@ def test_binary_file_stream_over_a_real_folder(spark, tmp_path):
     rows = spark.read.parquet(f"{root}/bronze").collect()
     assert sorted(r.file_path.rsplit("/", 1)[-1] for r in rows) == ["r1.pdf", "r2.pdf", "r4.pdf"]
     assert all(r._source_file.endswith(r.file_path.rsplit("/", 1)[-1]) for r in rows)
+
+
+def test_refresh_parses_landed_reports_with_a_parser(spark, sf_dir):
+    from assetlens.operators.parsing import parse_bytes
+    root = fresh(spark, "parser")
+    counts = {r.dataset: r.row_count for r in refresh.refresh_equipment(spark, sf_dir, root, E.AS_OF, parser=parse_bytes).collect()}
+    bronze = spark.read.parquet(f"{root}/bronze_equipment_docs").count()
+    errors = spark.read.parquet(f"{root}/parse_errors").count() if counts["silver_parsed_equipment"] < bronze else 0
+    assert counts["silver_parsed_equipment"] + errors == bronze and counts["silver_parsed_equipment"] > 0
+    silver = spark.read.parquet(f"{root}/silver_parsed_equipment")
+    assert silver.where(F.length("document_text") > 0).count() == counts["silver_parsed_equipment"]
+    again = {r.dataset: r.row_count for r in refresh.refresh_equipment(spark, sf_dir, root, E.AS_OF, parser=parse_bytes).collect()}
+    assert again == counts
