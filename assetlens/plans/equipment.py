@@ -22,14 +22,17 @@ AS_OF = "2026-02-17"
 
 
 def silver_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows of the recorded parser output (batch)."""
     return parsed.parsed_equipment(read_table(spark, tables_dir, "parsed_reports"))
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The equipment catalog from silver rows and the recorded model replies."""
     return extraction.equipment_catalog(silver_reports(spark, tables_dir), read_table(spark, tables_dir, "model_replies"))
 
 
 def typed_contracts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Contracts with typed dates and status as of ``as_of`` (not written)."""
     return load_contracts(read_table(spark, tables_dir, "manufacturer_contracts"), as_of)
 
 
@@ -39,6 +42,7 @@ def work_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def asset_view(spark: SparkSession, tables_dir: str, as_of=AS_OF, one_per_asset: bool = False) -> DataFrame:
+    """The asset view as of ``as_of``, optionally without join fan-out."""
     return assets.equipment_360(
         read_table(spark, tables_dir, "equipment_inventory"),
         read_table(spark, tables_dir, "facilities"),
@@ -60,6 +64,7 @@ def equipment_360_one_per_asset(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def maintenance_view(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """The maintenance view as of ``as_of``."""
     return assets.maintenance_insights(
         read_table(spark, tables_dir, "work_orders"),
         read_table(spark, tables_dir, "equipment_inventory"),

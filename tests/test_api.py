@@ -130,3 +130,14 @@ def test_assets_at_facility_narrowed(spark, sf_dir):
     site = {r.certification_status: r.total_assets for r in Q.assets_at_facility(spark, sf_dir).collect()}
     one = Q.assets_at_facility(spark, sf_dir, manufacturer="no such maker").collect()
     assert sum(site.values()) > 0 and one == []
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf_dir, tmp_path, capsys):
+    from assetlens.__main__ import jobs, main
+    names = jobs()
+    assert {"maintenance_insights", "etl_cost", "retrieve_passages", "refresh_equipment"} <= set(names)
+    assert main(["list"]) == 0 and "work_order_summary" in capsys.readouterr().out
+    out = tmp_path / "summary"
+    assert main(["run", "work_order_summary", sf_dir, str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() == names["work_order_summary"](spark, sf_dir).count()
+    assert main(["run", "no_such_job", sf_dir, "-"]) == 2
