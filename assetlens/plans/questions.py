@@ -42,6 +42,19 @@ def model(spark: SparkSession, tables_dir: str, as_of=E.AS_OF) -> MetricModel:
     )
 
 
+def stored_model(spark: SparkSession, views_root: str) -> MetricModel:
+    """The unified metric model over views a refresh run stored below ``views_root``.
+
+    This is the production path: the asset and maintenance views are computed
+    once per refresh, and every metric question reads them instead of
+    recomputing them from the raw tables.
+    """
+    return unified_metrics(
+        lambda: spark.read.parquet(f"{views_root}/gold_equipment_360"),
+        lambda: spark.read.parquet(f"{views_root}/gold_maintenance_insights"),
+    )
+
+
 def describe_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unified model's 17 dimensions and 37 measures with kind, expression and resolved type."""
     return describe_model(model(spark, tables_dir))

@@ -48,3 +48,18 @@ def test_all_measures_by_facility_agree_with_the_separate_reports(spark, sf_dir)
     part = Q.maintenance_metrics_by_facility(spark, sf_dir).collect()
     for r in part:
         assert full[r.facility_name].total_maintenance_cost_usd == r.total_maintenance_cost_usd
+
+
+def test_model_over_stored_views_matches_model_over_tables(spark, sf_dir):
+    import uuid
+
+    from assetlens.plans.metrics import MEASURES
+    from assetlens.session import checkpoint_root
+    from assetlens.streaming.refresh import refresh_equipment
+
+    root = f"{checkpoint_root(spark)}/tests/stored/{uuid.uuid4().hex}"
+    refresh_equipment(spark, sf_dir, root, "2026-02-17").collect()
+    keys = [m.key for m in MEASURES]
+    stored = {r.region: r for r in query_metrics(Q.stored_model(spark, root), ["region"], keys).collect()}
+    raw = {r.region: r for r in query_metrics(Q.model(spark, sf_dir), ["region"], keys).collect()}
+    assert stored == raw
