@@ -204,7 +204,3 @@ def parse_documents(df: DataFrame, content: str = "content", path: str = "path",
     parsed with ``{"version": "2.0", "descriptionElementTypes": "*"}``.
     """
     return df.withColumn(out_col, parser_udf(parser, options)(F.col(content), F.col(path)))
-
-
-def parsed_variant(doc_json: Column) -> Column:
-    return F.try_parse_json(doc_json)

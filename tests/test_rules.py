@@ -6,7 +6,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from assetlens.functions import status
 from assetlens.functions.json import decode_fields
