@@ -56,3 +56,25 @@ def pipeline_cost(usage: DataFrame, prices: DataFrame, pipeline_id: str | None =
         .cast("decimal(38,2)").alias("estimated_cost_usd"),
     )
     return report.orderBy(F.col("usage_date").desc()) if pipeline_id is not None else report
+
+
+def weekly_pipeline_cost(usage: DataFrame, prices: DataFrame, as_of=None, days: int = COST_WINDOW_DAYS) -> DataFrame:
+    """Weekly usage and list-price cost per pipeline, set against the pipeline's previous week with usage.
+
+    Weeks start on Monday. The daily report is aggregated to weeks first, so
+    the window that looks back one week sees a handful of rows per pipeline,
+    even for a pipeline holding a large share of all usage.
+    """
+    from pyspark.sql import Window
+
+    daily = pipeline_cost(usage, prices, None, as_of, days)
+    weekly = daily.groupBy("pipeline_id", F.date_trunc("week", "usage_date").cast("date").alias("week_start")).agg(
+        F.sum("total_dbus").cast("decimal(38,4)").alias("total_dbus"),
+        F.sum("estimated_cost_usd").cast("decimal(38,2)").alias("estimated_cost_usd"),
+    )
+    w = Window.partitionBy("pipeline_id").orderBy("week_start")
+    return weekly.select(
+        "pipeline_id", "week_start", "total_dbus", "estimated_cost_usd",
+        F.lag("week_start").over(w).alias("previous_week_start"),
+        F.lag("estimated_cost_usd").over(w).alias("previous_cost_usd"),
+    ).withColumn("cost_change_usd", (F.col("estimated_cost_usd") - F.col("previous_cost_usd")).cast("decimal(38,2)"))

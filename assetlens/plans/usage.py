@@ -24,3 +24,10 @@ def etl_cost_all(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame
     return pipeline_cost(
         read_table(spark, tables_dir, "billing_usage"), read_table(spark, tables_dir, "list_prices"), None, as_of
     )
+
+
+def weekly_pipeline_cost(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Weekly cost per pipeline over the last 90 days, with the change from its previous active week."""
+    from assetlens.operators.cost import weekly_pipeline_cost as weekly
+
+    return weekly(read_table(spark, tables_dir, "billing_usage"), read_table(spark, tables_dir, "list_prices"), as_of)
