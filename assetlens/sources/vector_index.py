@@ -98,26 +98,35 @@ class VectorIndex:
     def has_batch(self, batch_id: str) -> bool:
         return any(r.batch_id == batch_id for r in self._live())
 
-    def _append_log(self, kind: str, data_path: str | None, d: IndexDefinition, batch_id: str | None) -> None:
-        log = self._log()
-        version = (log[-1].version + 1) if log else 0
+    def _append_log(self, kind: str, data_path: str | None, d: IndexDefinition, batch_id: str | None,
+                    version: int | None = None) -> None:
+        if version is None:
+            version = self.version() + 1
         row = (version, kind, batch_id, data_path, d.name, d.key, d.text_column, d.embedding_model, d.mode,
                d.source, dt.datetime.now(dt.timezone.utc))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
     # -- data ------------------------------------------------------------
     def commit(self, rows: DataFrame, kind: str, definition: IndexDefinition, batch_id: str | None = None) -> bool:
-        """Write ``rows`` as one commit and publish it; False when ``batch_id`` was already applied."""
+        """Write ``rows`` as one commit and publish it; False when ``batch_id`` was already applied.
+
+        Rows without ``_embedded_version`` are stamped with this commit's
+        version; rows carried over (by compaction) keep theirs. An index has
+        one writer at a time.
+        """
         if batch_id is not None and self.has_batch(batch_id):
             return False
+        version = self.version() + 1
         path = f"{self.root}/data/{uuid.uuid4().hex}"
-        cols = list(ROW_COLUMNS) + [c for c in ("_deleted",) if c in rows.columns]
-        out = rows.select(*cols)
+        extra = [c for c in ("_deleted", "_embedded_version") if c in rows.columns]
+        out = rows.select(*ROW_COLUMNS, *extra)
         if "_deleted" not in out.columns:
             out = out.withColumn("_deleted", F.lit(False))
+        if "_embedded_version" not in out.columns:
+            out = out.withColumn("_embedded_version", F.lit(version).cast("long"))
         out = out.withColumn("_bucket", F.pmod(F.xxhash64("chunk_id"), F.lit(BUCKETS)).cast("int"))
         out.write.mode("errorifexists").partitionBy("_bucket").parquet(path)
-        self._append_log(kind, path, definition, batch_id)
+        self._append_log(kind, path, definition, batch_id, version)
         return True
 
     def drop(self) -> None:
@@ -136,22 +145,22 @@ class VectorIndex:
         return sum(1 for r in live if r.kind == "delta" and bases and r.version > bases[-1])
 
     def current(self) -> DataFrame:
-        """The index as it stands: one row per key, with ``_version``, the commit that last wrote it."""
+        """The index as it stands: one row per key, with ``_embedded_version``, the commit that embedded it."""
         live = self._live()
         bases = [r for r in live if r.kind == "base"]
         if not bases:
             raise LookupError(f"no index at {self.root}")
         base = bases[-1]
         deltas = [r for r in live if r.kind == "delta" and r.version > base.version]
-        read = lambda r: self.spark.read.parquet(r.data_path).withColumn("_version", F.lit(r.version).cast("long"))
+        read = lambda r: self.spark.read.parquet(r.data_path).withColumn("_seq", F.lit(r.version).cast("long"))
         state = read(base)
         if deltas:
             for r in deltas:
                 state = state.unionByName(read(r))
             rest = [c for c in state.columns if c not in ("chunk_id", "_bucket")]
-            latest = state.groupBy("_bucket", "chunk_id").agg(F.max_by(F.struct(*rest), F.col("_version")).alias("_r"))
+            latest = state.groupBy("_bucket", "chunk_id").agg(F.max_by(F.struct(*rest), F.col("_seq")).alias("_r"))
             state = latest.select("_bucket", "chunk_id", "_r.*")
-        return state.where(~F.col("_deleted")).select(*ROW_COLUMNS, "_bucket", "_version")
+        return state.where(~F.col("_deleted")).select(*ROW_COLUMNS, "_bucket", "_embedded_version")
 
     def compact(self) -> None:
         """Fold the deltas into a new base version; readers switch when its log row lands."""

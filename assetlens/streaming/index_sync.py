@@ -82,8 +82,9 @@ def _tombstones(current: DataFrame, source_texts: DataFrame) -> DataFrame:
 
 
 def with_reembedded(state: DataFrame, since_version: int) -> DataFrame:
-    """Mark rows written by commits after ``since_version`` as re-embedded."""
-    return state.withColumn("reembedded", F.col("_version") > F.lit(since_version)).drop("_bucket", "_version")
+    """Mark rows embedded by commits after ``since_version`` as re-embedded."""
+    return state.withColumn("reembedded", F.col("_embedded_version") > F.lit(since_version)).drop(
+        "_bucket", "_embedded_version")
 
 
 def sync_index(index: VectorIndex, source_chunks: DataFrame, model: EmbeddingModel = DEFAULT_MODEL) -> DataFrame:
@@ -94,7 +95,7 @@ def sync_index(index: VectorIndex, source_chunks: DataFrame, model: EmbeddingMod
     """
     definition = index.definition()
     if index.deltas_since_base() >= MAX_DELTAS:
-        index.compact()
+        index.compact()  # embedded versions survive compaction, so reembedded stays exact
     start = index.version()
     current = index.current()
     texts = chunk_texts(source_chunks)
@@ -126,6 +127,8 @@ def continuous_sync(index: VectorIndex, chunk_stream: DataFrame, checkpoint: str
         tag = f"{checkpoint}#{batch_id}"
         if index.has_batch(tag):
             return
+        if index.deltas_since_base() >= MAX_DELTAS:
+            index.compact()  # keeps reads of the index to one base and a few deltas
         upserts = _upserts(chunk_texts(batch), index.current(), model)
         index.commit(upserts, "delta", definition, batch_id=tag)
 

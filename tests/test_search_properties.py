@@ -172,3 +172,24 @@ def test_sync_writes_only_the_change_and_compaction_keeps_the_state(spark, sf_di
     index.compact()
     assert {r.chunk_id: r.chunk_to_embed for r in index.current().collect()} == state
     assert index.deltas_since_base() == 0
+
+
+def test_continuous_sync_over_many_batches_with_compaction(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(index_sync, "MAX_DELTAS", 2)
+    root = fresh(spark, "many")
+    prepared = read_table(spark, sf_dir, "prepared_search")
+    for part, rows in enumerate(prepared.randomSplit([1.0] * 6, seed=11)):
+        rows.write.parquet(f"{root}/landing/part-{part}")
+    stream = C.search_chunks(
+        spark.readStream.schema(prepared.schema).option("maxFilesPerTrigger", 2)
+        .option("recursiveFileLookup", "true").parquet(f"{root}/landing"))
+    index = VectorIndex(spark, f"{root}/index")
+    index_sync.adopt_index(index, read_table(spark, sf_dir, "index_vectors"), IndexDefinition("i"))
+    start = index.version()
+    from assetlens.streaming import ingest
+    ingest.drain(index_sync.continuous_sync(index, stream, f"{root}/ck"))
+    assert any(r.kind == "base" and r.version > start for r in index._log())  # compacted on the way
+    final = index_sync.with_reembedded(index_sync.remove_deleted(index, S.chunk_rows(spark, sf_dir)), start)
+    streamed = {r.chunk_id: (r.chunk_to_embed, r.reembedded) for r in final.collect()}
+    on_demand = {r.chunk_id: (r.chunk_to_embed, r.reembedded) for r in S.sync_search_index(spark, sf_dir).collect()}
+    assert streamed == on_demand
