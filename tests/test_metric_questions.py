@@ -14,7 +14,7 @@ NAMES = [
     "metrics_overall", "pass_rate_by_equipment_type", "pass_rate_by_manufacturer", "imperfect_pass_rate",
     "certification_matrix", "contract_value_by_region", "assets_at_facility", "conditional_count",
     "widest_temperature_range", "assets_with_ip_rating", "maintenance_cost_by_facility", "high_risk_assets",
-    "risk_level_counts",
+    "risk_level_counts", "metrics_by_facility", "metrics_by_risk_level",
 ]
 
 
