@@ -170,8 +170,11 @@ def approximate_top_k(questions: DataFrame, index: DataFrame, k: int = 10, clust
     cells = km.transform(x.select("chunk_id", "embedding", array_to_vector(unit).alias("features")))
     cells = cells.select("chunk_id", "embedding", F.col("cell").cast("int").alias("cell"))
     # Per-cell sizes: one small row per cluster, bounded by the cluster count.
-    sizes = {r.cell: r.n for r in cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-    blocks_of = {cell: _blocks(cnt, index_block_rows) for cell, cnt in sizes.items()}
+    per_cell = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "blocks", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(index_block_rows))).cast("long"))
+    per_cell = per_cell.collect()
+    sizes = {r.cell: r.n for r in per_cell}
+    blocks_of = {r.cell: r.blocks for r in per_cell}
     size_arr = np.array([sizes.get(i, 0) for i in range(len(centers))])
     block_arr = np.array([blocks_of.get(i, 0) for i in range(len(centers))])
     cell_block = T.ArrayType(T.StructType([T.StructField("cell", T.IntegerType()), T.StructField("block", T.LongType())]))
@@ -196,8 +199,12 @@ def approximate_top_k(questions: DataFrame, index: DataFrame, k: int = 10, clust
             out.append([{"cell": cl, "block": b} for cl in chosen for b in range(int(block_arr[cl]))])
         return pd.Series(out)
 
-    cells = cells.withColumn("_xb", F.pmod(F.xxhash64("chunk_id"), F.element_at(
-        F.array(*[F.lit(int(b)) for b in block_arr]), F.col("cell") + 1).cast("long")))
+    # A large cluster is split into several index blocks; the per-cluster block
+    # counts are a table of at most ``max_clusters`` rows, joined by broadcast.
+    block_counts = cells.sparkSession.createDataFrame(
+        [(int(c), int(b)) for c, b in blocks_of.items()], "cell int, blocks long")
+    cells = cells.join(F.broadcast(block_counts), "cell").withColumn(
+        "_xb", F.pmod(F.xxhash64("chunk_id"), F.col("blocks"))).drop("blocks")
     qp = q.select("question_id", "embedding", probe(F.col("embedding")).alias("_probes"))
     q_blocks = _blocks(q.count(), question_block_rows)
     xq = cells.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
