@@ -84,7 +84,8 @@ def test_exact_top_k_matches_brute_force(spark):
     questions = spark.createDataFrame([(i, q.tolist()) for i, q in enumerate(qs)] + [(99, None), (98, [0.0] * 8)],
                                       "question_id long, embedding array<float>")
     got = R.exact_top_k(questions, index, k=5, index_block_rows=13, question_block_rows=3).collect()
-    unit = vecs / np.maximum(np.linalg.norm(vecs, axis=1, keepdims=True), 1e-300)
+    norms = np.linalg.norm(vecs, axis=1, keepdims=True)
+    unit = vecs / np.where(norms == 0, 1.0, norms)
     want = set()
     for qi, q in enumerate(qs):
         s = unit @ (q / np.linalg.norm(q))
