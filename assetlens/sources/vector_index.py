@@ -107,12 +107,15 @@ class VectorIndex:
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
     # -- data ------------------------------------------------------------
-    def commit(self, rows: DataFrame, kind: str, definition: IndexDefinition, batch_id: str | None = None) -> bool:
-        """Write ``rows`` as one commit and publish it; False when ``batch_id`` was already applied.
-
-        Rows without ``_embedded_version`` are stamped with this commit's
-        version; rows carried over (by compaction) keep theirs. An index has
-        one writer at a time.
+    def commit(self, rows: DataFrame, kind: str, definition: IndexDefinition, batch_id: str | None = None,
+               skip_empty: bool = False) -> bool:
+        """Write ``rows`` as one commit and publish it; False when nothing was published.
+
+        Nothing is published when ``batch_id`` was already applied, or when
+        ``skip_empty`` is set and ``rows`` is empty (the rows are computed once,
+        while writing; an unpublished folder is never read). Rows without
+        ``_embedded_version`` are stamped with this commit's version; rows
+        carried over (by compaction) keep theirs. An index has one writer at a time.
         """
         if batch_id is not None and self.has_batch(batch_id):
             return False
@@ -126,6 +129,12 @@ class VectorIndex:
             out = out.withColumn("_embedded_version", F.lit(version).cast("long"))
         out = out.withColumn("_bucket", F.pmod(F.xxhash64("chunk_id"), F.lit(BUCKETS)).cast("int"))
         out.write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+        if skip_empty:
+            try:
+                if self.spark.read.parquet(path).limit(1).count() == 0:
+                    return False
+            except AnalysisException:
+                return False
         self._append_log(kind, path, definition, batch_id, version)
         return True
 
@@ -155,11 +164,17 @@ class VectorIndex:
         read = lambda r: self.spark.read.parquet(r.data_path).withColumn("_seq", F.lit(r.version).cast("long"))
         state = read(base)
         if deltas:
-            for r in deltas:
-                state = state.unionByName(read(r))
-            rest = [c for c in state.columns if c not in ("chunk_id", "_bucket")]
-            latest = state.groupBy("_bucket", "chunk_id").agg(F.max_by(F.struct(*rest), F.col("_seq")).alias("_r"))
-            state = latest.select("_bucket", "chunk_id", "_r.*")
+            # Deltas are small next to the base: resolve them among themselves,
+            # then drop their keys from the base with an anti-join the planner can
+            # broadcast, so the base is scanned but never shuffled.
+            changes = read(deltas[0])
+            for r in deltas[1:]:
+                changes = changes.unionByName(read(r))
+            rest = [c for c in changes.columns if c not in ("chunk_id", "_bucket")]
+            latest = changes.groupBy("_bucket", "chunk_id").agg(F.max_by(F.struct(*rest), F.col("_seq")).alias("_r"))
+            latest = latest.select("_bucket", "chunk_id", "_r.*")
+            kept = state.join(latest.select("_bucket", "chunk_id"), ["_bucket", "chunk_id"], "left_anti")
+            state = kept.unionByName(latest)
         return state.where(~F.col("_deleted")).select(*ROW_COLUMNS, "_bucket", "_embedded_version")
 
     def compact(self) -> None:

@@ -99,16 +99,21 @@ def sync_index(index: VectorIndex, source_chunks: DataFrame, model: EmbeddingMod
     start = index.version()
     current = index.current()
     texts = chunk_texts(source_chunks)
-    if index_changes(texts, current).limit(1).count() > 0:
-        delta = _upserts(texts, current, model).withColumn("_deleted", F.lit(False)).unionByName(_tombstones(current, texts))
-        index.commit(delta, "delta", definition)
+    delta = _upserts(texts, current, model).withColumn("_deleted", F.lit(False)).unionByName(_tombstones(current, texts))
+    index.commit(delta, "delta", definition, skip_empty=True)
     return with_reembedded(index.current(), start)
 
 
 def _upserts(batch_texts: DataFrame, current: DataFrame, model: EmbeddingModel) -> DataFrame:
-    """Rows of the batch that are new or whose text changed, embedded."""
-    old = current.select("_bucket", "chunk_id", F.col("chunk_to_embed").alias("_old_text"))
-    joined = _bucketed(batch_texts).join(old, ["_bucket", "chunk_id"], "left")
+    """Rows of the batch that are new or whose text changed, embedded.
+
+    The index is first cut to the batch's keys with a semi-join (the batch
+    side can be broadcast), so a small batch never shuffles the whole index.
+    """
+    batch = _bucketed(batch_texts)
+    old = current.join(batch.select("_bucket", "chunk_id"), ["_bucket", "chunk_id"], "left_semi").select(
+        "_bucket", "chunk_id", F.col("chunk_to_embed").alias("_old_text"))
+    joined = batch.join(old, ["_bucket", "chunk_id"], "left")
     changed = joined.where(~F.coalesce(F.col("_old_text") == F.col("chunk_to_embed"), F.lit(False)))
     return embed_rows(changed, model)
 
@@ -130,7 +135,7 @@ def continuous_sync(index: VectorIndex, chunk_stream: DataFrame, checkpoint: str
         if index.deltas_since_base() >= MAX_DELTAS:
             index.compact()  # keeps reads of the index to one base and a few deltas
         upserts = _upserts(chunk_texts(batch), index.current(), model)
-        index.commit(upserts, "delta", definition, batch_id=tag)
+        index.commit(upserts, "delta", definition, batch_id=tag)  # recorded even when empty, so a replay skips it
 
     writer = chunk_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -140,7 +145,5 @@ def continuous_sync(index: VectorIndex, chunk_stream: DataFrame, checkpoint: str
 def remove_deleted(index: VectorIndex, source_chunks: DataFrame) -> DataFrame:
     """After the source has been seen whole: mark indexed chunks the source no longer has as deleted."""
     definition = index.definition()
-    tomb = _tombstones(index.current(), chunk_texts(source_chunks))
-    if tomb.limit(1).count() > 0:
-        index.commit(tomb, "delta", definition)
+    index.commit(_tombstones(index.current(), chunk_texts(source_chunks)), "delta", definition, skip_empty=True)
     return index.current()
