@@ -96,7 +96,10 @@ def _append_new_paths(batch: DataFrame, target: str, key: str, partition_by: lis
     spark = batch.sparkSession
     seen = existing_keys(spark, target, key)
     if seen is not None:
-        batch = batch.join(seen, key, "left_anti")
+        # Cut the stored keys to this batch's keys first (the batch side can be
+        # broadcast), so a small batch never shuffles every key in the table.
+        known = seen.join(batch.select(key), key, "left_semi").distinct()
+        batch = batch.join(known, key, "left_anti")
     if sort_by:
         batch = batch.sortWithinPartitions(*sort_by)
     writer = batch.write.mode("append")
