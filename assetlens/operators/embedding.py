@@ -48,6 +48,18 @@ DEFAULT_MODEL = EmbeddingModel(f"hashed-bow-{HASHED_DIM}", column=hashed_embeddi
 
 
 def embed_text(df: DataFrame, text_col: str = "chunk_to_embed", model: EmbeddingModel = DEFAULT_MODEL,
-               out_col: str = "embedding") -> DataFrame:
-    """Add one vector per row of ``text_col`` and the name of the model that made it."""
-    return df.withColumns({out_col: model.embed(F.col(text_col)), "embedding_model": F.lit(model.name)})
+               out_col: str = "embedding", dedupe: bool | None = None) -> DataFrame:
+    """Add one vector per row of ``text_col`` and the name of the model that made it.
+
+    With ``dedupe`` (the default for Python batch models), each distinct text
+    is embedded once and rows take their vector back through a join on a hash
+    of the text, so copies of a document cost one model call. Built-in column
+    models embed row by row, since that needs no shuffle.
+    """
+    dedupe = model.batch is not None if dedupe is None else dedupe
+    if not dedupe:
+        return df.withColumns({out_col: model.embed(F.col(text_col)), "embedding_model": F.lit(model.name)})
+    keyed = df.withColumn("_text_key", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    distinct = keyed.groupBy("_text_key").agg(F.first(text_col, ignorenulls=True).alias("_text"))
+    vectors = distinct.select("_text_key", model.embed(F.col("_text")).alias(out_col))
+    return keyed.join(vectors, "_text_key", "left").drop("_text_key").withColumn("embedding_model", F.lit(model.name))

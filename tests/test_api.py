@@ -141,3 +141,19 @@ def test_command_line_lists_and_runs_jobs(spark, sf_dir, tmp_path, capsys):
     assert main(["run", "work_order_summary", sf_dir, str(out)]) == 0
     assert spark.read.parquet(str(out)).count() == names["work_order_summary"](spark, sf_dir).count()
     assert main(["run", "no_such_job", sf_dir, "-"]) == 2
+
+
+def test_batch_embedder_sees_each_distinct_text_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def embed(texts):
+        # A stand-in embedder made up for the test.
+        seen.add(len(texts))
+        return [[float(len(t)), 0.5] for t in texts]
+
+    model = EmbeddingModel("count", batch=embed)
+    df = spark.createDataFrame([(f"c{i}", "same text" if i % 3 else f"text {i}") for i in range(30)],
+                               "chunk_id string, chunk_to_embed string")
+    out = embed_text(df, model=model).collect()
+    assert len(out) == 30 and seen.value == 1 + 10
+    assert all(r.embedding[0] == float(len(r.chunk_to_embed)) for r in out)
