@@ -102,11 +102,16 @@ def query_metrics(model: MetricModel, dimensions: Sequence[str | Dimension] = ()
     return grouped.agg(*[F.expr(m.expr).alias(m.key) for m in meas])
 
 
-def describe_metrics(model: MetricModel) -> DataFrame:
+def describe_metrics(model: MetricModel, with_values: bool = True) -> DataFrame:
     """The model's fields with kind, expression, comment and the data type each resolves to.
 
     Types are found by analysing each definition against the model's source, so
-    a definition that no longer fits its tables shows up here.
+    a definition that no longer fits its tables shows up here. With
+    ``with_values``, each field also shows its current value over the whole
+    estate: a measure's overall figure, or a dimension's number of distinct
+    values. One aggregate computes them all, and ``stack`` turns its single
+    row into one row per field, so nothing but the definitions passes through
+    the driver.
     """
     spark = model.source().sparkSession
     probe = query_metrics(model, model.dimensions, model.measures)
@@ -114,9 +119,17 @@ def describe_metrics(model: MetricModel) -> DataFrame:
     rows = [(i + 1, d.key, d.name, "dimension", d.expr, d.comment, types[d.key]) for i, d in enumerate(model.dimensions)]
     base = len(rows)
     rows += [(base + i + 1, m.key, m.name, "measure", m.expr, m.comment, types[m.key]) for i, m in enumerate(model.measures)]
-    return spark.createDataFrame(
+    definitions = spark.createDataFrame(
         rows, "position int, key string, name string, kind string, expression string, comment string, data_type string"
     )
+    if not with_values:
+        return definitions
+    counts = [Measure(f"_d_{d.key}", d.name, f"CAST(COUNT(DISTINCT {d.expr}) AS STRING)") for d in model.dimensions]
+    overall = [Measure(f"_m_{m.key}", m.name, f"CAST({m.expr} AS STRING)") for m in model.measures]
+    values = query_metrics(model, [], counts + overall)
+    pairs = ", ".join(f"'{f.key[3:]}', `{f.key}`" for f in counts + overall)
+    stacked = values.selectExpr(f"stack({len(counts) + len(overall)}, {pairs}) AS (key, current_value)")
+    return definitions.join(stacked, "key", "left").select(*definitions.columns, "current_value").orderBy("position")
 
 
 def _money(expr: str) -> str:
