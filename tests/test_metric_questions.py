@@ -30,6 +30,10 @@ def test_model_has_17_dimensions_and_37_measures(spark, sf_dir):
     described = Q.describe_metrics(spark, sf_dir).collect()
     assert [r.kind for r in described].count("measure") == 37
     assert all(r.data_type for r in described)
+    by_key = {r.key: r.current_value for r in described}
+    overall = Q.metrics_overall(spark, sf_dir).first()
+    assert by_key["total_assets"] == str(overall.total_assets)
+    assert by_key["total_contract_value_usd"] == str(overall.total_contract_value_usd)
 
 
 def test_unknown_name_raises_before_any_job(spark, sf_dir):
