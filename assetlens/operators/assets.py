@@ -199,8 +199,9 @@ def open_work_order_backlog(work_orders: DataFrame, inventory: DataFrame, facili
         "asset_id", "facility_name")
     open_orders = work_orders.where(F.col("status").isin("Open", "In Progress")).select(
         "asset_id", "priority", "created_at")
-    aged = open_orders.join(sites, "asset_id", "left").withColumn(
-        "_age", F.datediff(status.day(as_of), F.to_date("created_at")))
+    # The UTC calendar day of each order, whatever the session time zone.
+    created_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("created_at")) / 86400).cast("int"))
+    aged = open_orders.join(sites, "asset_id", "left").withColumn("_age", F.datediff(status.day(as_of), created_day))
     return aged.groupBy("facility_name", "priority").agg(
         F.count(F.lit(1)).alias("open_orders"),
         F.min("created_at").alias("oldest_created_at"),

@@ -172,3 +172,15 @@ def test_maintenance_join_never_multiplies_base_rows(spark):
     risk = {x.asset_id: x.risk_level for x in assets.maintenance_insights(
         wo, inventory, facilities, catalog, contracts, AS_OF).collect() if x.certification_status == "CONDITIONAL"}
     assert risk == {"A1": status.RISK_HIGH}
+
+
+def test_backlog_age_ignores_the_session_time_zone(spark, sf_dir):
+    from assetlens.plans import equipment as E
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    utc = sorted((tuple(r) for r in E.open_work_order_backlog(spark, sf_dir).collect()), key=repr)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        shifted = sorted((tuple(r) for r in E.open_work_order_backlog(spark, sf_dir).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[:3] + r[4:] for r in shifted] == [r[:3] + r[4:] for r in utc]
