@@ -64,3 +64,17 @@ def test_history_changes_picks_latest_state_per_version(spark):
     from pyspark.sql import functions as F
     got = {(r.k, r.change_type) for r in history_changes(hist, "k", "at", F.lit(t(18))).collect()}
     assert got == {("a", "update"), ("c", "insert")}
+
+
+def test_two_open_prices_double_the_usage(spark):
+    from assetlens.operators.cost import pipeline_cost
+    usage = spark.createDataFrame([(dt.date(2026, 2, 10), "A", "aws", "JOBS", "DBU", "2.0000", "p")],
+                                  "usage_date date, sku_name string, cloud string, billing_origin_product string, "
+                                  "usage_unit string, q string, pid string").selectExpr(
+        "*", "cast(q as decimal(18,4)) as usage_quantity", "named_struct('dlt_pipeline_id', pid) as usage_metadata")
+    prices = spark.createDataFrame([("A", "aws", None, "0.5000"), ("A", "aws", None, "0.2500"),
+                                    ("A", "aws", dt.datetime(2025, 1, 1), "9.0000")],
+                                   "sku_name string, cloud string, price_end_time timestamp, p string").selectExpr(
+        "*", "named_struct('default', cast(p as decimal(18,4))) as pricing")
+    r = pipeline_cost(usage, prices, "p", "2026-02-17").first()
+    assert float(r.total_dbus) == 4.0 and float(r.estimated_cost_usd) == 1.5  # closed price ignored

@@ -184,3 +184,9 @@ def test_backlog_age_ignores_the_session_time_zone(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [r[:3] + r[4:] for r in shifted] == [r[:3] + r[4:] for r in utc]
+
+
+def test_pass_rate_can_exceed_100_when_a_pass_has_no_certificate_id(spark):
+    rows = spark.createDataFrame([("PASS", False), ("PASS", True)], "certification_status string, has_certification boolean")
+    model = MetricModel(source=lambda: rows, dimensions=DIMENSIONS[:16], measures=MEASURES[:20])
+    assert query_metrics(model, [], ["pass_rate"]).first().pass_rate == 200.0
