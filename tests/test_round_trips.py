@@ -83,3 +83,37 @@ def test_parsed_document_is_valid_json_with_the_read_paths(spark):
     doc = json.loads(parse_documents(files).first().parsed_doc)
     assert doc["error_status"] is None and doc["metadata"]["file_metadata"]["file_name"] == "r1.html"
     assert {e["type"] for e in doc["document"]["elements"]} >= {"section_header", "text", "table", "figure"}
+
+
+json_value = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False)
+    | st.text(max_size=8),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=4), inner, max_size=3),
+    max_leaves=6,
+)
+reply_object = st.dictionaries(
+    st.sampled_from(["manufacturer", "Manufacturer", "weight_kg", "model_number", "extra"]), json_value, max_size=5)
+
+
+def _expected(obj: dict) -> tuple:
+    """The decoding rules, stated in plain Python: strings as they are, other JSON as compact text,
+    numbers only (never strings or booleans) for doubles, missing keys and nulls as NULL."""
+    def text(v):
+        if v is None:
+            return None
+        return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+    w = obj.get("weight_kg")
+    weight = float(w) if isinstance(w, (int, float)) and not isinstance(w, bool) else None
+    return text(obj.get("manufacturer")), weight
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(obj=reply_object, noise=st.sampled_from(["", " ", "\n", "```", "Sure: "]))
+def test_reply_decoding_follows_the_rules(spark, obj, noise):
+    reply = noise + json.dumps(obj) + (noise if noise.strip() else "")
+    got = spark.createDataFrame([(reply,)], "reply string").select(
+        *decode_fields(F.col("reply"), extraction.EQUIPMENT_FIELDS)).first()
+    want = _expected(obj) if not noise.strip() else (None, None)
+    assert got.manufacturer == want[0] or (want[0] is not None and json.loads(got.manufacturer) == json.loads(want[0]))
+    assert (got.weight_kg is None and want[1] is None) or abs(got.weight_kg - want[1]) <= 1e-9 * max(1.0, abs(want[1]))
