@@ -39,6 +39,7 @@ CANDIDATES = T.StructType([
     T.StructField("question_id", T.LongType()),
     T.StructField("chunk_id", T.StringType()),
     T.StructField("score", T.DoubleType()),
+    T.StructField("_key", T.DoubleType()),
 ])
 
 
@@ -53,15 +54,15 @@ def block_top_k(k: int):
 
     def score(index: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
         if index.empty or questions.empty:
-            return pd.DataFrame({"question_id": pd.Series([], dtype="int64"),
-                                 "chunk_id": pd.Series([], dtype=object), "score": pd.Series([], dtype="float64")})
+            return pd.DataFrame({"question_id": pd.Series([], dtype="int64"), "chunk_id": pd.Series([], dtype=object),
+                                 "score": pd.Series([], dtype="float64"), "_key": pd.Series([], dtype="float64")})
         x = _matrix(index["embedding"])
         q = _matrix(questions["embedding"])
         sims = q @ x.T
         ids = index["chunk_id"].to_numpy()
         keys = np.round(sims, SCORE_DECIMALS)
         take = min(k, x.shape[0])
-        out_q, out_c, out_s = [], [], []
+        out_q, out_c, out_s, out_k = [], [], [], []
         qids = questions["question_id"].to_numpy()
         for row in range(q.shape[0]):
             kr = keys[row]
@@ -76,8 +77,9 @@ def block_top_k(k: int):
             out_q.extend([qids[row]] * len(best))
             out_c.extend(ids[best].tolist())
             out_s.extend(sims[row, best].tolist())
+            out_k.extend(kr[best].tolist())
         return pd.DataFrame({"question_id": np.asarray(out_q, dtype="int64"), "chunk_id": out_c,
-                             "score": np.asarray(out_s, dtype="float64")})
+                             "score": np.asarray(out_s, dtype="float64"), "_key": np.asarray(out_k, dtype="float64")})
 
     return score
 
@@ -87,10 +89,12 @@ def _blocks(rows: int, per_block: int) -> int:
 
 
 def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
-    """Keep the k best candidates per question: score (rounded) descending, then ``chunk_id``."""
-    w = Window.partitionBy("question_id").orderBy(
-        F.round("score", SCORE_DECIMALS).desc(), F.col("chunk_id").asc()
-    )
+    """Keep the k best candidates per question: score (rounded) descending, then ``chunk_id``.
+
+    The rounded score is the ``_key`` the scoring tasks computed, so the final
+    ranking orders ties exactly as the per-block selection did.
+    """
+    w = Window.partitionBy("question_id").orderBy(F.col("_key").desc(), F.col("chunk_id").asc())
     return (
         candidates.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
@@ -112,17 +116,54 @@ def _score_grid(questions: DataFrame, index: DataFrame, k: int, q_blocks: int, x
     return x.groupBy(*keys).cogroup(q.groupBy(*keys)).applyInPandas(block_top_k(k), CANDIDATES)
 
 
+def _scan_with_questions(questions: DataFrame, index: DataFrame, k: int, index_block_rows: int) -> DataFrame:
+    """Score every index partition in place against one broadcast block of questions.
+
+    The question block is at most ``question_block_rows`` vectors (checked by
+    the caller), so the broadcast has a fixed bound. Each partition scores its
+    rows in sub-blocks of ``index_block_rows``, merges the candidates per
+    question and emits its k best per question: index rows are never shuffled.
+    """
+    rows = questions.select("question_id", "embedding").collect()
+    block = pd.DataFrame({"question_id": [r.question_id for r in rows], "embedding": [r.embedding for r in rows]})
+    shared = index.sparkSession.sparkContext.broadcast(block)
+    score = block_top_k(k)
+
+    def scan(batches):
+        q = shared.value
+        parts, pending, held = [], [], 0
+        for pdf in batches:
+            pending.append(pdf)
+            held += len(pdf)
+            if held >= index_block_rows:
+                parts.append(score(pd.concat(pending, ignore_index=True), q))
+                pending, held = [], 0
+        if pending:
+            parts.append(score(pd.concat(pending, ignore_index=True), q))
+        if parts:
+            c = pd.concat(parts, ignore_index=True)
+            c = c.sort_values(["question_id", "_key", "chunk_id"], ascending=[True, False, True])
+            yield c.groupby("question_id", sort=False).head(k)
+
+    return index.select("chunk_id", "embedding").mapInPandas(scan, CANDIDATES)
+
+
 def exact_top_k(questions: DataFrame, index: DataFrame, k: int = 10,
                 index_block_rows: int = INDEX_BLOCK_ROWS, question_block_rows: int = QUESTION_BLOCK_ROWS) -> DataFrame:
     """Exact top-k index rows per question by cosine similarity.
 
     ``questions`` has ``question_id, embedding``; ``index`` has ``chunk_id,
     embedding``. Questions with a NULL or zero embedding give no rows; zero
-    index vectors are never returned. Block counts come from two row counts.
+    index vectors are never returned. When the questions fit in one block they
+    are broadcast into a scan of the index; otherwise question blocks and index
+    blocks meet in cogrouped tasks. Block counts come from row counts.
     """
     q = questions.where(usable(F.col("embedding")))
     x = index.where(usable(F.col("embedding")))
-    q_blocks = _blocks(q.count(), question_block_rows)
+    n_questions = q.count()
+    if n_questions <= question_block_rows:
+        return rank_candidates(_scan_with_questions(q, x, k, index_block_rows), k)
+    q_blocks = _blocks(n_questions, question_block_rows)
     x_blocks = _blocks(x.count(), index_block_rows)
     return rank_candidates(_score_grid(q, x, k, q_blocks, x_blocks), k)
 

@@ -84,6 +84,7 @@ def test_exact_top_k_matches_brute_force(spark):
     questions = spark.createDataFrame([(i, q.tolist()) for i, q in enumerate(qs)] + [(99, None), (98, [0.0] * 8)],
                                       "question_id long, embedding array<float>")
     got = R.exact_top_k(questions, index, k=5, index_block_rows=13, question_block_rows=3).collect()
+    scanned = R.exact_top_k(questions, index.repartition(4), k=5, index_block_rows=13, question_block_rows=100).collect()
     norms = np.linalg.norm(vecs, axis=1, keepdims=True)
     unit = vecs / np.where(norms == 0, 1.0, norms)
     want = set()
@@ -92,6 +93,7 @@ def test_exact_top_k_matches_brute_force(spark):
         order = sorted((i for i in range(60) if i != 7), key=lambda i: (-round(float(s[i]), 9), f"c{i:03d}"))[:5]
         want |= {(qi, rank + 1, f"c{i:03d}") for rank, i in enumerate(order)}
     assert {(r.question_id, r.rank, r.chunk_id) for r in got} == want
+    assert {(r.question_id, r.rank, r.chunk_id) for r in scanned} == want
 
 
 def test_approximate_retrieval_recall_and_counts(spark, sf_dir):
