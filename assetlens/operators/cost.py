@@ -78,3 +78,23 @@ def weekly_pipeline_cost(usage: DataFrame, prices: DataFrame, as_of=None, days:
         F.lag("week_start").over(w).alias("previous_week_start"),
         F.lag("estimated_cost_usd").over(w).alias("previous_cost_usd"),
     ).withColumn("cost_change_usd", (F.col("estimated_cost_usd") - F.col("previous_cost_usd")).cast("decimal(38,2)"))
+
+
+LATE_GRACE_DAYS = 3
+
+
+def late_usage_restatements(usage: DataFrame, grace_days: int = LATE_GRACE_DAYS) -> DataFrame:
+    """Days whose cost report changed after the fact: usage records ingested more than ``grace_days`` late.
+
+    One row per pipeline (NULL for usage outside pipelines) and usage day that
+    received late records: how many, their quantity, the latest ingestion day
+    and the largest delay. Repeats and retractions count as landed.
+    """
+    late = usage.withColumn("_days_late", F.datediff("ingestion_date", "usage_date")).where(
+        F.col("_days_late") > grace_days)
+    return late.groupBy(F.col("usage_metadata.dlt_pipeline_id").alias("pipeline_id"), "usage_date").agg(
+        F.count(F.lit(1)).alias("late_records"),
+        F.sum("usage_quantity").cast("decimal(38,4)").alias("late_dbus"),
+        F.max("ingestion_date").alias("last_ingestion_date"),
+        F.max("_days_late").cast("int").alias("max_days_late"),
+    )

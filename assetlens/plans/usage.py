@@ -31,3 +31,10 @@ def weekly_pipeline_cost(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> D
     from assetlens.operators.cost import weekly_pipeline_cost as weekly
 
     return weekly(read_table(spark, tables_dir, "billing_usage"), read_table(spark, tables_dir, "list_prices"), as_of)
+
+
+def late_usage_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pipeline days whose usage grew after the fact because records arrived more than three days late."""
+    from assetlens.operators.cost import late_usage_restatements as late
+
+    return late(read_table(spark, tables_dir, "billing_usage"))
