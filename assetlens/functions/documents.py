@@ -73,6 +73,17 @@ def values_of_type(elems: Column, element_type: str, key: str) -> Column:
     )
 
 
+def element_values(elems: Column, element_type: str, field: str) -> Column:
+    """Ordered ``field`` values of the elements of one type (``table``/``content``,
+    ``figure``/``description``); NULL without an element array."""
+    return values_of_type(elems, element_type, field)
+
+
+def has_items(array: Column) -> Column:
+    """True for an array with at least one entry; NULL and empty arrays are False."""
+    return F.coalesce(F.size(array) > 0, F.lit(False))
+
+
 def file_name(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.metadata.file_metadata.file_name", "string")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assetlens.functions.documents import has_items
 from assetlens.functions.json import decode_fields
 
 S, DBL = T.StringType(), T.DoubleType()
@@ -240,14 +241,21 @@ def component_catalog(silver: DataFrame, replies: DataFrame) -> DataFrame:
     return with_fields(silver, replies, COMPONENT_FIELDS)
 
 
+def model_query(df: DataFrame, prompt_col: str, model: Callable[[list[str]], list[str | None]],
+                out_col: str = "reply") -> DataFrame:
+    """One model call per row of ``prompt_col``, as a new text column (NULL when the call fails)."""
+    return df.withColumn(out_col, model_call(model)(F.col(prompt_col)))
+
+
 def _element_rows(silver: DataFrame, array_col: str, index_col: str, value_col: str) -> DataFrame:
-    return silver.where(F.size(F.col(array_col)) > 0).select(
+    return silver.where(has_items(F.col(array_col))).select(
         "file_path", "file_name", "_parsed_at",
         F.posexplode(array_col).alias(index_col, value_col),
     )
 
 
-def _with_catalog_names(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Left join to every catalog row of the same file for its equipment name, model and manufacturer."""
     names = catalog.select("file_path", "equipment_name", "model_number", "manufacturer")
     return rows.join(names, "file_path", "left")
 
@@ -255,7 +263,7 @@ def _with_catalog_names(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 def table_specifications(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per table of a parsed report, with the catalog's name, model and manufacturer."""
     rows = _element_rows(silver, "table_contents", "table_index", "table_html")
-    return _with_catalog_names(rows, catalog).select(
+    return with_catalog(rows, catalog).select(
         "file_path", "file_name", F.col("table_index").cast("int"), "table_html",
         "equipment_name", "model_number", "manufacturer", "_parsed_at",
     )
@@ -264,7 +272,7 @@ def table_specifications(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 def figure_descriptions(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per figure of a parsed report (NULL descriptions included), with catalog names."""
     rows = _element_rows(silver, "figure_descriptions", "figure_index", "figure_description")
-    return _with_catalog_names(rows, catalog).select(
+    return with_catalog(rows, catalog).select(
         "file_path", "file_name", F.col("figure_index").cast("int"), "figure_description",
         "equipment_name", "model_number", "manufacturer", "_parsed_at",
     )

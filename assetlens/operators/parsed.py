@@ -50,8 +50,8 @@ def parsed_equipment(parsed: DataFrame, doc_col: str = "parsed_doc") -> DataFram
         doc.count_of_type(e, "table").alias("num_tables"),
         doc.count_of_type(e, "figure").alias("num_figures"),
         doc.count_of_type(e, "text").alias("num_text_blocks"),
-        doc.values_of_type(e, "table", "content").alias("table_contents"),
-        doc.values_of_type(e, "figure", "description").alias("figure_descriptions"),
+        doc.element_values(e, "table", "content").alias("table_contents"),
+        doc.element_values(e, "figure", "description").alias("figure_descriptions"),
         "parsed_doc",
         F.current_timestamp().alias("_parsed_at"),
     )

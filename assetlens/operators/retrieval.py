@@ -168,6 +168,12 @@ def exact_top_k(questions: DataFrame, index: DataFrame, k: int = 10,
     return rank_candidates(_score_grid(q, x, k, q_blocks, x_blocks), k)
 
 
+def retrieve(index: DataFrame, questions: DataFrame, k: int = 10, citations: DataFrame | None = None) -> DataFrame:
+    """Exact top-k passages per question, with ``source_uri`` and ``chunk_pages`` when ``citations`` is given."""
+    top = exact_top_k(questions, index, k)
+    return with_citations(top, citations) if citations is not None else top
+
+
 def with_citations(top: DataFrame, citations: DataFrame) -> DataFrame:
     """Attach ``source_uri`` and ``chunk_pages`` per chunk (NULL when the chunk left the source)."""
     return top.join(citations, "chunk_id", "left").select(

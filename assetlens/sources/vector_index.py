@@ -195,3 +195,13 @@ class VectorIndex:
             F.lit(live[-1].version).cast("long").alias("version"), F.col("count").alias("indexed_rows"),
         )
         return rows
+
+
+def describe_index(index: VectorIndex) -> DataFrame:
+    """Name, key, text column, model, mode, source, state and version of an index; raises when absent."""
+    return index.describe()
+
+
+def drop_index(index: VectorIndex) -> None:
+    """Drop an index; succeeds when it is already absent."""
+    index.drop()

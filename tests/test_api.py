@@ -157,3 +157,29 @@ def test_batch_embedder_sees_each_distinct_text_once(spark):
     out = embed_text(df, model=model).collect()
     assert len(out) == 30 and seen.value == 1 + 10
     assert all(r.embedding[0] == float(len(r.chunk_to_embed)) for r in out)
+
+
+def test_named_entry_points(spark, sf_dir):
+    from assetlens.functions.documents import has_items
+    from assetlens.operators.retrieval import retrieve
+    from assetlens.plans import search as S
+    from assetlens.sources.tables import read_table
+    from assetlens.sources.vector_index import VectorIndex, describe_index, drop_index
+
+    arrays = spark.createDataFrame([([1],), ([],), (None,)], "a array<int>")
+    assert [r.h for r in arrays.select(has_items(F.col("a")).alias("h")).collect()] == [True, False, False]
+
+    # A stand-in model made up for the test.
+    prompts = spark.createDataFrame([("p1",), ("p2",)], "prompt string")
+    got = extraction.model_query(prompts, "prompt", lambda ps: [p + "!" for p in ps]).collect()
+    assert sorted(r.reply for r in got) == ["p1!", "p2!"]
+
+    questions = read_table(spark, sf_dir, "search_questions")
+    top = retrieve(read_table(spark, sf_dir, "index_vectors"), questions, 3).collect()
+    assert {r.rank for r in top} == {1, 2, 3}
+
+    index = VectorIndex(spark, f"{checkpoint_root(spark)}/tests/named/{uuid.uuid4().hex}")
+    drop_index(index)
+    from assetlens.streaming.index_sync import get_or_create_index
+    get_or_create_index(index, S.chunk_rows(spark, sf_dir), "named")
+    assert describe_index(index).first().name == "named"
