@@ -117,3 +117,45 @@ def test_reply_decoding_follows_the_rules(spark, obj, noise):
     want = _expected(obj) if not noise.strip() else (None, None)
     assert got.manufacturer == want[0] or (want[0] is not None and json.loads(got.manufacturer) == json.loads(want[0]))
     assert (got.weight_kg is None and want[1] is None) or abs(got.weight_kg - want[1]) <= 1e-9 * max(1.0, abs(want[1]))
+
+
+def _iso_or_none(text):
+    import datetime as dt
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+date_text = st.one_of(
+    st.none(), st.just(""),
+    st.dates().map(lambda d: d.isoformat()),
+    st.dates().map(lambda d: d.strftime("%Y/%m/%d")),
+    st.tuples(st.integers(1990, 2030), st.integers(0, 13), st.integers(0, 32)).map(lambda t: f"{t[0]:04d}-{t[1]:02d}-{t[2]:02d}"),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(date_text, min_size=1, max_size=20))
+def test_contract_dates_and_status_follow_the_rules(spark, texts):
+    import datetime as dt
+
+    from assetlens.functions.status import contract_status, inspection_status, warranty_status
+    from assetlens.sources.loaders import iso_date
+
+    as_of = dt.date(2026, 2, 17)
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", iso_date(F.col("t")).alias("d")).select(
+        "t", "d", contract_status(F.col("d"), as_of).alias("c"), warranty_status(F.col("d"), as_of).alias("w"),
+        inspection_status(F.col("d"), as_of).alias("i"))
+    for r in df.collect():
+        d = _iso_or_none(r.t)
+        assert r.d == d
+        days = None if d is None else (d - as_of).days
+        assert r.c == ("Active" if days is None else "Expired" if days < 0 else "Expiring Soon" if days < 90 else "Active")
+        assert r.w == r.c  # warranty uses the same 90-day window on the same day
+        assert r.i == ("Current" if days is None else "Overdue" if days < 0 else "Due Soon" if days < 30 else "Current")
