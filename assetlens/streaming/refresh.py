@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from assetlens.operators import assets, extraction, parsed
 from assetlens.operators.parsing import parse_documents
 from assetlens.sources.tables import CONTRACTS, PARSED_REPORTS, read_table, stream_table
-from assetlens.streaming import chunk_stream, ingest
+from assetlens.streaming import chunk_stream, ingest, summary
 
 EQUIPMENT_DATASETS = (
     "bronze_equipment_docs", "bronze_facilities", "bronze_equipment_inventory", "bronze_work_orders",
@@ -110,6 +110,11 @@ def refresh_equipment(spark: SparkSession, landing: str, root: str, as_of=None,
         ingest.drain(silver_stream(docs.drop("file_content"), f"{root}/silver_parsed_equipment", f"{ck}/silver",
                                    f"{root}/parse_errors"))
 
+    # The work-order summary folds in only the orders that landed since the last run.
+    bronze_orders = spark.read.parquet(f"{root}/bronze_work_orders")
+    ingest.drain(summary.summary_stream(spark.readStream.schema(bronze_orders.schema).parquet(f"{root}/bronze_work_orders"),
+                                        f"{root}/work_order_summary", f"{ck}/work_order_summary"))
+
     # Views: computed from the stored tables, each overwritten and read back once.
     silver = spark.read.parquet(f"{root}/silver_parsed_equipment")
     if model is not None:
@@ -126,8 +131,9 @@ def refresh_equipment(spark: SparkSession, landing: str, root: str, as_of=None,
     work_orders = spark.read.parquet(f"{root}/bronze_work_orders")
     assets.equipment_360(inventory, facilities, catalog, contracts, as_of).write.mode("overwrite").parquet(
         f"{root}/gold_equipment_360")
-    assets.maintenance_insights(work_orders, inventory, facilities, catalog, contracts, as_of).write.mode(
-        "overwrite").parquet(f"{root}/gold_maintenance_insights")
+    orders_summary = spark.read.parquet(f"{root}/work_order_summary")
+    assets.maintenance_insights(work_orders, inventory, facilities, catalog, contracts, as_of,
+                                summary=orders_summary).write.mode("overwrite").parquet(f"{root}/gold_maintenance_insights")
     return counts(spark, root, EQUIPMENT_DATASETS)
 
 

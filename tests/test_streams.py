@@ -138,3 +138,18 @@ def test_refresh_parses_landed_reports_with_a_parser(spark, sf_dir):
     assert silver.where(F.length("document_text") > 0).count() == counts["silver_parsed_equipment"]
     again = {r.dataset: r.row_count for r in refresh.refresh_equipment(spark, sf_dir, root, E.AS_OF, parser=parse_bytes).collect()}
     assert again == counts
+
+
+def test_streaming_summary_equals_batch_summary_across_runs(spark, sf_dir):
+    from assetlens.operators.maintenance import work_order_summary
+    from assetlens.streaming.summary import summary_stream
+
+    root = fresh(spark, "summary")
+    rows = read_table(spark, sf_dir, "work_orders")
+    rows.where(F.col("created_at") < "2022-01-01").write.parquet(f"{root}/landing/a")
+    stream = lambda: spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(f"{root}/landing")
+    ingest.drain(summary_stream(stream(), f"{root}/summary", f"{root}/ck"))
+    rows.where(F.col("created_at") >= "2022-01-01").write.parquet(f"{root}/landing/b")
+    ingest.drain(summary_stream(stream(), f"{root}/summary", f"{root}/ck"))
+    got = {tuple(r) for r in spark.read.parquet(f"{root}/summary").select(*work_order_summary(rows).columns).collect()}
+    assert got == {tuple(r) for r in work_order_summary(rows).collect()}
