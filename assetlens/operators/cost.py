@@ -26,17 +26,13 @@ def with_current_price(usage: DataFrame, prices: DataFrame) -> DataFrame:
     return usage.join(current_prices(prices), ["sku_name", "cloud"], "left")
 
 
-def pipeline_cost(usage: DataFrame, prices: DataFrame, pipeline_id: str | None = None, as_of=None,
-                  days: int = COST_WINDOW_DAYS) -> DataFrame:
-    """Daily usage and list-price cost per SKU, product and unit for the last ``days`` days.
+def priced_usage(usage: DataFrame, prices: DataFrame, pipeline_id: str | None = None, as_of=None,
+                 days: int = COST_WINDOW_DAYS) -> DataFrame:
+    """Usage rows of the last ``days`` days (no upper bound) with their open list price (NULL when unpriced).
 
-    With ``pipeline_id`` the report covers one pipeline; without it, every
-    pipeline at once, with ``pipeline_id`` as the first grouping column. Usage
-    after ``as_of`` is kept (the window has no upper bound). Arithmetic is
-    exact decimal. The date and nested pipeline filters reach the Parquet scan,
-    the price list is a small dimension joined by broadcast, and the aggregate
-    is partial before its shuffle, so a pipeline holding a large share of all
-    usage is reduced per partition first.
+    With ``pipeline_id`` only that pipeline's rows are kept; otherwise every
+    row with a pipeline. The date and nested pipeline filters reach the
+    Parquet scan, and the price list is a small dimension joined by broadcast.
     """
     pid = F.col("usage_metadata.dlt_pipeline_id")
     rows = usage.where(F.col("usage_date") >= F.date_sub(day(as_of), days))
@@ -45,33 +41,48 @@ def pipeline_cost(usage: DataFrame, prices: DataFrame, pipeline_id: str | None =
         pid.alias("pipeline_id"), "usage_date", "sku_name", "cloud", "billing_origin_product", "usage_unit",
         "usage_quantity",
     )
-    priced = with_current_price(rows, prices)
-    keys = ["usage_date", "sku_name", "billing_origin_product", "usage_unit"]
-    if pipeline_id is None:
-        keys = ["pipeline_id"] + keys
+    return with_current_price(rows, prices)
+
+
+def _cost_aggregates():
     zero = F.lit(0).cast("decimal(18,4)")
-    report = priced.groupBy(*keys).agg(
+    return [
         F.round(F.sum("usage_quantity"), 4).cast("decimal(38,4)").alias("total_dbus"),
         F.round(F.sum(F.col("usage_quantity") * F.coalesce(F.col("unit_price"), zero)), 2)
         .cast("decimal(38,2)").alias("estimated_cost_usd"),
-    )
+    ]
+
+
+def pipeline_cost(usage: DataFrame, prices: DataFrame, pipeline_id: str | None = None, as_of=None,
+                  days: int = COST_WINDOW_DAYS) -> DataFrame:
+    """Daily usage and list-price cost per SKU, product and unit for the last ``days`` days.
+
+    With ``pipeline_id`` the report covers one pipeline, newest day first;
+    without it, every pipeline at once, with ``pipeline_id`` as the first
+    grouping column. Usage after ``as_of`` is kept (the window has no upper
+    bound). Arithmetic is exact decimal. The aggregate is partial before its
+    shuffle, so a pipeline holding a large share of all usage is reduced per
+    partition first.
+    """
+    keys = ["usage_date", "sku_name", "billing_origin_product", "usage_unit"]
+    if pipeline_id is None:
+        keys = ["pipeline_id"] + keys
+    report = priced_usage(usage, prices, pipeline_id, as_of, days).groupBy(*keys).agg(*_cost_aggregates())
     return report.orderBy(F.col("usage_date").desc()) if pipeline_id is not None else report
 
 
 def weekly_pipeline_cost(usage: DataFrame, prices: DataFrame, as_of=None, days: int = COST_WINDOW_DAYS) -> DataFrame:
     """Weekly usage and list-price cost per pipeline, set against the pipeline's previous week with usage.
 
-    Weeks start on Monday. The daily report is aggregated to weeks first, so
-    the window that looks back one week sees a handful of rows per pipeline,
-    even for a pipeline holding a large share of all usage.
+    Weeks start on Monday. Costs are summed from the priced usage rows and
+    rounded once per week. Rows are aggregated to weeks before the window that
+    looks back one week, so it sees a handful of rows per pipeline, even for a
+    pipeline holding a large share of all usage.
     """
     from pyspark.sql import Window
 
-    daily = pipeline_cost(usage, prices, None, as_of, days)
-    weekly = daily.groupBy("pipeline_id", F.date_trunc("week", "usage_date").cast("date").alias("week_start")).agg(
-        F.sum("total_dbus").cast("decimal(38,4)").alias("total_dbus"),
-        F.sum("estimated_cost_usd").cast("decimal(38,2)").alias("estimated_cost_usd"),
-    )
+    week = F.date_trunc("week", "usage_date").cast("date").alias("week_start")
+    weekly = priced_usage(usage, prices, None, as_of, days).groupBy("pipeline_id", week).agg(*_cost_aggregates())
     w = Window.partitionBy("pipeline_id").orderBy("week_start")
     return weekly.select(
         "pipeline_id", "week_start", "total_dbus", "estimated_cost_usd",
