@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.llm import packing, quality_rules, site_quality, toxicity
+from assetlens.llm import decontamination, line_dedup, ngram_join, packing, quality_rules, site_quality, toxicity
 from assetlens.sources.tables import read_table
 
 
@@ -44,3 +44,20 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def site_quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The quality of every document by its text, source and language section."""
     return site_quality.site_scores(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and which items they come from."""
+    hits = decontamination.benchmark_hits(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the passages that an earlier document already has, and the spans that were cut out."""
+    return line_dedup.without_repeats(read_table(spark, tables, "documents")).select("doc_id", "text", "removed")
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near duplicates of every document, by the smallest identifier in it."""
+    return ngram_join.near_duplicate_groups(read_table(spark, tables, "documents"))
