@@ -7,10 +7,12 @@ page or piece.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.llm import decontamination, line_dedup, ngram_join, packing, quality_rules, site_quality, toxicity
+from assetlens.llm import decontamination, line_dedup, ngram_join, packing, personal_data, quality_rules, secrets, site_quality, toxicity, warc
+from assetlens.llm.spans import joined
+from assetlens.session import run_folder
 from assetlens.sources.tables import read_table
 
 
@@ -61,3 +63,41 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near duplicates of every document, by the smallest identifier in it."""
     return ngram_join.near_duplicate_groups(read_table(spark, tables, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page written to WARC archives, normalised and read back record by record.
+
+    Digests and sizes of full records are computed from the payloads as read.
+    """
+    folder = run_folder(spark, "warc")
+    warc.write_archives(read_table(spark, tables, "pages"), f"{folder}/streams")
+    records = warc.read_records(warc.normalise_archives(spark, f"{folder}/streams", f"{folder}/records"))
+    page = r"^<urn:page:(-?\d+)>$"
+    read_digest = warc.base32(F.sha1("payload"))
+    return records.select(
+        F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"), "payload_bytes",
+        F.coalesce(read_digest, "payload_digest").alias("payload_digest"), "record_type",
+        F.regexp_extract("refers_to", page, 1).try_cast("long").alias("refers_to"))
+
+
+def _counts(rows: str, kinds: tuple[str, ...]) -> list[Column]:
+    ranks = F.transform(rows, lambda s: s["rank"])
+    return [(F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(kinds)]
+
+
+def personal_identifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal identifiers in every document: counts and a digest of those with a form of their own, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, tables, "documents"))
+    kinds = personal_data.KINDS
+    return found.select("doc_id", *_counts("base", kinds), F.sha2(joined(F.col("base"), kinds), 256).alias("base_sha256"),
+                        joined(F.col("spans"), kinds).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of assignments, access keys and long hexadecimal strings, and all spans."""
+    kinds = tuple(rule.kind for rule in secrets.RULES)
+    base = F.filter("spans", lambda s: s["rank"] < 3)
+    found = secrets.find_secrets(read_table(spark, tables, "documents")).withColumn("base", base)
+    return found.select("doc_id", *_counts("base", kinds[:3]), F.sha2(joined(F.col("base"), kinds), 256).alias("base_sha256"),
+                        joined(F.col("spans"), kinds).alias("spans"))
