@@ -114,4 +114,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     spans = stored(later.groupBy(*owner).agg(F.collect_set(F.struct("start", "stop")).alias("removed")), "removed_spans")
     same = keyed["doc_id"].eqNullSafe(spans["doc_id"]) & (keyed["_text_hash"] == spans["_text_hash"])
     joined = keyed.join(spans, same, "left").select(*[keyed[c] for c in docs.columns if c != "removed"], spans["removed"])
-    return joined.withColumn("text", _cut("text", "removed"))
+    return joined.withColumn("text", _cut.asNondeterministic()("text", "removed"))  # so that a later filter does not repeat it

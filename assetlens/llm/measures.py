@@ -68,9 +68,13 @@ def measure(column: pa.Array) -> list[np.ndarray]:
             np.bincount(line_row, minlength=rows), _per_row(UPPER[raw], bounds), _per_row(MARKS[raw], bounds)]
 
 
-@F.arrow_udf(MEASURES_TYPE)
-def measures(text: pa.Array) -> pa.Array:
+def measure_texts(text: pa.Array) -> pa.Array:
     """A struct of the counts in ``COUNTS`` for each whole text; null counts as empty."""
     parts = [measure(part) for part in slices(text)]
     columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * len(COUNTS)
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(COUNTS))
+
+
+measures = F.arrow_udf(measure_texts, MEASURES_TYPE)
+# For rows that are filtered by the result: the planner then does not compute it once for the filter and once more.
+measures_once = F.arrow_udf(measure_texts, MEASURES_TYPE).asNondeterministic()

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assetlens.llm.graph import components
-from assetlens.llm.storage import stored
+from assetlens.llm.storage import membership_filter, passes, stored
 from assetlens.llm.text import NOT_SPACE, distinct, lists, mix, shingles, slices, words
 
 RARITY_BITS = 20  # cells of the frequency table: its size is fixed
-LOCAL_REPEATS = 2  # occurrences in a batch from which an n-gram counts as frequent
+BATCH_NGRAMS = 2_000_000  # n-grams counted together
+LOCAL_REPEATS = 2  # occurrences among them from which an n-gram counts as frequent
 PIVOTS = 16  # parts of a set compared by the suffix filter
 MOST_ROUNDS = 8
 
@@ -38,17 +39,27 @@ _LONGS = T.ArrayType(T.LongType())
 def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     """The logarithm of how often the n-grams of each cell repeat, over all texts; 0 for rare ones.
 
-    N-grams are counted per batch of texts, and those that repeat there are summed
+    N-grams are counted a few million at a time, and those that repeat there are summed
     over the corpus. Errors cost time, never links: any fixed order is valid.
     """
 
+    def repeated(values: list[np.ndarray]) -> pa.RecordBatch:
+        value, total = np.unique(np.concatenate(values), return_counts=True)
+        often = total >= LOCAL_REPEATS
+        return pa.RecordBatch.from_arrays([pa.array((value[often] >> np.uint64(64 - RARITY_BITS)).astype(np.int64)),
+                                           pa.array(total[often].astype(np.int64))], names=["cell", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, held = [], 0
         for batch in batches:
-            values = [distinct(*shingles(words(part, NOT_SPACE), n))[1] for part in slices(batch.column(0))]
-            cell, total = np.unique(np.concatenate(values) if values else np.zeros(0, np.uint64), return_counts=True)
-            often = total >= LOCAL_REPEATS
-            yield pa.RecordBatch.from_arrays([pa.array((cell[often] >> np.uint64(64 - RARITY_BITS)).astype(np.int64)),
-                                              pa.array(total[often].astype(np.int64))], names=["cell", "n"])
+            for part in slices(batch.column(0)):
+                values.append(distinct(*shingles(words(part, NOT_SPACE), n))[1])
+                held += len(values[-1])
+                if held >= BATCH_NGRAMS:
+                    yield repeated(values)
+                    values, held = [], 0
+        if values:
+            yield repeated(values)
 
     cells = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.ceil(F.log2(F.sum("n"))).alias("level"))
     table = cells.select(F.col("cell").cast("int"), F.col("level").cast("int")).toArrow()
@@ -57,18 +68,37 @@ def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     return levels
 
 
-def _ngram_sets(n: int):
-    """A function from texts to their sets of n-gram hashes, in order."""
+def _ngram_sets(n: int, cells: np.ndarray):
+    """A function from texts and hashes of their keys to sets of n-gram hashes, in order; empty where the key fails ``cells``."""
 
     @F.arrow_udf(_LONGS)
-    def sets(text: pa.Array) -> pa.Array:
-        out = []
-        for part in slices(text):
+    def sets(text: pa.Array, key: pa.Array) -> pa.Array:
+        wanted = np.flatnonzero(passes(cells, key.to_numpy(zero_copy_only=False).view(np.uint64)))
+        size, values, done = np.zeros(len(text), np.int64), [], 0
+        for part in slices(text.take(pa.array(wanted))):
             row, value = distinct(*shingles(words(part, NOT_SPACE), n))
-            out.append(lists(row, len(part), pa.array(value.view(np.int64))))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
+            size[wanted[done:done + len(part)]] = np.bincount(row, minlength=len(part))
+            values.append(value.view(np.int64))
+            done += len(part)
+        ends = np.append(0, np.cumsum(size)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values) if values else np.zeros(0, np.int64)))
+
+    return sets.asNondeterministic()  # so that a filter on the result does not compute it twice
+
 
-    return sets
+def _passing(cells: np.ndarray):
+    """A function from lists of n-grams to those that pass ``cells``, with their places."""
+
+    @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("at", T.IntegerType()), T.StructField("gram", T.LongType())])))
+    def passing(prefix: pa.Array) -> pa.Array:
+        gram = prefix.flatten().to_numpy()
+        first = np.append(0, np.cumsum(np.diff(prefix.offsets.to_numpy())))
+        row = np.repeat(np.arange(len(prefix)), np.diff(first))
+        hit = np.flatnonzero(passes(cells, gram.view(np.uint64)))
+        at = (hit - first[row[hit]]).astype(np.int32)
+        return lists(row[hit], len(prefix), pa.StructArray.from_arrays([pa.array(at), pa.array(gram[hit])], ["at", "gram"]))
+
+    return passing.asNondeterministic()  # as above
 
 
 def _signatures(n: int, percent: int, levels: np.ndarray):
@@ -136,31 +166,38 @@ def near_duplicate_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> Dat
     filled = signed.where("n > 0 and doc_id is not null")
     classes = stored(filled.groupBy("n", "sum", "check").agg(F.min("doc_id").alias("node")), "ngram_classes")
     members = filled.select("doc_id", "n", "sum", "check").join(classes, ["n", "sum", "check"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    nodes = (filled.join(classes.withColumnRenamed("node", "doc_id"), ["doc_id", "n", "sum", "check"], "left_semi")
-             .select(F.col("doc_id").alias("node"), "n", "parts", "prefix"))
-
-    # N-grams that stand in the prefixes of several classes, and who has them.
-    grams = nodes.select("node", "n", F.posexplode("prefix").alias("at", "gram"))
-    common = grams.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("gram")
-    postings = stored(grams.join(common, "gram"), "ngram_postings")
-    known = stored(nodes.select("node", "n", "parts").join(postings.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "ngram_nodes")
-    wanted = docs.select("doc_id", "text").join(known.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    sets = stored(wanted.select(F.col("doc_id").alias("node"), _ngram_sets(n)("text").alias("set")), "ngram_sets")
-
-    links = _links(postings, known, sets, percent)
+
+    # N-grams that stand in the prefixes of several classes, and who has them. Most n-grams are
+    # unique: a filter of fixed size drops nearly all of them before anything is joined.
+    grams = filled.select("sum", F.explode("prefix").alias("gram"))
+    common = stored(grams.groupBy("gram").agg(F.min("sum").alias("least"), F.max("sum").alias("most")).where("least < most").select("gram"), "common_ngrams")
+    kept = filled.withColumn("prefix", _passing(membership_filter(common, "gram"))("prefix")).where(F.size("prefix") > 0)
+    nodes = stored(kept.join(classes.withColumnRenamed("node", "doc_id"), ["doc_id", "n", "sum", "check"], "left_semi")
+                   .select(F.col("doc_id").alias("node"), "n", "parts", "prefix").dropDuplicates(["node", "n"]), "ngram_nodes")
+    postings = stored(nodes.select("node", "n", F.inline("prefix")).join(common, "gram"), "ngram_postings")
+    known = stored(nodes.select("node", "n", "parts").join(postings.select("node").distinct(), "node", "left_semi"), "ngram_nodes")
+
+    links = _links(docs, postings, known, n, percent)
     groups = components(members.union(links))
     return (signed.select("doc_id", F.col("n").alias("n_shingles"))
             .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def _links(postings: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _sets_of(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    """Store the n-gram sets of the documents in ``pairs``, the only ones whose texts are worked on."""
+    nodes = stored(pairs.select(F.col("x").alias("node")).union(pairs.select("y")).distinct(), "paired_nodes")
+    cells = membership_filter(nodes.select(F.xxhash64("node").alias("key")), "key")
+    sets = docs.select(F.col("doc_id").alias("node"), _ngram_sets(n, cells)("text", F.xxhash64("doc_id")).alias("set")).where(F.size("set") > 0)
+    return stored(sets.join(nodes, "node", "left_semi"), "ngram_sets")
+
+
+def _links(docs: DataFrame, postings: DataFrame, known: DataFrame, n: int, percent: int) -> DataFrame:
     """Verified links that connect every pair of linked nodes, directly or not."""
     spark = postings.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     tried = links
     x, y = (known.select(*[F.col(c).alias(f"{side}_{c}" if c != "node" else side) for c in known.columns]) for side in "xy")
-    xs, ys = sets.select(F.col("node").alias("x"), F.col("set").alias("x_set")), sets.select(F.col("node").alias("y"), F.col("set").alias("y_set"))
     posted = postings.withColumn("group", F.col("node"))
     room, before = 4 * postings.count(), float("inf")
     for turn in range(MOST_ROUNDS + 1):
@@ -188,6 +225,8 @@ def _links(postings: DataFrame, known: DataFrame, sets: DataFrame, percent: int)
         pairs = (hubs.join(other, (hubs["gram"] == other["gram"]) & fits).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
                  .join(tried, (F.col("x") == tried["a"]) & (F.col("y") == tried["b"]), "left_anti"))
         pairs = stored(pairs.join(x, "x").join(y, "y").where(_alike(percent)).select("x", "y", "x_n", "y_n"), "candidate_pairs")
+        sets = _sets_of(docs, pairs, n)
+        xs, ys = sets.select(F.col("node").alias("x"), F.col("set").alias("x_set")), sets.select(F.col("node").alias("y"), F.col("set").alias("y_set"))
         both = F.size(F.array_intersect("x_set", "y_set"))
         checked = (pairs.join(xs, "x").join(ys, "y")
                    .select(F.col("x").alias("a"), F.col("y").alias("b"), (100 * both >= percent * (F.col("x_n") + F.col("y_n") - both)).alias("linked")))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assetlens.llm.measures import measures
+from assetlens.llm.measures import measures, measures_once
 from assetlens.llm.storage import stored
 
 BINS = 200  # a rate from 0 to 1 falls into bins 0 to 200
@@ -126,5 +126,5 @@ def good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
     ``doc_id`` are judged each by its own text.
     """
     cutoffs = thresholds(measured(docs, stratum), labels)
-    rows = docs.select(F.struct("*").alias("doc"), stratum_of(stratum).alias("stratum"), measures("text").alias("m"))
+    rows = docs.select(F.struct("*").alias("doc"), stratum_of(stratum).alias("stratum"), measures_once("text").alias("m"))
     return judged(rows, cutoffs).where("kept").select("doc.*")
