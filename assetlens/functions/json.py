@@ -29,7 +29,9 @@ def _col(c: str | Column) -> Column:
 def is_one_object(text: str | Column) -> Column:
     """True when the whole text is exactly one JSON object (surrounding white space allowed)."""
     t = _col(text)
-    one_value = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    # Text that closes the added bracket early gives the same length with and without a second element.
+    one_value = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & (
+        F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2)
     return F.coalesce(t.rlike(r"^[ \t\r\n]*\{") & one_value, F.lit(False))
 
 

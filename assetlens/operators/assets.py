@@ -167,6 +167,7 @@ def latest_asset_state(inventory: DataFrame) -> DataFrame:
 def warranty_contract_gaps(inventory: DataFrame, facilities: DataFrame, contracts: DataFrame, as_of=None) -> DataFrame:
     """Assets whose warranty has expired or expires soon while no live contract covers their manufacturer.
 
+    Each asset counts with its latest inventory row, so a renewed warranty is no gap.
     A manufacturer is covered when any of its contracts is not ``Expired``
     (matching is exact). Contracts are reduced to one row per manufacturer
     before the join, so contract fan-out never multiplies asset rows.
@@ -175,7 +176,7 @@ def warranty_contract_gaps(inventory: DataFrame, facilities: DataFrame, contract
         F.count_if(F.col("contract_status") != "Expired").alias("live_contracts"),
         F.count(F.lit(1)).alias("contracts"),
     )
-    rows = with_facility(inventory.select("asset_id", "manufacturer", "equipment_type", "facility_id",
+    rows = with_facility(latest_asset_state(inventory).select("asset_id", "manufacturer", "equipment_type", "facility_id",
                                           "warranty_expiration"), facilities)
     rows = rows.join(cover, "manufacturer", "left").withColumn(
         "warranty_status", status.warranty_status("warranty_expiration", as_of))
@@ -190,7 +191,7 @@ def warranty_contract_gaps(inventory: DataFrame, facilities: DataFrame, contract
 def open_work_order_backlog(work_orders: DataFrame, inventory: DataFrame, facilities: DataFrame, as_of=None) -> DataFrame:
     """Open and in-progress work orders per facility and priority, with their age as of ``as_of``.
 
-    Each order takes the facility of its asset's latest inventory row; orders
+    An order that was delivered again counts once. Each order takes the facility of its asset's latest inventory row; orders
     of unknown assets form the NULL facility group. The per-asset lookup is one
     row per asset, so the join never multiplies orders, and the aggregate is
     partial before its shuffle, so a hot asset is reduced first.
@@ -198,7 +199,7 @@ def open_work_order_backlog(work_orders: DataFrame, inventory: DataFrame, facili
     sites = with_facility(latest_asset_state(inventory).select("asset_id", "facility_id"), facilities).select(
         "asset_id", "facility_name")
     open_orders = work_orders.where(F.col("status").isin("Open", "In Progress")).select(
-        "asset_id", "priority", "created_at")
+        "work_order_id", "asset_id", "priority", "created_at").distinct()
     # The UTC calendar day of each order, whatever the session time zone.
     created_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("created_at")) / 86400).cast("int"))
     aged = open_orders.join(sites, "asset_id", "left").withColumn("_age", F.datediff(status.day(as_of), created_day))

@@ -74,7 +74,8 @@ def pipeline_cost(usage: DataFrame, prices: DataFrame, pipeline_id: str | None =
 def weekly_pipeline_cost(usage: DataFrame, prices: DataFrame, as_of=None, days: int = COST_WINDOW_DAYS) -> DataFrame:
     """Weekly usage and list-price cost per pipeline, set against the pipeline's previous week with usage.
 
-    Weeks start on Monday. Costs are summed from the priced usage rows and
+    Weeks start on Monday, and the report begins with the first whole week of
+    the window, so no change is measured against a part of a week. Costs are summed from the priced usage rows and
     rounded once per week. Rows are aggregated to weeks before the window that
     looks back one week, so it sees a handful of rows per pipeline, even for a
     pipeline holding a large share of all usage.
@@ -82,7 +83,8 @@ def weekly_pipeline_cost(usage: DataFrame, prices: DataFrame, as_of=None, days:
     from pyspark.sql import Window
 
     week = F.date_trunc("week", "usage_date").cast("date").alias("week_start")
-    weekly = priced_usage(usage, prices, None, as_of, days).groupBy("pipeline_id", week).agg(*_cost_aggregates())
+    first_monday = F.date_trunc("week", F.date_add(F.date_sub(day(as_of), days), 6)).cast("date")
+    weekly = priced_usage(usage.where(F.col("usage_date") >= first_monday), prices, None, as_of, days).groupBy("pipeline_id", week).agg(*_cost_aggregates())
     w = Window.partitionBy("pipeline_id").orderBy("week_start")
     return weekly.select(
         "pipeline_id", "week_start", "total_dbus", "estimated_cost_usd",
@@ -95,11 +97,12 @@ LATE_GRACE_DAYS = 3
 
 
 def late_usage_restatements(usage: DataFrame, grace_days: int = LATE_GRACE_DAYS) -> DataFrame:
-    """Days whose cost report changed after the fact: usage records ingested more than ``grace_days`` late.
+    """Days whose usage grew after the fact: usage records ingested more than ``grace_days`` late.
 
     One row per pipeline (NULL for usage outside pipelines) and usage day that
     received late records: how many, their quantity, the latest ingestion day
-    and the largest delay. Repeats and retractions count as landed.
+    and the largest delay. Repeats and retractions count as landed; days on which
+    late retractions outweigh late usage are left out.
     """
     late = usage.withColumn("_days_late", F.datediff("ingestion_date", "usage_date")).where(
         F.col("_days_late") > grace_days)
@@ -108,4 +111,4 @@ def late_usage_restatements(usage: DataFrame, grace_days: int = LATE_GRACE_DAYS)
         F.sum("usage_quantity").cast("decimal(38,4)").alias("late_dbus"),
         F.max("ingestion_date").alias("last_ingestion_date"),
         F.max("_days_late").cast("int").alias("max_days_late"),
-    )
+    ).where("late_dbus > 0")

@@ -149,7 +149,8 @@ def answer_questions_with_sources(spark: SparkSession, tables_dir: str, k: int =
     """An extractive answer per question from its best passages, citing sources and pages.
 
     The answer quotes the first sentence of each of the ``k`` best passages
-    in rank order; ``sources`` lists each cited source with its pages.
+    in rank order; ``sources`` lists each cited source with its pages. A question
+    without passages gets an answer that says so.
     """
     top = retrieve_passages(spark, tables_dir, k)
     texts = chunk_rows(spark, tables_dir).groupBy("chunk_id").agg(F.max("chunk_to_retrieve").alias("passage"))
@@ -163,7 +164,9 @@ def answer_questions_with_sources(spark: SparkSession, tables_dir: str, k: int =
     quoted = F.filter("hits", lambda h: F.length(h["sentence"]) > 0)
     cite = lambda h: F.concat(h["sentence"], F.lit(" ["), F.coalesce(h["source_uri"], F.lit("unknown source")),
                               F.lit(", pages "), F.coalesce(h["chunk_pages"], F.lit("?")), F.lit("]"))
-    return questions.join(per_q, "question_id", "inner").select(
+    none = F.array().cast(per_q.schema["hits"].dataType)
+    answered = questions.join(per_q, "question_id", "left").withColumn("hits", F.coalesce("hits", none))
+    return answered.select(
         "question_id", "question",
         F.when(F.size(quoted) > 0, F.array_join(F.transform(quoted, cite), " "))
         .otherwise(F.lit("No passage in the library answers this question.")).alias("answer"),

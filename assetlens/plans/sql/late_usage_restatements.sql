@@ -4,4 +4,4 @@ SELECT usage_metadata.dlt_pipeline_id AS pipeline_id, usage_date,
        max(ingestion_date) AS last_ingestion_date, max(ingestion_date - usage_date)::INTEGER AS max_days_late
 FROM billing_usage
 WHERE ingestion_date - usage_date > 3
-GROUP BY ALL
+GROUP BY ALL HAVING sum(usage_quantity) > 0

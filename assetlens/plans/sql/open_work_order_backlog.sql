@@ -7,7 +7,7 @@ WITH latest AS (
 ), aged AS (
   SELECT s.facility_name, w.priority, w.created_at,
          DATE '2026-02-17' - CAST(w.created_at AS DATE) AS age
-  FROM work_orders w LEFT JOIN sites s ON w.asset_id = s.asset_id
+  FROM (SELECT DISTINCT work_order_id, asset_id, priority, created_at, status FROM work_orders) w LEFT JOIN sites s ON w.asset_id = s.asset_id
   WHERE w.status IN ('Open', 'In Progress')
 )
 SELECT facility_name, priority, count(*)::BIGINT AS open_orders, min(created_at) AS oldest_created_at,

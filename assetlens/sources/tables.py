@@ -93,16 +93,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def watched(folder: str, name: str) -> str:
+    """The path of a streamed file or folder: as a pattern, since a stream takes a plain path for a folder."""
+    return f"{folder.rstrip('/')}/{{{name}}}"
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Stream the Parquet files of one table that land in ``tables_dir``.
+    """Stream one table of ``tables_dir``, stored as a single file or as a folder of part files.
 
-    The folder is watched with a glob on the table's file name, so tables that
-    share a landing folder do not leak into each other. New files matching the
-    glob are picked up by later micro-batches.
+    Files that are added to the folder later are picked up by later micro-batches.
     """
     schema = schema or SCHEMAS[name]
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir.rstrip("/"))
-    )
+    return spark.readStream.schema(schema).parquet(watched(tables_dir, f"{name}.parquet"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from assetlens.sources.tables import FILE_LISTING
+from assetlens.sources.tables import FILE_LISTING, watched
 
 BRONZE_DOC_COLUMNS = ("file_path", "file_content", "file_size_bytes", "file_modified_at", "_ingested_at", "_source_file")
 
@@ -44,11 +44,14 @@ def landed_files(spark: SparkSession, folder: str, glob: str = "*", recursive: b
 
 def listed_files(spark: SparkSession, folder: str, glob: str = "*.parquet",
                  max_files_per_batch: int | None = None) -> DataFrame:
-    """Stream a recorded file listing (Parquet rows shaped like a binary file source)."""
-    reader = spark.readStream.schema(FILE_LISTING).option("pathGlobFilter", glob)
+    """Stream a recorded file listing (Parquet rows shaped like a binary file source).
+
+    ``glob`` names files of ``folder``, or folders of part files in it.
+    """
+    reader = spark.readStream.schema(FILE_LISTING)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder.rstrip("/"))
+    return reader.parquet(watched(folder, glob))
 
 
 def with_lineage(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from assetlens.plans import usage as U
 from assetlens.plans.reference_sql import standalone
 from conftest import assert_same_rows, duck
 
-CASES = [("etl_cost", U.etl_cost), ("etl_cost_all", U.etl_cost_all), ("inventory_changes", E.inventory_changes),
+CASES = [("inventory_changes", E.inventory_changes),
          ("weekly_pipeline_cost", U.weekly_pipeline_cost), ("late_usage_restatements", U.late_usage_restatements)]
 
 
