@@ -20,8 +20,8 @@ from assetlens.llm.storage import membership_filter, passes, stored
 from assetlens.llm.text import NOT_SPACE, buffer_of, mix, slices, span_hashes, words
 
 LONG_LINE = 20  # words from which a line is a chunk of its own
-MEAN_LINES = 4  # of the chunks of shorter lines
-MIN_WORDS = 20  # of a chunk that may be removed
+MEAN_LINES = 3  # of the chunks of shorter lines
+MIN_WORDS = 12  # of a chunk that may be removed
 
 SPANS = T.ArrayType(T.StructType([
     T.StructField("start", T.LongType()), T.StructField("stop", T.LongType()), T.StructField("hash", T.LongType()),
