@@ -68,37 +68,28 @@ def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     return levels
 
 
-def _ngram_sets(n: int, cells: np.ndarray):
-    """A function from texts and hashes of their keys to sets of n-gram hashes, in order; empty where the key fails ``cells``."""
+def _ngram_sets(n: int):
+    """A function from texts to their sets of n-gram hashes, in order."""
 
     @F.arrow_udf(_LONGS)
-    def sets(text: pa.Array, key: pa.Array) -> pa.Array:
-        wanted = np.flatnonzero(passes(cells, key.to_numpy(zero_copy_only=False).view(np.uint64)))
-        size, values, done = np.zeros(len(text), np.int64), [], 0
-        for part in slices(text.take(pa.array(wanted))):
+    def sets(text: pa.Array) -> pa.Array:
+        parts = []
+        for part in slices(text):
             row, value = distinct(*shingles(words(part, NOT_SPACE), n))
-            size[wanted[done:done + len(part)]] = np.bincount(row, minlength=len(part))
-            values.append(value.view(np.int64))
-            done += len(part)
-        ends = np.append(0, np.cumsum(size)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values) if values else np.zeros(0, np.int64)))
+            parts.append(lists(row, len(part), pa.array(value.view(np.int64))))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
     return sets.asNondeterministic()  # so that a filter on the result does not compute it twice
 
 
 def _passing(cells: np.ndarray):
-    """A function from lists of n-grams to those that pass ``cells``, with their places."""
+    """A function from hashes to whether they pass ``cells``."""
 
-    @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("at", T.IntegerType()), T.StructField("gram", T.LongType())])))
-    def passing(prefix: pa.Array) -> pa.Array:
-        gram = prefix.flatten().to_numpy()
-        first = np.append(0, np.cumsum(np.diff(prefix.offsets.to_numpy())))
-        row = np.repeat(np.arange(len(prefix)), np.diff(first))
-        hit = np.flatnonzero(passes(cells, gram.view(np.uint64)))
-        at = (hit - first[row[hit]]).astype(np.int32)
-        return lists(row[hit], len(prefix), pa.StructArray.from_arrays([pa.array(at), pa.array(gram[hit])], ["at", "gram"]))
+    @F.arrow_udf(T.BooleanType())
+    def passing(key: pa.Array) -> pa.Array:
+        return pa.array(passes(cells, key.to_numpy(zero_copy_only=False).view(np.uint64)))
 
-    return passing.asNondeterministic()  # as above
+    return passing.asNondeterministic()  # so that it stays ahead of the join that follows
 
 
 def _signatures(n: int, percent: int, levels: np.ndarray):
@@ -162,19 +153,17 @@ def near_duplicate_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> Dat
     levels = frequent_ngrams(docs, n)
     signed = stored(docs.select("doc_id", _signatures(n, percent, levels)("text").alias("s")).select("doc_id", "s.*"), "ngram_prefixes")
 
-    # Equal sets form a class, which its smallest document represents.
+    # Equal sets form a class, which its smallest document represents. They have the same parts and prefix.
     filled = signed.where("n > 0 and doc_id is not null")
-    classes = stored(filled.groupBy("n", "sum", "check").agg(F.min("doc_id").alias("node")), "ngram_classes")
-    members = filled.select("doc_id", "n", "sum", "check").join(classes, ["n", "sum", "check"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-
-    # N-grams that stand in the prefixes of several classes, and who has them. Most n-grams are
-    # unique: a filter of fixed size drops nearly all of them before anything is joined.
-    grams = filled.select("sum", F.explode("prefix").alias("gram"))
-    common = stored(grams.groupBy("gram").agg(F.min("sum").alias("least"), F.max("sum").alias("most")).where("least < most").select("gram"), "common_ngrams")
-    kept = filled.withColumn("prefix", _passing(membership_filter(common, "gram"))("prefix")).where(F.size("prefix") > 0)
-    nodes = stored(kept.join(classes.withColumnRenamed("node", "doc_id"), ["doc_id", "n", "sum", "check"], "left_semi")
-                   .select(F.col("doc_id").alias("node"), "n", "parts", "prefix").dropDuplicates(["node", "n"]), "ngram_nodes")
-    postings = stored(nodes.select("node", "n", F.inline("prefix")).join(common, "gram"), "ngram_postings")
+    same = ["n", "sum", "check"]
+    nodes = stored(filled.groupBy(same).agg(F.min("doc_id").alias("node"), F.any_value("parts").alias("parts"), F.any_value("prefix").alias("prefix")), "ngram_classes")
+    members = filled.select("doc_id", *same).join(nodes.select("node", *same), same).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+
+    # N-grams that stand in the prefixes of several classes, and who has them. The n-grams are first
+    # aggregated, so that a very common one is no burden to a single task, and only then joined.
+    prefixes = nodes.select("node", "n", F.posexplode("prefix").alias("at", "gram"))
+    common = stored(prefixes.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("gram"), "common_ngrams")
+    postings = stored(prefixes.join(common, "gram"), "ngram_postings")
     known = stored(nodes.select("node", "n", "parts").join(postings.select("node").distinct(), "node", "left_semi"), "ngram_nodes")
 
     links = _links(docs, postings, known, n, percent)
@@ -187,9 +176,9 @@ def near_duplicate_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> Dat
 def _sets_of(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     """Store the n-gram sets of the documents in ``pairs``, the only ones whose texts are worked on."""
     nodes = stored(pairs.select(F.col("x").alias("node")).union(pairs.select("y")).distinct(), "paired_nodes")
-    cells = membership_filter(nodes.select(F.xxhash64("node").alias("key")), "key")
-    sets = docs.select(F.col("doc_id").alias("node"), _ngram_sets(n, cells)("text", F.xxhash64("doc_id")).alias("set")).where(F.size("set") > 0)
-    return stored(sets.join(nodes, "node", "left_semi"), "ngram_sets")
+    passing = _passing(membership_filter(nodes.select(F.xxhash64("node").alias("key")), "key"))
+    texts = docs.select(F.col("doc_id").alias("node"), "text").where(passing(F.xxhash64("doc_id"))).join(nodes, "node", "left_semi")
+    return stored(texts.select("node", _ngram_sets(n)("text").alias("set")).where(F.size("set") > 0), "ngram_sets")
 
 
 def _links(docs: DataFrame, postings: DataFrame, known: DataFrame, n: int, percent: int) -> DataFrame:
@@ -224,12 +213,12 @@ def _links(docs: DataFrame, postings: DataFrame, known: DataFrame, n: int, perce
             fits &= _fits(F.col("x_n"), F.col("y_n"), F.lit(0), F.lit(0), percent)
         pairs = (hubs.join(other, (hubs["gram"] == other["gram"]) & fits).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
                  .join(tried, (F.col("x") == tried["a"]) & (F.col("y") == tried["b"]), "left_anti"))
-        pairs = stored(pairs.join(x, "x").join(y, "y").where(_alike(percent)).select("x", "y", "x_n", "y_n"), "candidate_pairs")
+        pairs = stored(pairs.join(x, "x").join(y, "y").where(_alike(percent)).select("x", "y").distinct(), "candidate_pairs")
         sets = _sets_of(docs, pairs, n)
         xs, ys = sets.select(F.col("node").alias("x"), F.col("set").alias("x_set")), sets.select(F.col("node").alias("y"), F.col("set").alias("y_set"))
         both = F.size(F.array_intersect("x_set", "y_set"))
         checked = (pairs.join(xs, "x").join(ys, "y")
-                   .select(F.col("x").alias("a"), F.col("y").alias("b"), (100 * both >= percent * (F.col("x_n") + F.col("y_n") - both)).alias("linked")))
+                   .select(F.col("x").alias("a"), F.col("y").alias("b"), (100 * both >= percent * (F.size("x_set") + F.size("y_set") - both)).alias("linked")))
         checked = stored(checked, "checked_pairs")
         links = links.union(checked.where("linked").select("a", "b"))
         if last:

@@ -27,7 +27,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def membership_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
     """A bit for each of ``2**bits`` cells, set if some 64-bit hash in ``column`` falls there.
 
-    The size is fixed (1 MB by default), so it can be sent to every task
+    The size is fixed (8 MB by default), so it can be sent to every task
     whatever the number of keys. It only saves work: hashes that pass must
     still be joined with the keys.
     """
