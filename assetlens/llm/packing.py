@@ -25,6 +25,8 @@ from assetlens.llm.tokens import TokenEncoder
 CAPACITY = 2048
 END_ID = 1
 BLOCK_TOKENS = 4_000_000  # tokens a task holds before it packs them
+BATCH_PIECES = 10_000  # pieces, or tokens if they are returned, after which a task hands on its rows
+BATCH_TOKENS = 1_000_000
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                 "sequence_id long, offset long")
@@ -148,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
         def flush(fresh: list[int], last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal held, sequence
             rows: list[list] = [[] for _ in range(7)]
-            ids = []
+            ids, size = [], 0
             for window in packer.windows(fresh, [len(held[i][1]) for i in fresh], last):
                 offset = 0
                 for doc, start, length in window:
@@ -158,11 +160,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
                         column.append(value)
                     if with_ids:
                         ids.append(piece)
+                        size += length
                     offset += length
                 sequence += 1
-                if len(rows[0]) >= 10_000:
+                if len(rows[0]) >= BATCH_PIECES or size >= BATCH_TOKENS:
                     yield _batch(rows, ids, with_ids)
-                    rows, ids = [[] for _ in range(7)], []
+                    rows, ids, size = [[] for _ in range(7)], [], 0
             if rows[0]:
                 yield _batch(rows, ids, with_ids)
             waiting = {doc for items in packer.items for doc, _ in items}
@@ -172,7 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
         for batch in batches:
             at = 0
             names = batch.column(0)
-            for part in slices(batch.column(1), 4 << 20):
+            for part in slices(batch.column(1)):
                 for tokens in encoder.encode(part, end_id):
                     held[number] = names[at].as_py(), tokens.copy()
                     fresh.append(number)
@@ -193,5 +196,5 @@ def _batch(rows: list[list], ids: list[np.ndarray], with_ids: bool) -> pa.Record
     if with_ids:
         names.append("token_ids")
         ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-        columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32))))
+        columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view(np.int32))))
     return pa.RecordBatch.from_arrays(columns, names=names)
