@@ -53,13 +53,23 @@ def identifiers(text: Column) -> Column:
         spans(text, text.contains("+"), PHONE, 3, lambda m: F.length(_digits(m["match"])).between(9, 15)))
 
 
-def _tokens(text: Column) -> Column:
-    """Tokens with digits, and the words before and after each."""
-    near = F.transform(matches(text, TOKEN), lambda m: F.struct(
-        m["start"].alias("start"), m["stop"].alias("stop"), m["match"].alias("token"),
-        F.regexp_extract(F.substr(text, F.greatest(m["start"] - 63, F.lit(1)), F.least(m["start"], F.lit(64))), r"(\S+)\s*$", 1).alias("before"),
-        F.regexp_extract(F.substr(text, m["stop"] + 1, F.lit(64)), r"^\s*(\S+)", 1).alias("after")))
-    near = F.filter(near, lambda t: (F.length(_digits(t["token"])) >= MIN_DIGITS) & (F.length(t["token"]) <= 64))
+def _in_context(text: Column, start: Column, stop: Column, kind: Column) -> Column:
+    """What stands between ``start`` and ``stop``, and the words before and after; what is attached to it is no word."""
+    before = F.substr(text, F.greatest(start - 63, F.lit(1)), F.least(start, F.lit(64)))
+    return F.struct(start.alias("start"), stop.alias("stop"), F.substr(text, start + 1, stop - start).alias("token"), kind.cast("int").alias("kind"),
+                    F.regexp_extract(before, r"(\S+)\s+\S*$", 1).alias("before"),
+                    F.regexp_extract(F.substr(text, stop + 1, F.lit(64)), r"^\S*\s+(\S+)", 1).alias("after"))
+
+
+def _seeds(text: Column, base: Column) -> Column:
+    """The identifiers found by their form, with the words around each."""
+    return F.transform(base, lambda s: _in_context(text, s["start"], s["stop"], s["rank"]))
+
+
+def _candidates(text: Column) -> Column:
+    """Tokens with enough digits to be identifiers, with the words around each."""
+    found = F.filter(matches(text, TOKEN), lambda m: (F.length(_digits(m["match"])) >= MIN_DIGITS) & (F.length(m["match"]) <= 64))
+    near = F.transform(found, lambda m: _in_context(text, m["start"], m["stop"], F.lit(None)))
     return F.when(text.rlike(f"(?:[0-9][^0-9\\s]*){{{MIN_DIGITS}}}"), near)
 
 
@@ -71,11 +81,11 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     points and the ``rank`` of its kind in ``KINDS``. Null and empty texts have none.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", identifiers(text).alias("base"), _tokens(text).alias("tokens")),
-                  "identifiers")
-    tokens = rows.select("row", "base", F.explode("tokens").alias("t")).select("row", "base", "t.*")
-    seed = F.filter("base", lambda s: (s["start"] < F.col("stop")) & (s["stop"] > F.col("start")))
-    tokens = tokens.withColumn("kind", F.get(seed, F.lit(0))["rank"])
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", identifiers(text).alias("base"))
+    rows = stored(rows.select("row", "doc_id", "base", _seeds(text, F.col("base")).alias("seeds"), _candidates(text).alias("candidates")), "identifiers")
+    inside = F.exists("base", lambda s: (s["start"] < F.col("stop")) & (s["stop"] > F.col("start")))
+    candidates = rows.select("row", "base", F.explode("candidates").alias("t")).select("row", "base", "t.*").where(~inside).drop("base")
+    tokens = rows.select("row", F.explode("seeds").alias("t")).select("row", "t.*").unionByName(candidates)
     sides = F.array(F.struct(F.lit("before").alias("side"), F.lower("before").alias("word")), F.struct(F.lit("after").alias("side"), F.lower("after").alias("word")))
     uses = stored(tokens.select("row", "start", "stop", "token", "kind", F.explode(sides).alias("p"))
                   .where("p.word != ''").select("row", "start", "stop", "token", "kind", F.concat_ws(" ", "p.side", "p.word").alias("pattern")), "identifier_contexts")

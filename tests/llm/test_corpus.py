@@ -104,6 +104,16 @@ def test_personal_data_by_form_and_context(spark):
     assert not last.base and [texts[-1][s.start:s.stop] for s in last.spans] == ["1234567-X"]
 
 
+@pytest.mark.parametrize("seed", ["{name}@mail.example", "+1 (017) 555-{n}", "<{name}@mail.example>,"])
+def test_words_around_known_identifiers_reveal_others(spark, seed):
+    # The addresses and numbers are made up for the test.
+    texts = [f"{sentence(i, 3)} contact {seed.format(name='abcdefghijklmnop'[i:i + 3], n=7713 + i)} {sentence(50 + i, 2)}" for i in range(12)]
+    texts += ["please contact 0175557713 soon", "lot 0175557799 sold"]
+    rows = {r.doc_id: r for r in find_personal_data(documents(spark, texts)).collect()}
+    assert all(len(rows[i].base) == len(rows[i].spans) == 1 for i in range(12))
+    assert [[texts[i][s.start:s.stop] for s in rows[i].spans] for i in (12, 13)] == [["0175557713"], []]
+
+
 def test_secrets_and_their_trigrams(spark):
     assert trigram_query("AKIA[A-Z0-9]+") == [[frozenset({"aki", "kia"})]] and trigram_query("[0-9a-f]+") == []
     texts = [*ODD, "é API_key = 'abcdefghijkl' token: short", "AKIA" + "Q" * 16, "AKIAQ", "f" * 20, "AKIA" + "Q" * 16]
