@@ -1,15 +1,16 @@
 """Removal of passages of lines that repeat across documents.
 
-Lines are grouped into chunks whose boundaries depend on the lines themselves: a
-rolling hash over the hashes of neighbouring lines ends a chunk, and so does a
-long line, which forms a chunk by itself. Inserted or missing lines thus shift no
-boundary further on, and a repeated passage gives the same chunks wherever it
-stands. Chunks with equal hashes are compared byte by byte, and all but the
-first copy of each are cut out.
+From every line, the shortest runs of lines with at least ``MIN_WORDS`` words that
+start or end there are taken. Each line of a repeated passage lies in a run that is
+wholly inside the passage, so the runs found elsewhere too cover the passage from
+its first line to its last, whatever stands around it and however short its lines
+are. Runs are compared by SHA-256, and all but the first copy of each are cut out.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,77 +18,85 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assetlens.llm.storage import membership_filter, passes, stored
-from assetlens.llm.text import NOT_SPACE, buffer_of, mix, slices, span_hashes, words
+from assetlens.llm.text import NOT_SPACE, buffer_of, lists, slices, span_hashes, words
 
-LONG_LINE = 20  # words from which a line is a chunk of its own
-MEAN_LINES = 3  # of the chunks of shorter lines
-MIN_WORDS = 12  # of a chunk that may be removed
+MIN_WORDS = 12  # of a run of lines that may be removed
 
-SPANS = T.ArrayType(T.StructType([
-    T.StructField("start", T.LongType()), T.StructField("stop", T.LongType()), T.StructField("hash", T.LongType()),
-    T.StructField("body", T.BinaryType())]))
+PLACE = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
+SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
+RUNS = T.ArrayType(T.StructType([*SPANS.elementType.fields, T.StructField("hash", T.LongType()), T.StructField("digest", T.BinaryType())]))
 
 
-def chunks(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first byte, end and hash of every chunk of a slice, and whether it is long enough to be removed.
+def runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first byte, end and hash of every run of lines of a slice that may be removed.
 
-    Bytes count from the start of the slice. A chunk includes its last line break,
+    Bytes count from the start of the slice. A run includes its last line break,
     but its hash does not, so that a passage at the end of a text matches too.
     """
     raw, bounds = buffer_of(column)
     start = np.union1d(bounds[:-1], np.flatnonzero(raw == 10) + 1)
     start = start[start < len(raw)]
     if not len(start):
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, bool))
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     end = np.append(start[1:], len(raw))
     row = np.searchsorted(bounds, start, side="right") - 1
-    line = span_hashes(raw, start, end - (raw[end - 1] == 10))
     w = words(column, NOT_SPACE, lower=False)
-    n_words = np.diff(np.searchsorted(w.start, np.append(start, len(raw))))
-    long = n_words >= LONG_LINE
-    before = np.append(np.uint64(0), line[:-1])
-    last = long | (mix(line * np.uint64(3) + before) % np.uint64(MEAN_LINES) == 0)
-    last[:-1] |= long[1:] | (row[1:] != row[:-1])
-    last[-1] = True
-    stop = np.flatnonzero(last)
-    first = np.append(0, stop[:-1] + 1)
-    a, b = start[first], end[stop]
-    total = np.append(0, np.cumsum(n_words))
-    counted = total[stop + 1] - total[first]
-    return row[first], a, b, span_hashes(raw, a, b - (raw[b - 1] == 10)), counted >= MIN_WORDS
-
-
-def _chunk_spans(cells: np.ndarray | None = None):
-    """A function from texts to their removable chunks; with ``cells``, only those whose hashes pass, with their bytes."""
-
-    @F.arrow_udf(SPANS)
+    total = np.searchsorted(w.start, np.append(start, len(raw)))  # words before each line
+    line = np.arange(len(start))
+    last = np.searchsorted(total, total[:-1] + MIN_WORDS) - 1  # of the run that starts with the line
+    first = np.searchsorted(total, total[1:] - MIN_WORDS, side="right") - 1  # of the run that ends with it
+    down, up = last < np.searchsorted(row, row, side="right"), first >= np.searchsorted(row, row)
+    both = np.unique(np.concatenate([line[down] * len(line) + last[down], first[up] * len(line) + line[up]]))
+    first, last = np.divmod(both, len(line))
+    a, b = start[first], end[last]
+    return row[first], a, b, span_hashes(raw, a, b - (raw[b - 1] == 10))
+
+
+def _run_spans(cells: np.ndarray | None = None):
+    """A function from texts to their runs of lines; with ``cells``, only those whose hashes pass, with their digests."""
+
+    @F.arrow_udf(RUNS)
     def spans(text: pa.Array) -> pa.Array:
         out = []
         for part in slices(text):
             raw, bounds = buffer_of(part)
-            row, a, b, value, keep = chunks(part)
+            row, a, b, value = runs(part)
+            digests = [None] * len(a)
             if cells is not None:
-                keep = keep & passes(cells, value)
-            row, a, b, value = row[keep], a[keep], b[keep], value[keep]
-            bodies = [None] * len(a) if cells is None else [raw[i:j - (raw[j - 1] == 10)].tobytes() for i, j in zip(a, b)]
+                keep = passes(cells, value)
+                row, a, b, value = row[keep], a[keep], b[keep], value[keep]
+                digests = [hashlib.sha256(raw[i:j]).digest() for i, j in zip(a.tolist(), (b - (raw[b - 1] == 10)).tolist())]
             values = pa.StructArray.from_arrays(
                 [pa.array(a - bounds[row], pa.int64()), pa.array(b - bounds[row], pa.int64()), pa.array(value.view(np.int64)),
-                 pa.array(bodies, pa.binary())], ["start", "stop", "hash", "body"])
-            offsets = np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)
-            out.append(pa.ListArray.from_arrays(pa.array(offsets), values))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct(
-            [("start", pa.int64()), ("stop", pa.int64()), ("hash", pa.int64()), ("body", pa.binary())])))
+                 pa.array(digests, pa.binary())], ["start", "stop", "hash", "digest"])
+            out.append(lists(row, len(part), values))
+        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct([*PLACE, ("hash", pa.int64()), ("digest", pa.binary())])))
 
     return spans
 
 
+@F.arrow_udf(SPANS)
+def _merged(spans: pa.Array) -> pa.Array:
+    """The spans of each row in order, those that overlap or touch as one."""
+    out = []
+    for row in spans:
+        done = []
+        for span in sorted(row.as_py(), key=lambda s: s["start"]):
+            if done and span["start"] <= done[-1]["stop"]:
+                done[-1]["stop"] = max(done[-1]["stop"], span["stop"])
+            else:
+                done.append(span)
+        out.append(done)
+    return pa.array(out, pa.list_(PLACE))
+
+
 @F.arrow_udf(T.StringType())
 def _cut(text: pa.Array, removed: pa.Array) -> pa.Array:
     out = []
     for value, spans in zip(text, removed):
         if value.is_valid and spans.is_valid:
             data, parts, at = value.as_py().encode(), [], 0
-            for span in sorted(spans.as_py(), key=lambda s: s["start"]):
+            for span in spans.as_py():
                 parts.append(data[at:span["start"]])
                 at = span["stop"]
             out.append(b"".join([*parts, data[at:]]).decode())
@@ -99,19 +108,19 @@ def _cut(text: pa.Array, removed: pa.Array) -> pa.Array:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the spans cut out as ``removed`` (bytes of the old text).
 
-    Of equal chunks the one with the smallest (``doc_id``, text hash, position) stays. Null and empty
-    texts stay as they are, with ``removed`` null like any text that loses nothing. Rows equal in ``doc_id`` and ``text``
-    count as one document and keep the same text. A column of ``docs`` named ``removed`` is replaced.
+    Of equal runs of lines the one with the smallest (``doc_id``, text hash, position) stays, and so do copies that overlap it.
+    Null and empty texts stay as they are, with ``removed`` null like any text that loses nothing. Rows equal in ``doc_id`` and
+    ``text`` count as one document and keep the same text. A column of ``docs`` named ``removed`` is replaced.
     """
     keyed = docs.drop("removed").withColumn("_text_hash", F.xxhash64("text"))
     owner = ["doc_id", "_text_hash"]
-    hashes = stored(docs.select(F.explode(F.transform(_chunk_spans()("text"), lambda s: s["hash"])).alias("hash")), "chunk_hashes")
+    hashes = stored(docs.select(F.explode(F.transform(_run_spans()("text"), lambda s: s["hash"])).alias("hash")), "line_hashes")
     cells = membership_filter(hashes.groupBy("hash").count().where("count > 1"), "hash")
-    found = stored(keyed.select(*owner, F.explode(_chunk_spans(cells)("text")).alias("c")).select(*owner, "c.*"), "repeated_chunks")
-    place = F.struct(*owner, "start")
-    first = found.groupBy("hash", "body").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = found.join(first, ["hash", "body"]).where(~place.eqNullSafe(F.col("first")))
-    spans = stored(later.groupBy(*owner).agg(F.collect_set(F.struct("start", "stop")).alias("removed")), "removed_spans")
+    found = stored(keyed.select(*owner, F.explode(_run_spans(cells)("text")).alias("r")).select(*owner, "r.start", "r.stop", "r.digest"), "repeated_lines")
+    first = found.groupBy("digest").agg(F.min(F.struct(*owner, "start", "stop")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    beside = F.struct(*owner).eqNullSafe(F.struct("first.doc_id", "first._text_hash")) & (F.col("start") < F.col("first.stop"))
+    later = found.join(first, "digest").where(~beside)
+    spans = stored(later.groupBy(*owner).agg(_merged(F.collect_set(F.struct("start", "stop"))).alias("removed")), "removed_spans")
     same = keyed["doc_id"].eqNullSafe(spans["doc_id"]) & (keyed["_text_hash"] == spans["_text_hash"])
     joined = keyed.join(spans, same, "left").select(*[keyed[c] for c in docs.columns if c != "removed"], spans["removed"])
     return joined.withColumn("text", _cut.asNondeterministic()("text", "removed"))  # so that a later filter does not repeat it

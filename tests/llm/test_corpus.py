@@ -68,6 +68,24 @@ def test_repeated_passages_stay_once(spark):
     assert got[9].startswith("other") and len(got[9]) < len(texts[9]) / 2
 
 
+@pytest.mark.parametrize("size, lines", [(9, 6), (8, 20), (3, 18), (1, 52), (25, 3)])
+def test_repeated_passages_between_short_lines_go_whole(spark, size, lines):
+    texts, own = [], []
+    for i in range(20):
+        passage = "\n".join(sentence(1000 * (i // 2) + j, size) for j in range(lines))
+        own.append((f"{sentence(90_000 + i, 4)}\n", sentence(95_000 + i, 5)))
+        texts.append(f"{own[i][0]}{passage}\n{own[i][1]}")
+    rows = {r.doc_id: r for r in without_repeats(documents(spark, texts)).collect()}
+    assert [rows[i].text for i in range(20)] == ["".join(own[i]) if i % 2 else texts[i] for i in range(20)]
+    assert all(len(rows[i].removed) == 1 for i in range(1, 20, 2))
+
+
+def test_first_copy_of_a_passage_stays_whole_beside_its_repeats(spark):
+    verse = "\n".join(sentence(i, 4) for i in range(6)) + "\n"
+    rows = without_repeats(documents(spark, [verse * 5, "a\n" * 7])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [verse, "a\n" * 7]
+
+
 @pytest.mark.parametrize("copies", [3, 40])
 def test_near_duplicates_match_brute_force(spark, copies):
     base = sentence(9, 120).split()
