@@ -2,7 +2,8 @@
 
 The encoder gives exactly the ids that the tokenizer gives. Texts of Latin
 characters are split into pieces with a few numpy passes and each distinct piece
-is encoded once; a text with other characters goes to the tokenizer as it is.
+is encoded once; a text with other characters, or with one of the tokenizer's
+added tokens such as an end-of-text mark, goes to the tokenizer as it is.
 """
 
 from __future__ import annotations
@@ -44,11 +45,11 @@ def _piece_encoder(tokenizer_json: str) -> tiktoken.Encoding:
 
 
 class TokenEncoder:
-    """Encodes slices of texts; built from the JSON of a byte-level BPE tokenizer without special handling."""
+    """Encodes slices of texts; built from the JSON of a byte-level BPE tokenizer."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens", ())]
         self.bpe = _piece_encoder(tokenizer_json)
         self.separator = self.bpe.encode_ordinary("\0")[0]
         self.classes = _classes()
@@ -72,6 +73,11 @@ class TokenEncoder:
         foreign = np.zeros(len(points) + 1, np.int64)
         np.cumsum((points >= LATIN_END) | (points == 0), out=foreign[1:])
         known = foreign[bounds[1:]] == foreign[bounds[:-1]]
+        for token in self.added:
+            at = text.find(token)
+            while at >= 0:
+                known[np.searchsorted(bounds, at, side="right") - 1] = False
+                at = text.find(token, at + 1)
         ids, ends = self._latin(text, np.minimum(points, LATIN_END - 1), bounds, known, end_id)
         out = np.split(ids, ends[:-1]) if len(column) else []
         for i in np.flatnonzero(~known):

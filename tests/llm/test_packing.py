@@ -21,7 +21,6 @@ def vocabulary() -> str:
 
 ENCODER = TokenEncoder(open(vocabulary(), encoding="utf-8").read())
 PLAIN = Tokenizer.from_file(vocabulary())
-PLAIN.encode_special_tokens = True
 
 
 @settings(max_examples=300, deadline=None)
@@ -31,6 +30,13 @@ def test_encoder_gives_the_tokenizers_ids(texts):
     assert got == [PLAIN.encode(t, add_special_tokens=False).ids + [1] for t in texts]
 
 
+def test_added_tokens_in_a_text_keep_their_ids():
+    texts = ["", "a <|endoftext|> b", "plain", "<|endoftext|><|endoftext|>", "", "<|endof", "text|> c", "é\n<|endoftext|>"]
+    got = [ids.tolist() for part in slices(pa.array(texts, pa.string())) for ids in ENCODER.encode(part, 1)]
+    assert got == [PLAIN.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+    assert [PLAIN.token_to_id("<|endoftext|>") in ids for ids in got] == ["<|endoftext|>" in t for t in texts]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 40), max_size=12), st.integers(0, 60))
 def test_fill_finds_the_closest_sum(lengths, target):
