@@ -50,9 +50,14 @@ MAX_PROMPT_CHARS = 8000
 CATALOG_CARRIED = ("file_path", "file_name", "document_text", "num_pages", "num_tables", "num_figures")
 
 
+def _first_chars(text: Column, max_chars: int | None) -> Column:
+    whole = F.coalesce(text, F.lit(""))
+    return whole if max_chars is None else F.left(whole, F.lit(max_chars))
+
+
 def extraction_prompt(text: Column, fields: T.StructType, examples: dict | None = None,
-                      max_chars: int = MAX_PROMPT_CHARS) -> Column:
-    """Instruction, the field list (with optional examples), then the first ``max_chars`` characters."""
+                      max_chars: int | None = None) -> Column:
+    """Instruction, the field list (with optional examples), then the text or its first ``max_chars`` characters."""
     lines = []
     for f in fields.fields:
         kind = "number" if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else "text"
@@ -64,17 +69,17 @@ def extraction_prompt(text: Column, fields: T.StructType, examples: dict | None
         + "\n".join(lines)
         + "\n\nReport:\n"
     )
-    return F.concat(F.lit(head), F.left(F.coalesce(text, F.lit("")), F.lit(max_chars)))
+    return F.concat(F.lit(head), _first_chars(text, max_chars))
 
 
 def extraction_prompts(silver: DataFrame, fields: T.StructType = EQUIPMENT_FIELDS,
-                       max_chars: int = MAX_PROMPT_CHARS, examples: dict | None = None) -> DataFrame:
-    """One prompt per silver row, with the number of document characters it carries."""
-    text = F.coalesce(F.col("document_text"), F.lit(""))
+                       max_chars: int | None = MAX_PROMPT_CHARS, examples: dict | None = None) -> DataFrame:
+    """One prompt per silver row, with the number of document characters it carries; no limit if ``max_chars`` is None."""
+    text = F.col("document_text")
     return silver.select(
         "file_path",
         extraction_prompt(text, fields, examples, max_chars).alias("prompt"),
-        F.least(F.length(text), F.lit(max_chars)).cast("int").alias("document_chars"),
+        F.length(_first_chars(text, max_chars)).cast("int").alias("document_chars"),
     )
 
 
@@ -159,7 +164,7 @@ def has_text(text: Column) -> Column:
 
 
 def ask_model(silver: DataFrame, model: Callable[[list[str]], list[str | None]],
-              fields: T.StructType = EQUIPMENT_FIELDS, max_chars: int = MAX_PROMPT_CHARS,
+              fields: T.StructType = EQUIPMENT_FIELDS, max_chars: int | None = None,
               examples: dict | None = None) -> DataFrame:
     """One model call per silver row with text, as ``file_path, reply``.
 
@@ -185,7 +190,7 @@ def _number(text: Column) -> Column:
 def rule_based_reply(text: Column) -> Column:
     """Offline stand-in for a text model: read labelled fields from the report's tables.
 
-    Runs as built-in regular expressions over the same capped text a model
+    Runs as built-in regular expressions over the same text a model
     would see, and answers with the same JSON shape, so it feeds the same
     decoder. Useful when no model endpoint is reachable.
     """
@@ -211,10 +216,10 @@ def rule_based_reply(text: Column) -> Column:
     return F.to_json(fields, {"ignoreNullFields": "false"})
 
 
-def extract_with_rules(silver: DataFrame, max_chars: int = MAX_PROMPT_CHARS) -> DataFrame:
+def extract_with_rules(silver: DataFrame, max_chars: int | None = None) -> DataFrame:
     """Replies from the rule-based stand-in, one per silver row."""
-    capped = F.left(F.coalesce(F.col("document_text"), F.lit("")), F.lit(max_chars))
-    return silver.select("file_path", rule_based_reply(capped).alias("reply"))
+    text = _first_chars(F.col("document_text"), max_chars)
+    return silver.select("file_path", rule_based_reply(text).alias("reply"))
 
 
 def with_fields(silver: DataFrame, replies: DataFrame, fields: T.StructType) -> DataFrame:
@@ -280,7 +285,7 @@ def figure_descriptions(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def extract_new_files(silver: DataFrame, replies_path: str, model: Callable[[list[str]], list[str | None]],
                       field_set: str = "equipment", fields: T.StructType = EQUIPMENT_FIELDS,
-                      max_chars: int = MAX_PROMPT_CHARS, examples: dict | None = None) -> DataFrame:
+                      max_chars: int | None = None, examples: dict | None = None) -> DataFrame:
     """Ask the model about files that have no recorded reply yet, append the replies, return the full log.
 
     Only files absent from the reply log at ``replies_path`` are sent, once

@@ -114,6 +114,13 @@ def test_model_retries_then_falls_back_to_null_per_prompt():
     assert extraction.call_with_retries(flaky, ["a", "bad", "c"], retries=2) == ["A", None, "C"]
 
 
+def test_fields_late_in_a_long_report_are_extracted(spark):
+    text = "x" * 20_000 + "<tr><td>Model Number</td><td>VFD-1</td></tr>"
+    silver = spark.createDataFrame([("/x.pdf", text)], "file_path string, document_text string")
+    assert json.loads(extraction.extract_with_rules(silver).first().reply)["model_number"] == "VFD-1"
+    assert extraction.ask_model(silver, lambda prompts: [p[-30:] for p in prompts]).first().reply == text[-30:]
+
+
 def test_parser_options_version_and_described_types():
     from assetlens.operators.parsing import parse_bytes
     page = b"<html><body><p>x</p><img alt='Wiring diagram'></body></html>"
