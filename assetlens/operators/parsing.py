@@ -4,8 +4,8 @@ The default parser understands three formats, detected from the bytes:
 
 * the text layer of simple PDFs: one page per content stream, one text element
   per ``Tj``/``'`` line group, Flate-compressed streams included;
-* HTML: paragraphs and headings as text, ``<table>`` as table elements
-  (content is the table HTML), ``<img alt>`` and ``<figcaption>`` as figures;
+* HTML: headings, paragraphs and all other text as text, ``<table>`` as table
+  elements (content is the table HTML), ``<img alt>`` and ``<figcaption>`` as figures;
 * plain UTF-8 text: paragraphs separated by blank lines, else lines.
 
 Anything else (scans without a text layer, broken files, binary Word files)
@@ -110,12 +110,27 @@ def _pdf_pages(content: bytes) -> list[list[dict]]:
 _HTML_BLOCK = re.compile(
     r"(?is)<table\b.*?</table>|<img\b[^>]*>|<figcaption\b[^>]*>.*?</figcaption>|<(h[1-6]|p|li|title)\b[^>]*>(.*?)</\1>"
 )
-_TAG = re.compile(r"(?s)<[^>]+>")
+_HTML = re.compile(r"(?i)<!doctype html|<html\b|<table\b")
+_NO_TEXT = re.compile(r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>")
+_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
+# Any tag but those that can stand inside a word or sentence.
+_BREAK = re.compile(r"(?i)</?(?!(?:a|abbr|b|bdi|bdo|cite|code|data|del|dfn|em|font|i|ins|kbd|mark|q|s|samp|small|span|strong|sub|sup|time|tt|u|var|wbr)\b)[a-z!?][^>]*>")
+
+
+def _plain(markup: str) -> str:
+    return html.unescape(_TAG.sub("", _BREAK.sub(" ", markup))).strip()
+
+
+def _loose_text(markup: str) -> list[dict]:
+    return [{"type": "text", "content": body} for part in _BREAK.split(markup) if (body := _plain(part))]
 
 
 def _html_pages(text: str) -> list[list[dict]]:
-    elements = []
+    elements, at = [], 0
+    text = _NO_TEXT.sub("", text)
     for m in _HTML_BLOCK.finditer(text):
+        elements += _loose_text(text[at:m.start()])
+        at = m.end()
         block = m.group(0)
         low = block[:12].lower()
         if low.startswith("<table"):
@@ -124,12 +139,13 @@ def _html_pages(text: str) -> list[list[dict]]:
             alt = re.search(r"(?i)\balt\s*=\s*(\"[^\"]*\"|'[^']*')", block)
             elements.append({"type": "figure", "content": None, "description": html.unescape(alt.group(1)[1:-1]) if alt else None})
         elif low.startswith("<figcaption"):
-            elements.append({"type": "caption", "content": html.unescape(_TAG.sub("", block)).strip()})
+            elements.append({"type": "caption", "content": _plain(block)})
         else:
             kind = "section_header" if m.group(1).lower().startswith("h") or m.group(1).lower() == "title" else "text"
-            body = html.unescape(_TAG.sub("", m.group(2))).strip()
+            body = _plain(m.group(2))
             if body:
                 elements.append({"type": kind, "content": body})
+    elements += _loose_text(text[at:])
     return [elements] if elements else []
 
 
@@ -164,8 +180,7 @@ def parse_bytes(content: bytes | None, path: str | None = None, options: dict |
             text = content.decode("utf-8")
         except UnicodeDecodeError:
             return _error("UNSUPPORTED_FORMAT", "not a PDF, HTML or UTF-8 text document", file_name, version)
-        head = text.lstrip()[:512].lower()
-        pages = _html_pages(text) if head.startswith("<!doctype html") or "<html" in head or "<table" in head else _text_pages(text)
+        pages = _html_pages(text) if _HTML.search(text) else _text_pages(text)
         return _document(pages, file_name, version, described)
     except Exception as exc:
         return _error("PARSE_FAILED", f"{type(exc).__name__}: {exc}", file_name, version)

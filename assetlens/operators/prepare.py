@@ -1,6 +1,6 @@
 """Cut parsed documents into positioned search passages.
 
-Each page's text is split into words once, then cut into windows of
+Every element with content counts, tables by the text of their cells. Each page's text is split into words once, then cut into windows of
 ``window`` words overlapping by ``overlap`` words; windows never cross a page.
 Positions count from 0 over the whole document, and ``chunk_id`` is
 ``sha2(source_uri || ':' || position, 256)``, so copies of one text under
@@ -19,13 +19,20 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 200
 OVERLAP_WORDS = 40
-_TEXT_TYPES = ("text", "section_header", "page_header", "caption", "title", "list_item")
+_ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(text, r"\s+"), lambda w: F.length(w) > 0)
 
 
+def _table_text(markup: Column) -> Column:
+    text = F.regexp_replace(markup, "</?[a-zA-Z!][^>]*>", " ")
+    for entity, char in _ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    return text
+
+
 def prepared_contents(doc: Column, source_uri: Column, title: Column,
                       window: int = WINDOW_WORDS, overlap: int = OVERLAP_WORDS) -> Column:
     """The ``contents`` array of a prepared document, as an array of structs."""
@@ -38,7 +45,8 @@ def prepared_contents(doc: Column, source_uri: Column, title: Column,
         F.try_variant_get(e, "$.type", "string").alias("type"),
         F.try_variant_get(e, "$.content", "string").alias("content"),
     ))
-    texts = F.filter(typed, lambda e: e["type"].isin(*_TEXT_TYPES) & e["content"].isNotNull())
+    texts = F.transform(F.filter(typed, lambda e: e["content"].isNotNull()), lambda e: F.struct(
+        e["page"].alias("page"), F.when(e["type"] == "table", _table_text(e["content"])).otherwise(e["content"]).alias("content")))
     pages = F.array_sort(F.array_distinct(F.transform(texts, lambda e: e["page"])))
 
     def page_windows(p: Column) -> Column:

@@ -134,6 +134,17 @@ def test_parser_round_trip_and_failures():
     assert kinds == ["section_header", "text", "table", "figure"]
 
 
+def test_all_text_of_a_page_reaches_its_passages(spark):
+    page = ("<!-- " + "note " * 200 + "--><html><body>Loose <b>te</b>xt<div>in a box, 1 < 2</div><script>no()</script><p>One<br>two</p>"
+            "<table><tr><td>Weight</td><td>5&nbsp;kg</td></tr></table>tail &amp; end</body></html>").encode()
+    elements = parse_bytes(page, "/x/a.html")["document"]["elements"]
+    assert [e["content"] for e in elements if e["type"] == "text"] == ["Loose text", "in a box, 1 < 2", "One two", "tail & end"]
+    files = spark.createDataFrame([("/x/a.html", bytearray(page))], "path string, content binary")
+    prepared = json.loads(prepare_search(parse_documents(files), "parsed_doc", "path").first().prepared)
+    passages = [c["chunk_to_retrieve"] for c in prepared["document"]["contents"]]
+    assert passages == ["Loose text in a box, 1 < 2 One two Weight 5 kg tail & end"]
+
+
 def test_prepared_chunks_cover_each_page_with_stable_ids(spark):
     words = [f"w{i}" for i in range(450)]
     pdf = _pdf([[" ".join(words[:300])], [" ".join(words[300:])]])
