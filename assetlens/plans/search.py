@@ -7,7 +7,7 @@ embeddings in the index's vector space.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.operators import chunks as C
@@ -145,23 +145,31 @@ def prepare_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_search(parsed, "parsed_doc", "path").select("path", "modificationTime", "length", "prepared")
 
 
+def matching_sentence(passage: Column, question: Column) -> Column:
+    """The sentence of ``passage`` that shares most words with ``question``, the first of several; NULL if there is none."""
+    words = lambda text: F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    sentences = F.filter(F.split(F.trim(passage), r"(?<=[.!?])\s+"), lambda s: F.length(s) > 0)
+    asked = F.coalesce(question, F.lit(""))
+    return F.array_max(F.transform(sentences, lambda s, i: F.struct(
+        F.size(F.array_intersect(words(s), words(asked))).alias("shared"), (-i).alias("place"), s.alias("sentence"))))["sentence"]
+
+
 def answer_questions_with_sources(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """An extractive answer per question from its best passages, citing sources and pages.
 
-    The answer quotes the first sentence of each of the ``k`` best passages
-    in rank order; ``sources`` lists each cited source with its pages. A question
+    The answer quotes, from each of the ``k`` best passages in rank order, the
+    sentence that shares most words with the question; ``sources`` lists each cited source with its pages. A question
     without passages gets an answer that says so.
     """
     top = retrieve_passages(spark, tables_dir, k)
     texts = chunk_rows(spark, tables_dir).groupBy("chunk_id").agg(F.max("chunk_to_retrieve").alias("passage"))
-    cited = top.join(texts, "chunk_id", "left").withColumn(
-        "sentence", F.regexp_extract(F.coalesce("passage", F.lit("")), r"^(.*?[.!?])(\s|$)", 1)
-    )
+    cited = top.join(texts, "chunk_id", "left")
     per_q = cited.groupBy("question_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "sentence", "source_uri", "chunk_pages", "score"))).alias("hits")
+        F.array_sort(F.collect_list(F.struct("rank", "passage", "source_uri", "chunk_pages", "score"))).alias("hits")
     )
     questions = read_table(spark, tables_dir, "search_questions").select("question_id", "question")
-    quoted = F.filter("hits", lambda h: F.length(h["sentence"]) > 0)
+    quoted = F.filter(F.transform("hits", lambda h: h.withField("sentence", matching_sentence(h["passage"], F.col("question")))),
+                      lambda h: h["sentence"].isNotNull())
     cite = lambda h: F.concat(h["sentence"], F.lit(" ["), F.coalesce(h["source_uri"], F.lit("unknown source")),
                               F.lit(", pages "), F.coalesce(h["chunk_pages"], F.lit("?")), F.lit("]"))
     none = F.array().cast(per_q.schema["hits"].dataType)

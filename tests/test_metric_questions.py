@@ -67,3 +67,17 @@ def test_model_over_stored_views_matches_model_over_tables(spark, sf_dir):
     stored = {r.region: r for r in query_metrics(Q.stored_model(spark, root), ["region"], keys).collect()}
     raw = {r.region: r for r in query_metrics(Q.model(spark, sf_dir), ["region"], keys).collect()}
     assert stored == raw
+
+
+def test_answers_quote_the_sentence_that_fits_the_question(spark, monkeypatch):
+    from assetlens.plans import search
+    passage = "The fan is blue. Replace the filter every six months! Its weight is 3 kg"
+    asked = spark.createDataFrame([(1, "How often must I replace the filter?"), (2, "What weight in kg?"), (3, "Anything?")], "question_id int, question string")
+    top = spark.createDataFrame([(q, 1, "c", "file:/a", "[0]", 0.5) for q in (1, 2)],
+                                "question_id int, rank int, chunk_id string, source_uri string, chunk_pages string, score double")
+    monkeypatch.setattr(search, "retrieve_passages", lambda *args: top)
+    monkeypatch.setattr(search, "chunk_rows", lambda *args: spark.createDataFrame([("c", passage)], "chunk_id string, chunk_to_retrieve string"))
+    monkeypatch.setattr(search, "read_table", lambda *args: asked)
+    got = {r.question_id: r.answer for r in search.answer_questions_with_sources(spark, "").collect()}
+    assert got[1].startswith("Replace the filter every six months! [") and got[2].startswith("Its weight is 3 kg [")
+    assert got[3].startswith("No passage")
