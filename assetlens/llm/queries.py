@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.llm import decontamination, line_dedup, ngram_join, packing, personal_data, quality_rules, secrets, site_quality, toxicity, warc
+from assetlens.llm import (
+    clustering,
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    ngram_join,
+    packing,
+    personal_data,
+    quality_rules,
+    resampling,
+    secrets,
+    site_quality,
+    toxicity,
+    warc,
+)
 from assetlens.llm.spans import joined
 from assetlens.session import run_folder
 from assetlens.sources.tables import read_table
@@ -101,3 +115,25 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     found = secrets.find_secrets(read_table(spark, tables, "documents")).withColumn("base", base)
     return found.select("doc_id", *_counts("base", kinds[:3]), F.sha2(joined(F.col("base"), kinds), 256).alias("base_sha256"),
                         joined(F.col("spans"), kinds).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding, how far it is from the centroid, and how tight its cluster and all clusters are."""
+    assigned, centroids = clustering.cluster_vectors(read_table(spark, tables, "embeddings"))
+    # One row per cluster: the number of centroids bounds these tables.
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = sums.agg(F.sum("cluster_inertia").alias("inertia"))
+    digests = centroids.select("cluster", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+    per_cluster = sums.join(digests, "cluster").join(F.broadcast(total))
+    return assigned.join(F.broadcast(per_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_like_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of the quarter that is drawn by it."""
+    sample = resampling.resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return sample.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def equal_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, the one that stays of all documents with the same text."""
+    return exact_dedup.equal_texts(read_table(spark, tables, "documents"))

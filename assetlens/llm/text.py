@@ -104,21 +104,27 @@ def span_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((sums[end] - sums[start]) * down[start])
 
 
-def words(column: pa.Array, members: np.ndarray, lower: bool = True) -> Words:
-    """Split the texts of one slice into maximal runs of ``members`` bytes; A-Z are lower-cased first if ``lower``."""
-    raw, offsets = buffer_of(column)
-    if lower:
-        raw = LOWER[raw]
+def word_spans(raw: np.ndarray, offsets: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every maximal run of ``members`` bytes within a row, and the index of each row's first run plus their number."""
     inside = members[raw]
     n = len(raw)
     edges = offsets[(offsets > 0) & (offsets < n)]
-    begins, ends = inside.copy(), inside.copy()
+    begins, ends = inside.copy(), inside
     begins[1:] &= ~inside[:-1]
-    ends[:-1] &= ~inside[1:]
     begins[edges] = inside[edges]
-    ends[edges - 1] = inside[edges - 1]
+    last = inside[edges - 1]
+    ends[:-1] &= ~inside[1:]
+    ends[edges - 1] = last
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    first = np.searchsorted(start, offsets)
+    return start, end, np.searchsorted(start, offsets)
+
+
+def words(column: pa.Array, members: np.ndarray, lower: bool = True) -> Words:
+    """Split the texts of one slice into maximal runs of ``members`` bytes; A-Z are lower-cased first if ``lower``."""
+    raw, offsets = buffer_of(column)
+    if lower:
+        raw = LOWER[raw]
+    start, end, first = word_spans(raw, offsets, members)
     row = np.repeat(np.arange(len(column)), np.diff(first))
     return Words(raw, len(column), start, end, row, span_hashes(raw, start, end), first)
 
