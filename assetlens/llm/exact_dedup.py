@@ -12,12 +12,10 @@ before they are joined, so a text with very many copies is a single row in a shu
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from assetlens.llm.storage import membership_filter, passes, stored
+from assetlens.llm.storage import membership_filter, passing, stored
 
 HEAD = 32  # bytes looked at to find texts that may have an equal
 FIRST_STEP = 1 << 12  # bytes of the first round
@@ -26,14 +24,6 @@ LARGEST_STEP = 1 << 20
 LARGEST = (1 << 31) - 1  # bytes that a value can have
 
 
-def _may_repeat(cells):
-    @F.arrow_udf(T.BooleanType())
-    def passing(key: pa.Array) -> pa.Array:
-        return pa.array(passes(cells, key.to_numpy(zero_copy_only=False).view("uint64")))
-
-    return passing.asNondeterministic()  # so that it is computed once, ahead of the write
-
-
 def equal_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -44,7 +34,7 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     whole = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     head = F.xxhash64(F.octet_length("text"), F.substring("text", 1, HEAD))
     repeated = whole.select(head.alias("head")).groupBy("head").count().where("count > 1")
-    company = _may_repeat(membership_filter(repeated, "head"))
+    company = passing(membership_filter(repeated, "head"))
     rows = stored(
         whole.select("doc_id", F.octet_length("text").alias("size"), F.sha2("text", 256).alias("text_sha256"),
                      F.monotonically_increasing_id().alias("row"), company(head).alias("company"), "text")

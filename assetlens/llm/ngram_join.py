@@ -8,7 +8,8 @@ verified once on the whole sets.
 
 Only groups are asked for, so the join need not list every pair of a large group:
 in each round the texts that share an n-gram are compared with one hub among
-them, and texts already known to belong together are not compared again. Once few
+them, and texts already known to belong together are not compared again. N-grams are
+joined within classes of set sizes, since sets of very different sizes are never alike. Once few
 enough pairs are left, or a round no longer halves them, all of them are compared,
 so no link is lost.
 """
@@ -24,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assetlens.llm.graph import components
-from assetlens.llm.storage import membership_filter, passes, stored
+from assetlens.llm.storage import membership_filter, passing, stored
 from assetlens.llm.text import NOT_SPACE, distinct, lists, mix, shingles, slices, words
 
-RARITY_BITS = 20  # cells of the frequency table: its size is fixed
+RARITY_BITS = 22  # cells of the frequency table: its size is fixed
 BATCH_NGRAMS = 2_000_000  # n-grams counted together
 LOCAL_REPEATS = 2  # occurrences among them from which an n-gram counts as frequent
-PIVOTS = 16  # parts of a set compared by the suffix filter
+PIVOTS = 64  # parts of a set compared by the suffix filter
 MOST_ROUNDS = 8
 
 _LONGS = T.ArrayType(T.LongType())
@@ -68,28 +69,22 @@ def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     return levels
 
 
-def _ngram_sets(n: int):
-    """A function from texts to their sets of n-gram hashes, in order."""
-
-    @F.arrow_udf(_LONGS)
-    def sets(text: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(text):
-            row, value = distinct(*shingles(words(part, NOT_SPACE), n))
-            parts.append(lists(row, len(part), pa.array(value.view(np.int64))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
-
-    return sets.asNondeterministic()  # so that a filter on the result does not compute it twice
-
-
-def _passing(cells: np.ndarray):
-    """A function from hashes to whether they pass ``cells``."""
+def _alike_texts(n: int, percent: int):
+    """A function from pairs of texts to whether their sets of n-grams are similar enough."""
 
     @F.arrow_udf(T.BooleanType())
-    def passing(key: pa.Array) -> pa.Array:
-        return pa.array(passes(cells, key.to_numpy(zero_copy_only=False).view(np.uint64)))
+    def alike(x: pa.Array, y: pa.Array) -> pa.Array:
+        out, start = [], 0
+        for part in slices(x):
+            other = y.slice(start, len(part)).cast(pa.large_string()).fill_null("")
+            sets = [distinct(*shingles(words(texts, NOT_SPACE), n)) for texts in (part, other)]
+            union = np.bincount(distinct(*map(np.concatenate, zip(*sets)))[0], minlength=len(part))
+            both = np.bincount(np.concatenate([row for row, _ in sets]), minlength=len(part)) - union
+            out.append((100 * both >= percent * union) & (union > 0))
+            start += len(part)
+        return pa.array(np.concatenate(out) if out else [], pa.bool_())
 
-    return passing.asNondeterministic()  # so that it stays ahead of the join that follows
+    return alike.asNondeterministic()  # so that a filter on the result does not compute it twice
 
 
 def _signatures(n: int, percent: int, levels: np.ndarray):
@@ -109,7 +104,7 @@ def _signatures(n: int, percent: int, levels: np.ndarray):
             for values in (mix(value), mix(value ^ np.uint64(0x5851F42D4C957F2D))):
                 total = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
                 sums.append(pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64)))
-            cell = row * PIVOTS + (value >> np.uint64(60)).astype(np.int64)
+            cell = row * PIVOTS + (value >> np.uint64(64 - PIVOTS.bit_length() + 1)).astype(np.int64)
             parts = np.bincount(cell, minlength=rows * PIVOTS).astype(np.int32)
             order = np.lexsort((value, levels[(value >> np.uint64(64 - RARITY_BITS)).astype(np.int64)], row))
             prefix = size + (-percent * size) // 100 + (size > 0)  # size - ceil(percent * size / 100) + 1
@@ -161,9 +156,14 @@ def near_duplicate_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> Dat
 
     # N-grams that stand in the prefixes of several classes, and who has them. The n-grams are first
     # aggregated, so that a very common one is no burden to a single task, and only then joined.
-    prefixes = nodes.select("node", "n", F.posexplode("prefix").alias("at", "gram"))
+    # Sets that fit have a size class in common: each is in the class of its own size and of the largest that fits it.
+    classes = F.sequence(*[F.floor(F.log2(F.col("n") * 100 / divisor)) for divisor in (100, percent)])
+    prefixes = (nodes.select("node", "n", "prefix", F.explode(classes).alias("class"))
+                .select("node", "n", "class", F.posexplode("prefix").alias("at", "gram"))
+                .select("node", "n", "at", F.xxhash64("gram", "class").alias("gram")))
     common = stored(prefixes.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("gram"), "common_ngrams")
-    postings = stored(prefixes.join(common, "gram"), "ngram_postings")
+    shared = passing(membership_filter(common, "gram"))
+    postings = stored(prefixes.where(shared("gram")).join(common, "gram"), "ngram_postings")
     known = stored(nodes.select("node", "n", "parts").join(postings.select("node").distinct(), "node", "left_semi"), "ngram_nodes")
 
     links = _links(docs, postings, known, n, percent)
@@ -173,12 +173,12 @@ def near_duplicate_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> Dat
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def _sets_of(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
-    """Store the n-gram sets of the documents in ``pairs``, the only ones whose texts are worked on."""
+def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Store the texts of the documents in ``pairs``, the only ones that are sent anywhere."""
     nodes = stored(pairs.select(F.col("x").alias("node")).union(pairs.select("y")).distinct(), "paired_nodes")
-    passing = _passing(membership_filter(nodes.select(F.xxhash64("node").alias("key")), "key"))
-    texts = docs.select(F.col("doc_id").alias("node"), "text").where(passing(F.xxhash64("doc_id"))).join(nodes, "node", "left_semi")
-    return stored(texts.select("node", _ngram_sets(n)("text").alias("set")).where(F.size("set") > 0), "ngram_sets")
+    paired = passing(membership_filter(nodes.select(F.xxhash64("node").alias("key")), "key"))
+    texts = docs.select(F.col("doc_id").alias("node"), "text").where(paired(F.xxhash64("doc_id")))
+    return stored(texts.join(nodes, "node", "left_semi"), "paired_texts")
 
 
 def _links(docs: DataFrame, postings: DataFrame, known: DataFrame, n: int, percent: int) -> DataFrame:
@@ -197,7 +197,8 @@ def _links(docs: DataFrame, postings: DataFrame, known: DataFrame, n: int, perce
         left = open_grams.agg(F.sum((F.col("all").cast("double") ** 2 - F.col("same")) / 2)).first()[0]
         if not left:
             break
-        posted = posted.join(open_grams.select("gram"), "gram", "left_semi")
+        if turn:  # at first, every n-gram is open
+            posted = stored(posted.join(open_grams.select("gram"), "gram", "left_semi"), "ngram_postings")
         last = left <= room or turn == MOST_ROUNDS or left > before / 2
         before = left
         other = posted.select("gram", F.col("node").alias("y"), F.col("n").alias("y_n"), F.col("at").alias("j"), F.col("group").alias("y_group"))
@@ -214,11 +215,10 @@ def _links(docs: DataFrame, postings: DataFrame, known: DataFrame, n: int, perce
         pairs = (hubs.join(other, (hubs["gram"] == other["gram"]) & fits).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
                  .join(tried, (F.col("x") == tried["a"]) & (F.col("y") == tried["b"]), "left_anti"))
         pairs = stored(pairs.join(x, "x").join(y, "y").where(_alike(percent)).select("x", "y").distinct(), "candidate_pairs")
-        sets = _sets_of(docs, pairs, n)
-        xs, ys = sets.select(F.col("node").alias("x"), F.col("set").alias("x_set")), sets.select(F.col("node").alias("y"), F.col("set").alias("y_set"))
-        both = F.size(F.array_intersect("x_set", "y_set"))
+        texts = _texts_of(docs, pairs)
+        xs, ys = texts.toDF("x", "x_text"), texts.toDF("y", "y_text")
         checked = (pairs.join(xs, "x").join(ys, "y")
-                   .select(F.col("x").alias("a"), F.col("y").alias("b"), (100 * both >= percent * (F.size("x_set") + F.size("y_set") - both)).alias("linked")))
+                   .select(F.col("x").alias("a"), F.col("y").alias("b"), _alike_texts(n, percent)("x_text", "y_text").alias("linked")))
         checked = stored(checked, "checked_pairs")
         links = links.union(checked.where("linked").select("a", "b"))
         if last:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assetlens.session import run_folder
 
@@ -47,3 +49,13 @@ def passes(filter_cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each unsigned 64-bit hash falls into a set cell."""
     bits = len(filter_cells).bit_length() - 1
     return filter_cells[(hashes >> np.uint64(64 - bits)).astype(np.int64)]
+
+
+def passing(filter_cells: np.ndarray):
+    """A column function from 64-bit hashes to whether they fall into a set cell."""
+
+    @F.arrow_udf(T.BooleanType())
+    def inside(key: pa.Array) -> pa.Array:
+        return pa.array(passes(filter_cells, key.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return inside.asNondeterministic()  # so that it is computed once, ahead of what follows

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _U = np.uint64
 
 
@@ -39,31 +41,38 @@ ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 NOT_SPACE = np.ones(256, dtype=bool)
 NOT_SPACE[[32, 9, 10, 11, 12, 13]] = False
 
-_powers = {}
+
+@cache
+def _stored_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(2 * SLICE_BYTES + 1)
+
+
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    out = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(n, base, dtype=_U)
+        steps[:1] = 1
+        out.append(np.multiply.accumulate(steps))
+    return tuple(out)
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
-    if "up" not in _powers or len(_powers["up"]) < n:
-        size = max(n, SLICE_BYTES + 1)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, dtype=_U)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"][:n], _powers["down"][:n]
+    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64; only as many as usual slices need are kept."""
+    up, down = _stored_powers() if n <= 2 * SLICE_BYTES + 1 else _powers(n)
+    return up[:n], down[:n]
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of a string column holding about ``limit`` bytes each; nulls become empty texts."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
-    ends = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1] if len(column) else []
+    size = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    ends = np.append(0, np.cumsum(size))
     start = 0
     while start < len(column):
         stop = int(np.searchsorted(ends, ends[start] + limit, side="right")) - 1
         stop = min(max(stop, start + 1), len(column))
-        yield column.slice(start, stop - start)
+        yield column.slice(start, stop - start).cast(pa.large_string()).fill_null("")
         start = stop
 
 
@@ -97,11 +106,22 @@ class Words:
 
 
 def span_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, equal wherever the bytes are equal."""
-    up, down = powers(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, dtype=_U)
-    np.cumsum(_BYTE_VALUES[raw] * up[:-1], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start])
+    """A 64-bit hash of the bytes of each span, equal wherever the bytes are equal; spans are ordered by ``start``.
+
+    Bytes are read in blocks, so that the memory used does not grow with the length of a text.
+    """
+    out, i = np.empty(len(start), dtype=_U), 0
+    while i < len(start):
+        first = start[i]
+        stop = int(np.searchsorted(start, first + SLICE_BYTES, side="right"))
+        a, b = start[i:stop] - first, end[i:stop] - first
+        block = raw[first:first + b.max()]
+        up, down = powers(len(block) + 1)
+        sums = np.zeros(len(block) + 1, dtype=_U)
+        np.cumsum(_BYTE_VALUES[block] * up[:-1], out=sums[1:])
+        out[i:stop] = mix((sums[b] - sums[a]) * down[a])
+        i = stop
+    return out
 
 
 def word_spans(raw: np.ndarray, offsets: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
