@@ -20,6 +20,12 @@ RECOMMENDED_CONF = {
 }
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Bound the rows sent to Python at a time, for jobs whose rows hold whole documents."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder the cluster names for checkpoints and job output.
 
