@@ -46,20 +46,23 @@ def table_changes(old: DataFrame, new: DataFrame, key: str | Sequence[str],
 
 
 def history_changes(history: DataFrame, key: str, version_col: str, cutoff: Column,
-                    ignore: Sequence[str] = ()) -> DataFrame:
-    """Changes between the state as of ``cutoff`` and the latest state of an append-only history.
+                    ignore: Sequence[str] = (), since: Column | None = None) -> DataFrame:
+    """Changes between the state as of ``cutoff`` and the latest state of a history of exports.
 
     Each key's state in a version is its row with the greatest ``version_col``;
-    the old version holds rows with ``version_col < cutoff``. Columns in
+    the old version holds rows with ``version_col < cutoff``. The new one holds all rows, as exports
+    only add to each other; where every export is complete, give the time ``since`` which
+    the new one counts, and keys that it lacks are deletes. Columns in
     ``ignore`` (and ``version_col``) do not count as a change. Returns the key,
     ``change_type`` and the new state's columns.
     """
     rest = [c for c in history.columns if c != key]
     compare = [c for c in rest if c != version_col and c not in ignore]
     before = F.col(version_col) < cutoff
+    after = F.lit(True) if since is None else F.col(version_col) >= since
     state = F.struct(*rest)
     states = history.groupBy(key).agg(
-        F.max_by(state, F.col(version_col)).alias("_new"),
+        F.max_by(F.when(after, state), F.when(after, F.col(version_col))).alias("_new"),
         F.max_by(F.when(before, state), F.when(before, F.col(version_col))).alias("_old"),
     )
     old_cmp = F.struct(*[F.col(f"_old.{c}").alias(c) for c in compare])

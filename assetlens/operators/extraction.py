@@ -289,8 +289,8 @@ def extract_new_files(silver: DataFrame, replies_path: str, model: Callable[[lis
     """Ask the model about files that have no recorded reply yet, append the replies, return the full log.
 
     Only files absent from the reply log at ``replies_path`` are sent, once
-    per file, so a refresh after a few new reports makes only those calls. The
-    log keeps the recorded reply shape (``reply_id, file_path, field_set,
+    per file, so a refresh after a few new reports makes only those calls. A call
+    that gives no reply is not recorded, so the next refresh asks again. The log keeps the recorded reply shape (``reply_id, file_path, field_set,
     replied_at, reply``).
     """
     from pyspark.errors import AnalysisException
@@ -306,5 +306,5 @@ def extract_new_files(silver: DataFrame, replies_path: str, model: Callable[[lis
         F.xxhash64("file_path", F.current_timestamp()).alias("reply_id"), "file_path",
         F.lit(field_set).alias("field_set"), F.current_timestamp().alias("replied_at"), "reply",
     )
-    asked.write.mode("append").parquet(replies_path)
+    asked.where("reply is not null").write.mode("append").parquet(replies_path)
     return spark.read.parquet(replies_path)

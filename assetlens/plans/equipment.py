@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.operators import assets, changes, extraction, maintenance, parsed, specs
+from assetlens.operators import assets, changes, extraction, maintenance, manufacturers, parsed, reliability, specs
+from assetlens.session import run_folder
 from assetlens.sources.loaders import load_contracts
 from assetlens.sources.tables import read_table
 
@@ -177,3 +178,21 @@ def open_work_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "work_orders"), read_table(spark, tables_dir, "equipment_inventory"),
         read_table(spark, tables_dir, "facilities"), AS_OF,
     )
+
+
+def repair_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often equipment of each type and manufacturer breaks down again, and how soon."""
+    return reliability.repair_recurrence(read_table(spark, tables_dir, "work_orders"), read_table(spark, tables_dir, "equipment_inventory"))
+
+
+def manufacturer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manufacturers with all spellings united, and what exact joins on the name lose.
+
+    The mapping from every spelling to its manufacturer is written as a table of its own.
+    """
+    counts = manufacturers.spelling_counts(
+        inventory=read_table(spark, tables_dir, "equipment_inventory"), contract=read_table(spark, tables_dir, "manufacturer_contracts"),
+        catalog=catalog(spark, tables_dir))
+    folder = f"{run_folder(spark, 'manufacturer_master')}/manufacturer_spellings"
+    manufacturers.spelling_map(counts).write.parquet(folder)
+    return manufacturers.manufacturer_master(spark.read.parquet(folder))

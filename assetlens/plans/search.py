@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.operators import chunks as C
+from assetlens.operators import ranking
 from assetlens.operators import retrieval as R
 from assetlens.operators.embedding import DEFAULT_MODEL, embed_text
 from assetlens.operators.parsing import parse_documents as parse
@@ -181,3 +182,8 @@ def answer_questions_with_sources(spark: SparkSession, tables_dir: str, k: int =
         F.transform("hits", lambda h: F.struct(h["rank"].alias("rank"), h["source_uri"].alias("source_uri"),
                                                h["chunk_pages"].alias("pages"), h["score"].alias("score"))).alias("sources"),
     )
+
+
+def retrieval_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall, reciprocal rank and nDCG of exact retrieval for every question that readers judged."""
+    return ranking.retrieval_quality(read_table(spark, tables_dir, "relevance_labels"), retrieve_passages(spark, tables_dir), TOP_K)

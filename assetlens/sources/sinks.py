@@ -22,6 +22,21 @@ def append_table(stream: DataFrame, name: str, checkpoint: str, partition_by: Se
     return writer.toTable(name)
 
 
+def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store one micro-batch of a stream in its own folder of ``target`` and read it back.
+
+    A batch that failed between two writes runs again under the same number and
+    replaces what it wrote before, so no row is stored twice. Readers of ``target``
+    see the number as ``_batch_id``.
+    """
+    folder = f"{target}/_batch_id={batch_id}"
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def refresh_view(df: DataFrame, name: str) -> None:
     """Store a batch result as a named table, replacing the previous result."""
     df.write.mode("overwrite").saveAsTable(name)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from assetlens.sources.sinks import write_batch
 from assetlens.sources.tables import FILE_LISTING, watched
 
 BRONZE_DOC_COLUMNS = ("file_path", "file_content", "file_size_bytes", "file_modified_at", "_ingested_at", "_source_file")
@@ -113,7 +114,7 @@ def _append_new_paths(batch: DataFrame, target: str, key: str, partition_by: lis
         feed = spark.read.parquet(target).where(F.col("_batch_id") == F.lit(batch_id)).select(
             key, F.lit("insert").alias("_change_type"), F.col("_batch_id").alias("_commit_version"),
             F.current_timestamp().alias("_commit_timestamp"))
-        feed.write.mode("append").parquet(changes)
+        write_batch(feed, changes, batch_id)
 
 
 def ingest_documents(files: DataFrame, target: str, checkpoint: str, prefix: str, suffix: str = ".pdf",

@@ -11,12 +11,13 @@ output can be replayed from recorded tables, or produced by callables.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.operators import assets, extraction, parsed
 from assetlens.operators.parsing import parse_documents
+from assetlens.sources.loaders import load_contracts
+from assetlens.sources.sinks import write_batch
 from assetlens.sources.tables import CONTRACTS, PARSED_REPORTS, read_table, stream_table
 from assetlens.streaming import chunk_stream, ingest, summary
 
@@ -28,26 +29,19 @@ EQUIPMENT_DATASETS = (
 SEARCH_DATASETS = ("library_bronze", "library_parsed", "search_chunks")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def silver_stream(parsed_reports: DataFrame, target: str, checkpoint: str, quarantine: str | None = None):
     """Stream parser output into the silver table, laid out by ``file_name``.
 
     Failed parses go to ``quarantine`` instead of vanishing, and never fail
-    the run.
+    the run. A batch that runs again replaces its rows in both tables.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        silver = parsed.parsed_equipment(batch)
-        silver.sortWithinPartitions("file_name").write.mode("append").parquet(target)
+        batch.persist()  # a parser may stand behind it
+        write_batch(parsed.parsed_equipment(batch).sortWithinPartitions("file_name"), target, batch_id)
         if quarantine is not None:
-            parsed.parse_errors(batch).write.mode("append").parquet(quarantine)
+            write_batch(parsed.parse_errors(batch), quarantine, batch_id)
+        batch.unpersist()
 
     return (parsed_reports.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -69,13 +63,13 @@ REPORT_PARSE_OPTIONS = {"version": "2.0", "descriptionElementTypes": "*"}
 
 
 def refresh_equipment(spark: SparkSession, landing: str, root: str, as_of=None, model_replies: DataFrame | None = None,
-                      typed_contracts: DataFrame | None = None, model=None, parser=None) -> DataFrame:
+                      model=None, parser=None) -> DataFrame:
     """Drain new files through bronze and silver, then refresh the five views; returns row counts.
 
     ``landing`` holds the raw inputs (``doc_files``, ``facilities``,
     ``equipment_inventory``, ``work_orders``, ``parsed_reports`` and
-    ``model_replies``). Contracts are typed once into ``<root>/landing`` and
-    streamed from there, so a rerun does not land them again. With a ``model``
+    ``model_replies``). New contract exports are typed into ``<root>/landing`` and
+    streamed from there, so each lands once. With a ``model``
     callable (prompts to replies), only reports without a reply in
     ``<root>/model_replies`` are sent to it; otherwise recorded replies are
     replayed. With a ``parser`` callable, silver is parsed from the bronze
@@ -90,11 +84,9 @@ def refresh_equipment(spark: SparkSession, landing: str, root: str, as_of=None,
     for name in ("facilities", "equipment_inventory", "work_orders"):
         streams.append(ingest.ingest_table(stream_table(spark, landing, name), f"{root}/bronze_{name}", f"{ck}/bronze_{name}"))
     contracts_landing = f"{root}/landing/manufacturer_contracts"
-    if not _exists(spark, contracts_landing):
-        if typed_contracts is None:
-            from assetlens.sources.loaders import load_contracts
-            typed_contracts = load_contracts(read_table(spark, landing, "manufacturer_contracts"), as_of)
-        typed_contracts.write.mode("overwrite").parquet(contracts_landing)
+    typed = load_contracts(stream_table(spark, landing, "manufacturer_contracts"), as_of)
+    ingest.drain(typed.writeStream.format("parquet").option("checkpointLocation", f"{ck}/typed_contracts")
+                 .trigger(availableNow=True).start(contracts_landing))
     streams.append(ingest.ingest_table(spark.readStream.schema(CONTRACTS).parquet(contracts_landing),
                                        f"{root}/bronze_manufacturer_contracts", f"{ck}/bronze_manufacturer_contracts"))
     if parser is None:
