@@ -3,7 +3,8 @@
 The default parser understands three formats, detected from the bytes:
 
 * the text layer of simple PDFs: one page per content stream, one text element
-  per ``Tj``/``'`` line group, Flate-compressed streams included;
+  per ``Tj``/``'`` line group, Flate-compressed streams included. Texts set side by
+  side on following lines become a table, which may go on on the next page;
 * HTML: headings, paragraphs and all other text as text, ``<table>`` as table
   elements (content is the table HTML), ``<img alt>`` and ``<figcaption>`` as figures;
 * plain UTF-8 text: paragraphs separated by blank lines, else lines.
@@ -31,13 +32,19 @@ from pyspark.sql import types as T
 
 PARSER_VERSION = "2.0"
 
-_STREAM = re.compile(rb"<<(.*?)>>\s*stream\r?\n(.*?)\r?\nendstream", re.S)
+_STREAM = re.compile(rb"<<((?:(?!endobj).)*?)>>\s*stream\r?\n", re.S)
+_LENGTH = re.compile(rb"/Length\s+(\d+)(?!\s+\d+\s+R)")
 _TEXT_OP = re.compile(rb"\((?P<s>(?:[^()\\]|\\.)*)\)\s*(?:Tj|')|\[(?P<a>(?:[^\]\\]|\\.)*)\]\s*TJ", re.S)
 _ARRAY_STR = re.compile(rb"\(((?:[^()\\]|\\.)*)\)", re.S)
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"(": b"(", b")": b")", b"\\": b"\\"}
 
 
-def _unescape(raw: bytes) -> str:
+# Texts with the place that they are set at, and single-byte encodings by the name that a font declares.
+_PLACED = re.compile(rb"(?P<x>-?[\d.]+)\s+(?P<y>-?[\d.]+)\s+Tm\s*\((?P<s>(?:[^()\\]|\\.)*)\)\s*Tj", re.S)
+_ENCODINGS = {b"/WinAnsiEncoding": "cp1252", b"/MacRomanEncoding": "mac_roman"}
+
+
+def _unescape(raw: bytes, encoding: str | None = None) -> str:
     out, i = bytearray(), 0
     while i < len(raw):
         ch = raw[i:i + 1]
@@ -56,6 +63,8 @@ def _unescape(raw: bytes) -> str:
             continue
         out += ch
         i += 1
+    if encoding:
+        return out.decode(encoding, "replace")
     try:
         return out.decode("utf-8")
     except UnicodeDecodeError:
@@ -85,25 +94,75 @@ def _document(pages: list[list[dict]], file_name: str | None, version: str = PAR
     }
 
 
+def _streams(content: bytes) -> Iterator[tuple[bytes, bytes]]:
+    """Header and body of every stream; bodies are binary and may end with line breaks of their own, so the stated length counts."""
+    at = 0
+    while m := _STREAM.search(content, at):
+        header = m[1].rsplit(b" obj", 1)[-1]
+        length = _LENGTH.search(header)
+        end = m.end() + int(length[1]) if length else -1
+        if not length or not content[end:end + 12].lstrip().startswith(b"endstream"):
+            end = content.find(b"endstream", m.end())
+            end = len(content) if end < 0 else end
+        yield header, content[m.end():end]
+        at = end
+
+
+def _table(rows: list[list[str]]) -> str:
+    """HTML of a table whose first row is its header."""
+    lines = [[f"<{tag}>{html.escape(cell, quote=False)}</{tag}>" for cell in row] for tag, row in zip(["th"] + ["td"] * len(rows), rows)]
+    return "<table>" + "".join(f"<tr>{''.join(cells)}</tr>" for cells in lines) + "</table>"
+
+
+def _placed_lines(body: bytes, encoding: str | None) -> list[dict[float, str]]:
+    """The lines of a page from top to bottom as they are drawn, each as texts by where they start."""
+    lines, at = [], None
+    for m in _PLACED.finditer(body):
+        if m["y"] != at:
+            lines.append({})
+            at = m["y"]
+        lines[-1][float(m["x"])] = _unescape(m["s"], encoding)
+    return lines
+
+
+def _laid_out(pages: list[list[dict[float, str]]]) -> list[list[dict]]:
+    """Elements of each page; lines of several texts are rows of a table, with a column where its header has one."""
+    out, columns, rows = [], [], []
+    for page in pages:
+        elements = []
+        for line in page:
+            if len(line) > 1 and rows and set(line) <= set(columns):
+                rows.append([line.get(x, "") for x in columns])
+            elif len(line) > 1:
+                columns = sorted(line)
+                rows = [[line[x] for x in columns]]
+                elements.append({"type": "table", "content": rows})
+            else:
+                rows = []
+                elements += [{"type": "text", "content": text} for text in line.values() if text.strip()]
+        out.append(elements)
+    return [[{**e, "content": _table(e["content"])} if e["type"] == "table" else e for e in page] for page in out]
+
+
 def _pdf_pages(content: bytes) -> list[list[dict]]:
+    """Elements of every page, also of pages without text; raises ``zlib.error`` if a page is damaged."""
+    encoding = next((name for key, name in _ENCODINGS.items() if key in content), None)
+    bodies = []
+    for header, body in _streams(content):
+        if b"/Type" in header or b"/Subtype" in header or b"/Length1" in header:
+            continue  # images, fonts and other parts that are no pages
+        bodies.append(zlib.decompress(body) if b"FlateDecode" in header else body)
+    if any(_PLACED.search(body) for body in bodies):
+        return _laid_out([_placed_lines(body, encoding) for body in bodies])
     pages = []
-    for header, body in _STREAM.findall(content):
-        if b"FlateDecode" in header:
-            try:
-                body = zlib.decompress(body)
-            except zlib.error:
-                continue
-        if b"BT" not in body:
-            continue
+    for body in bodies:
         lines = []
-        for m in _TEXT_OP.finditer(body):
+        for m in _TEXT_OP.finditer(body if b"BT" in body else b""):
             if m.group("s") is not None:
-                lines.append(_unescape(m.group("s")))
+                lines.append(_unescape(m.group("s"), encoding))
             else:
-                lines.append("".join(_unescape(s) for s in _ARRAY_STR.findall(m.group("a"))))
-        lines = [ln for ln in lines if ln.strip()]
-        if lines:
-            pages.append([{"type": "text", "content": ln} for ln in lines])
+                lines.append("".join(_unescape(s, encoding) for s in _ARRAY_STR.findall(m.group("a"))))
+        pages.append([{"type": "text", "content": ln} for ln in lines if ln.strip()])
     return pages
 
 
@@ -170,8 +229,11 @@ def parse_bytes(content: bytes | None, path: str | None = None, options: dict |
         return _error("EMPTY_FILE", "file has no content", file_name, version)
     try:
         if content.startswith(b"%PDF-"):
-            pages = _pdf_pages(content)
-            if not pages:
+            try:
+                pages = _pdf_pages(content)
+            except zlib.error as exc:
+                return _error("DAMAGED_PAGE", f"a page cannot be read: {exc}", file_name, version)
+            if not any(pages):
                 return _error("NO_TEXT_LAYER", "no readable text layer (scanned or broken PDF)", file_name, version)
             return _document(pages, file_name, version, described)
         if content.startswith(b"\xd0\xcf\x11\xe0") or content.startswith(b"PK\x03\x04"):

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assetlens.operators.certificates import CATALOG_COLUMNS
 from assetlens.operators.parsed import SILVER_COLUMNS
 from assetlens.plans import equipment as E
+from assetlens.plans.metrics import equipment_metrics, query_metrics
 from assetlens.session import run_folder
 from assetlens.sources.tables import CONTRACTS, PARSED_REPORTS, read_table, stream_table, table_path
-from assetlens.streaming import ingest, refresh
+from assetlens.streaming import certificates, ingest, refresh
 
 EQUIPMENT_DOCS = "/landing/equipment_docs/"
 LIBRARY = "/landing/library/"
@@ -130,6 +132,26 @@ def refresh_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.refresh_equipment(spark, tables_dir, run_folder(spark, "refresh_equipment"), E.AS_OF)
 
 
+def refresh_with_metrics(spark: SparkSession, landing: str, root: str, as_of=E.AS_OF) -> DataFrame:
+    """One more equipment run on the tables below ``root``, and facility metrics from the views it has stored.
+
+    Call it again and again with the same ``root`` as new data lands: each run adds
+    only what is new. Returns the row count of every dataset.
+    """
+    counts = refresh.refresh_equipment(spark, landing, root, as_of)
+    stored = equipment_metrics(lambda: spark.read.parquet(f"{root}/gold_equipment_360"))
+    metrics = query_metrics(stored, ["facility_name"], ["total_assets", "certified_assets", "overdue_inspections"])
+    metrics.write.mode("overwrite").parquet(f"{root}/metrics_by_facility")
+    return counts
+
+
 def refresh_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triggered library run: bronze, parsed documents and search chunks."""
     return refresh.refresh_search(spark, tables_dir, run_folder(spark, "refresh_search"))
+
+
+def catalog_certificate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed certification PDFs taken to the typed equipment catalog; files that fail to parse are set aside."""
+    root = run_folder(spark, "certificates")
+    ingest.drain(certificates.catalog_certificates(ingest.listed_files(spark, tables_dir, "certificate_files.parquet"), root))
+    return spark.read.parquet(f"{root}/catalog").select(F.col("file_path").alias("path"), *CATALOG_COLUMNS[1:])
