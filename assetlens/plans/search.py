@@ -16,14 +16,16 @@ from assetlens.operators import retrieval as R
 from assetlens.operators.embedding import DEFAULT_MODEL, embed_text
 from assetlens.operators.parsing import parse_documents as parse
 from assetlens.operators.prepare import prepare_search
+from assetlens.operators.word_vectors import embed_words
 from assetlens.plans.ingest import LIBRARY
 from assetlens.session import run_folder
 from assetlens.sources.tables import read_table, stream_table
 from assetlens.sources.vector_index import IndexDefinition, VectorIndex
-from assetlens.streaming import chunk_stream, ingest
+from assetlens.streaming import chunk_stream, ingest, library
 from assetlens.streaming import index_sync as S
 
 TOP_K = 10
+WORD_MODEL = "word-average-v2"
 
 
 def chunk_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,3 +189,23 @@ def answer_questions_with_sources(spark: SparkSession, tables_dir: str, k: int =
 def retrieval_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recall, reciprocal rank and nDCG of exact retrieval for every question that readers judged."""
     return ranking.retrieval_quality(read_table(spark, tables_dir, "relevance_labels"), retrieve_passages(spark, tables_dir), TOP_K)
+
+
+def search_library(spark: SparkSession, tables_dir: str, root: str, k: int = TOP_K) -> DataFrame:
+    """Index the library files that are new since the last run on ``root``, then find the best passages per question.
+
+    Questions are embedded by their text with the model of the index. Each distinct text is searched once.
+    """
+    words = read_table(spark, tables_dir, "word_vectors").where(F.col("model") == WORD_MODEL)
+    library.index_library(spark, ingest.listed_files(spark, tables_dir, "doc_files.parquet"), root, LIBRARY, words)
+    asked = read_table(spark, tables_dir, "search_questions").select("question_id", "question")
+    texts = asked.groupBy("question").agg(F.min("question_id").alias("text_id"))
+    vectors = embed_words(texts, words, "text_id", "question").withColumnRenamed("text_id", "question_id")
+    top = R.exact_top_k(vectors, spark.read.parquet(f"{root}/index").select("chunk_id", "embedding"), k).withColumnRenamed("question_id", "text_id")
+    found = top.join(library.citations(spark, root), "chunk_id")
+    return asked.join(texts, "question").join(found, "text_id").select("question_id", "rank", "chunk_id", "score", "source_uri", "pages")
+
+
+def search_landed_library(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed library PDFs made searchable, and the best passages for every question."""
+    return search_library(spark, tables_dir, run_folder(spark, "search_landed_library"))
