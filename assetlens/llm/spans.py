@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLOCK = 256
 FOUND = "array<struct<start: int, stop: int, match: string, part: string>>"
 
 
@@ -27,8 +28,23 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
         row = F.struct(start.alias("start"), stop.alias("stop"), piece["m"]["match"].alias("match"), piece["m"]["part"].alias("part"))
         return F.struct(stop.alias("at"), F.concat(done["rows"], F.array(row)).alias("rows"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("rows"))
-    return F.aggregate(pieces, empty, add, lambda done: done["rows"])
+    def move(done: Column, block: Column) -> Column:
+        rows = F.transform(block["rows"], lambda r: F.struct(
+            (done["at"] + r["start"]).alias("start"), (done["at"] + r["stop"]).alias("stop"), r["match"].alias("match"), r["part"].alias("part")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["rows"], F.array(rows)).alias("rows"))
+
+    def placed(all_pieces: Column) -> Column:
+        # Adding a row copies the list before it, so positions are added up in short blocks that are then moved as a whole.
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_pieces), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda i: F.aggregate(F.slice(all_pieces, i, BLOCK), _nothing(FOUND), add))
+        return F.flatten(F.aggregate(blocks, _nothing(f"array<{FOUND}>"), move)["rows"])
+
+    # As the variable of a function, the list of pieces is computed once for all blocks.
+    return F.transform(F.array(pieces), placed)[0]
+
+
+def _nothing(kind: str) -> Column:
+    return F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("rows"))
 
 
 def spans(text: Column, hint: Column, pattern: str, rank: int, keep: Callable[[Column], Column] | None = None, group: int = 0) -> Column:
