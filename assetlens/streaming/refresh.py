@@ -147,4 +147,4 @@ def refresh_search(spark: SparkSession, landing: str, root: str, prepared: bool
     if prepared:
         ingest.drain(chunk_stream.write_chunks(stream_table(spark, landing, "prepared_search"), f"{root}/search_chunks",
                                   f"{ck}/search_chunks", f"{root}/search_chunks_quality", f"{root}/search_chunks_changes"))
-    return counts(spark, root, SEARCH_DATASETS)
+    return counts(spark, root, SEARCH_DATASETS if prepared else SEARCH_DATASETS[:2])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 import pytest
 from pyspark.sql import Row
@@ -14,7 +15,7 @@ from assetlens.plans.reference_sql import standalone
 from conftest import assert_same_rows, duck
 
 CASES = [("inventory_changes", E.inventory_changes),
-         ("weekly_pipeline_cost", U.weekly_pipeline_cost), ("late_usage_restatements", U.late_usage_restatements)]
+         ("late_usage_restatements", U.late_usage_restatements)]
 
 
 @pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
@@ -48,6 +49,20 @@ def test_unpriced_sku_costs_nothing_and_window_bounds(spark):
     assert float(got["UNPRICED"].estimated_cost_usd) == 0.0
 
 
+def test_weekly_cost_is_set_against_the_last_week_with_usage(spark):
+    # 2026-01-05 and the days 14 and 21 after it are Mondays; 2025-11-16 lies before the first whole week.
+    used = [("2026-01-05", "A", "2.0"), ("2026-01-11", "A", "1.0"), ("2026-01-11", "B", "9.0"), ("2026-01-20", "A", "1.0"), ("2025-11-16", "A", "5.0")]
+    usage = spark.createDataFrame(used, "d string, sku_name string, q string").selectExpr(
+        "cast(d as date) as usage_date", "sku_name", "'aws' as cloud", "'JOBS' as billing_origin_product", "'DBU' as usage_unit",
+        "cast(q as decimal(18,4)) as usage_quantity", "named_struct('dlt_pipeline_id', 'p', 'job_id', cast(null as string)) as usage_metadata")
+    prices = spark.sql("select 'A' as sku_name, 'aws' as cloud, cast(null as timestamp) as price_end_time, named_struct('default', cast(0.5 as decimal(18,4))) as pricing")
+    from assetlens.operators.cost import weekly_pipeline_cost
+    got = [tuple(r)[1:] for r in weekly_pipeline_cost(usage, prices, "2026-02-17").orderBy("week_start").collect()]
+    number = lambda v: float(v) if isinstance(v, decimal.Decimal) else v
+    first, second = dt.date(2026, 1, 5), dt.date(2026, 1, 19)
+    assert [tuple(map(number, r)) for r in got] == [(first, 12.0, 1.5, None, None, None), (second, 1.0, 0.5, first, 1.5, -1.0)]
+
+
 def test_table_changes_null_safe(spark):
     old = spark.createDataFrame([Row(k=1, v=None), Row(k=2, v="a"), Row(k=3, v="x")], "k int, v string")
     new = spark.createDataFrame([Row(k=1, v=None), Row(k=2, v="b"), Row(k=4, v="y")], "k int, v string")
