@@ -87,13 +87,24 @@ def with_reembedded(state: DataFrame, since_version: int) -> DataFrame:
         "_bucket", "_embedded_version")
 
 
+def _definition_for(index: VectorIndex, model: EmbeddingModel) -> IndexDefinition:
+    """The index's definition; vectors of another model cannot be compared with its own, so such a model is refused.
+
+    An adopted index whose definition names no model takes any.
+    """
+    definition = index.definition()
+    if definition.embedding_model not in ("", model.name):
+        raise ValueError(f"the index is embedded with {definition.embedding_model!r}, not {model.name!r}: build a new index to change the model")
+    return definition
+
+
 def sync_index(index: VectorIndex, source_chunks: DataFrame, model: EmbeddingModel = DEFAULT_MODEL) -> DataFrame:
     """On-demand sync; returns the index afterwards, ``reembedded`` marking this sync's embeddings.
 
     Nothing is published when the source matches the index, so a replay of a
     sync is harmless.
     """
-    definition = index.definition()
+    definition = _definition_for(index, model)
     if index.deltas_since_base() >= MAX_DELTAS:
         index.compact()  # embedded versions survive compaction, so reembedded stays exact
     start = index.version()
@@ -126,7 +137,7 @@ def continuous_sync(index: VectorIndex, chunk_stream: DataFrame, checkpoint: str
     replayed after a failure changes nothing and a restarted query resumes
     after the last applied batch without re-embedding it.
     """
-    definition = index.definition()
+    definition = _definition_for(index, model)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"{checkpoint}#{batch_id}"

@@ -7,12 +7,16 @@ import uuid
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from assetlens.operators.embedding import DEFAULT_MODEL, EmbeddingModel
 from assetlens.operators.word_vectors import embed_words
 from assetlens.plans.search import WORD_MODEL, search_library
 from assetlens.session import checkpoint_root
 from assetlens.sources.tables import read_table
+from assetlens.sources.vector_index import VectorIndex
+from assetlens.streaming import index_sync
 
 
 def test_text_vectors_are_the_mean_of_their_known_words(spark):
@@ -46,3 +50,13 @@ def test_best_passages_and_reruns(spark, sf_dir):
     batches = spark.read.parquet(f"{root}/index").select("_batch_id").distinct().count()
     assert sorted(map(str, search_library(spark, sf_dir, root).collect())) == sorted(map(str, rows))
     assert spark.read.parquet(f"{root}/index").select("_batch_id").distinct().count() == batches and len(ids) == len(set(ids))
+
+
+def test_an_index_takes_vectors_of_its_own_model_only(spark):
+    index = VectorIndex(spark, f"{checkpoint_root(spark)}/tests/models/{uuid.uuid4().hex}")
+    chunks = spark.createDataFrame([("a", "one pump")], "chunk_id string, chunk_to_embed string")
+    index_sync.get_or_create_index(index, chunks, "passages")
+    other = EmbeddingModel("other", column=lambda text: F.array(F.length(text).cast("float")))
+    with pytest.raises(ValueError, match="other"):
+        index_sync.sync_index(index, chunks, other)
+    assert [r.embedding_model for r in index_sync.sync_index(index, chunks).collect()] == [DEFAULT_MODEL.name]
