@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from assetlens.operators import chunks as C
 from assetlens.operators import ranking
 from assetlens.operators import retrieval as R
+from assetlens.operators import stored_clusters
 from assetlens.operators.embedding import DEFAULT_MODEL, embed_text
 from assetlens.operators.parsing import parse_documents as parse
 from assetlens.operators.prepare import prepare_search
@@ -91,6 +92,14 @@ def approximate_retrieval(spark: SparkSession, tables_dir: str, k: int = TOP_K)
     return R.approximate_top_k(_questions(spark, tables_dir), read_table(spark, tables_dir, "index_vectors"), k)
 
 
+def retrieve_from_clusters(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """Top-k passages per question from vectors stored by cluster, with source and pages to cite."""
+    root = run_folder(spark, "retrieve_from_clusters")
+    stored_clusters.store_clusters(read_table(spark, tables_dir, "index_vectors"), root)
+    top = stored_clusters.search_clusters(_questions(spark, tables_dir), root, k)
+    return R.with_citations(top, C.chunk_citations(chunk_rows(spark, tables_dir)))
+
+
 def embed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One vector per distinct chunk text, from the default embedding model."""
     return embed_text(C.chunk_texts(chunk_rows(spark, tables_dir)), "chunk_to_embed", DEFAULT_MODEL)
