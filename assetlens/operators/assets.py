@@ -46,7 +46,8 @@ MAINTENANCE_COLUMNS = (
 )
 
 
-def _certificates(catalog: DataFrame) -> DataFrame:
+def certificates_to_join(catalog: DataFrame) -> DataFrame:
+    """The certificate columns of the asset views, under their names there."""
     return catalog.select(
         "manufacturer", "equipment_type", "certification_id", "certification_status", "safety_rating",
         F.col("ip_rating").alias("certified_ip_rating"), "material_type", "weight_kg",
@@ -56,7 +57,8 @@ def _certificates(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _contracts(contracts: DataFrame) -> DataFrame:
+def contracts_to_join(contracts: DataFrame) -> DataFrame:
+    """The contract columns of the asset views, under their names there."""
     return contracts.select(
         "manufacturer", "contract_id", "contract_type", "contract_status", "sla_response_hours",
         F.col("annual_value_usd").alias("contract_annual_value_usd"),
@@ -92,8 +94,8 @@ def with_contract(assets: DataFrame, contracts: DataFrame) -> DataFrame:
 def equipment_360(inventory: DataFrame, facilities: DataFrame, catalog: DataFrame, contracts: DataFrame,
                   as_of=None, one_per_asset: bool = False) -> DataFrame:
     """The 41-column asset view with warranty and inspection status as of ``as_of``."""
-    certs = _certificates(catalog)
-    deals = _contracts(contracts)
+    certs = certificates_to_join(catalog)
+    deals = contracts_to_join(contracts)
     if one_per_asset:
         certs = greatest_per_key(certs, ["manufacturer", "equipment_type"], ["certification_id", "certification_document"])
         deals = greatest_per_key(deals, ["manufacturer"], ["contract_id"])
@@ -129,11 +131,11 @@ def maintenance_insights(work_orders: DataFrame, inventory: DataFrame, facilitie
     largest table is shuffled once, already reduced.
     """
     summary = work_order_summary(work_orders) if summary is None else summary
-    certs = _certificates(catalog).select(
+    certs = certificates_to_join(catalog).select(
         "manufacturer", "equipment_type", "certification_id", "certification_status", "safety_rating",
         "compliance_standards",
     )
-    deals = _contracts(contracts).select("manufacturer", "contract_status", "sla_response_hours")
+    deals = contracts_to_join(contracts).select("manufacturer", "contract_status", "sla_response_hours")
     assets = inventory.select(
         "asset_id", "model_number", "equipment_type", "manufacturer", "serial_number", "operational_status",
         "facility_id", "last_inspection_date", "next_inspection_due",

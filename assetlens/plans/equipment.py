@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.operators import assets, changes, extraction, maintenance, manufacturers, parsed, reliability, specs
+from assetlens.operators import assets, changes, extraction, maintenance, manufacturers, parsed, reliability, specs, view_refresh
 from assetlens.session import run_folder
 from assetlens.sources.loaders import load_contracts
+from assetlens.sources.sinks import write_clustered
 from assetlens.sources.tables import read_table
 
 # Reporting day the status rules are judged on.
@@ -81,6 +82,39 @@ def maintenance_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance_view(spark, tables_dir)
 
 
+# The day of the stored views that the refreshes from changes start from.
+LAST_REFRESH = dt.date(2026, 1, 17)
+
+
+def asset_tables(spark: SparkSession, tables_dir: str, as_of=AS_OF, until: dt.date | None = None) -> view_refresh.AssetTables:
+    """The tables behind the asset views; with ``until``, as they were at the end of that day."""
+    inventory, orders = read_table(spark, tables_dir, "equipment_inventory"), read_table(spark, tables_dir, "work_orders")
+    if until is not None:
+        end = F.lit(dt.datetime.combine(until, dt.time(), dt.timezone.utc) + dt.timedelta(days=1))
+        inventory, orders = inventory.where(F.col("exported_at") < end), orders.where(F.col("created_at") < end)
+    return view_refresh.AssetTables(inventory, read_table(spark, tables_dir, "facilities"), catalog(spark, tables_dir),
+                                    typed_contracts(spark, tables_dir, as_of), maintenance.work_order_summary(orders))
+
+
+def equipment_360_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The equipment view brought from its last refresh to the reporting day; only affected assets are joined again."""
+    before, after = asset_tables(spark, tables_dir, LAST_REFRESH, LAST_REFRESH), asset_tables(spark, tables_dir)
+    folder = run_folder(spark, "equipment_360_from_changes")
+    view = assets.equipment_360(before.inventory, before.facilities, before.catalog, before.contracts, LAST_REFRESH)
+    write_clustered(view, folder, ["facility_name", "asset_id"])
+    return view_refresh.refreshed_equipment_360(spark.read.schema(view.schema).parquet(folder), before, after, AS_OF)
+
+
+def maintenance_insights_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The maintenance view brought from its last refresh to the reporting day; only affected assets are joined again."""
+    before, after = asset_tables(spark, tables_dir, LAST_REFRESH, LAST_REFRESH), asset_tables(spark, tables_dir)
+    folder = run_folder(spark, "maintenance_insights_from_changes")
+    view = assets.maintenance_insights(None, before.inventory, before.facilities, before.catalog, before.contracts, LAST_REFRESH,
+                                       summary=before.summary)
+    write_clustered(view, folder, ["facility_name", "asset_id"])
+    return view_refresh.refreshed_maintenance_insights(spark.read.schema(view.schema).parquet(folder), before, after, AS_OF)
+
+
 def orphan_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inventory rows dropped by every asset view because their facility is missing or unknown."""
     return assets.orphan_assets(

@@ -53,13 +53,15 @@ def clustered(df: DataFrame, by: Sequence[str], partitions: int | None = None) -
 
 
 def write_clustered(df: DataFrame, path: str, by: Sequence[str], date_partition: str | None = None,
-                    mode: str = "append") -> None:
+                    mode: str = "append", partitions: int | None = None) -> None:
     """Write ``df`` to ``path`` laid out by ``by`` (and partitioned by a date column if given).
 
+    Without ``partitions``, adaptive execution chooses the number of files by their size.
+
     Streams cannot sort, so a stream applies this per micro-batch through
     ``foreachBatch``.
     """
-    out = clustered(df, by).write.mode(mode)
+    out = clustered(df, by, partitions).write.mode(mode)
     if date_partition:
         out = out.partitionBy(date_partition)
     out.parquet(path)
