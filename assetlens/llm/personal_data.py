@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from assetlens.llm.spans import matches, spans
 from assetlens.llm.storage import stored
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "other")  # only context reveals identifiers of the last kind
 ROUNDS = 3
 MIN_TRUST = 0.9  # of a pattern whose tokens count as identifiers
 MIN_SEEDS = 5  # different seeds that such a pattern must surround
@@ -53,10 +53,23 @@ def identifiers(text: Column) -> Column:
         spans(text, text.contains("+"), PHONE, 3, lambda m: F.length(_digits(m["match"])).between(9, 15)))
 
 
-def _in_context(text: Column, start: Column, stop: Column, kind: Column) -> Column:
-    """What stands between ``start`` and ``stop``, and the words before and after; what is attached to it is no word."""
+def _form(token: Column) -> Column:
+    """The place in ``KINDS`` of the kind that a token looks like."""
+    digits = F.length(_digits(token))
+    return (F.when(token.contains("@"), 0).when(token.rlike(r"^[^0-9]*[0-9]+(?:\.[0-9]+){3}[^0-9]*$"), 1)
+            .when(digits.between(12, 19) & token.rlike(r"^[^0-9A-Za-z+]*[0-9][0-9-]*[^0-9A-Za-z]*$"), 2)
+            .when(digits.between(7, 15) & token.rlike(r"^[^0-9A-Za-z]*[0-9][0-9().\/-]*[^0-9A-Za-z]*$"), 3).otherwise(4))
+
+
+def _in_context(text: Column, start: Column, stop: Column, kind: Column, form: Column | None = None) -> Column:
+    """What stands between ``start`` and ``stop``, and the words before and after; what is attached to it is no word.
+
+    A very long token is known by its digest. ``rank`` is the kind, or the one that the token looks like if it has none yet.
+    """
     before = F.substr(text, F.greatest(start - 63, F.lit(1)), F.least(start, F.lit(64)))
-    return F.struct(start.alias("start"), stop.alias("stop"), F.substr(text, start + 1, stop - start).alias("token"), kind.cast("int").alias("kind"),
+    token = F.substr(text, start + 1, stop - start)
+    return F.struct(start.alias("start"), stop.alias("stop"), F.when(stop - start > 64, F.sha2(token, 256)).otherwise(token).alias("token"),
+                    kind.cast("int").alias("kind"), (kind if form is None else form).cast("int").alias("rank"),
                     F.regexp_extract(before, r"(\S+)\s+\S*$", 1).alias("before"),
                     F.regexp_extract(F.substr(text, stop + 1, F.lit(64)), r"^\S*\s+(\S+)", 1).alias("after"))
 
@@ -68,8 +81,8 @@ def _seeds(text: Column, base: Column) -> Column:
 
 def _candidates(text: Column) -> Column:
     """Tokens with enough digits to be identifiers, with the words around each."""
-    found = F.filter(matches(text, TOKEN), lambda m: (F.length(_digits(m["match"])) >= MIN_DIGITS) & (F.length(m["match"]) <= 64))
-    near = F.transform(found, lambda m: _in_context(text, m["start"], m["stop"], F.lit(None)))
+    found = F.filter(matches(text, TOKEN), lambda m: F.length(_digits(m["match"])) >= MIN_DIGITS)
+    near = F.transform(found, lambda m: _in_context(text, m["start"], m["stop"], F.lit(None), _form(m["match"])))
     return F.when(text.rlike(f"(?:[0-9][^0-9\\s]*){{{MIN_DIGITS}}}"), near)
 
 
@@ -87,8 +100,8 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     candidates = rows.select("row", "base", F.explode("candidates").alias("t")).select("row", "base", "t.*").where(~inside).drop("base")
     tokens = rows.select("row", F.explode("seeds").alias("t")).select("row", "t.*").unionByName(candidates)
     sides = F.array(F.struct(F.lit("before").alias("side"), F.lower("before").alias("word")), F.struct(F.lit("after").alias("side"), F.lower("after").alias("word")))
-    uses = stored(tokens.select("row", "start", "stop", "token", "kind", F.explode(sides).alias("p"))
-                  .where("p.word != ''").select("row", "start", "stop", "token", "kind", F.concat_ws(" ", "p.side", "p.word").alias("pattern")), "identifier_contexts")
+    uses = stored(tokens.select("row", "start", "stop", "token", "kind", "rank", F.explode(sides).alias("p"))
+                  .where("p.word != ''").select("row", "start", "stop", "token", "kind", "rank", F.concat_ws(" ", "p.side", "p.word").alias("pattern")), "identifier_contexts")
 
     # Edges between tokens and patterns; a seed's trust is always 1.
     edges = stored(uses.groupBy("token", "pattern").agg(F.max("kind").alias("kind"), F.count("*").alias("n")), "identifier_graph")
@@ -96,14 +109,14 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     for turn in range(rounds):
         scored = edges.join(trust, "token")
         patterns = scored.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 0.1)).alias("confidence"),
-                                                 F.count("kind").alias("seeds"), F.mode("kind").alias("pattern_kind"))
+                                                 F.count("kind").alias("seeds"))
         patterns = stored(patterns.where("seeds > 0"), "identifier_patterns")
         if turn < rounds - 1:
             known = F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
             trust = edges.join(patterns, "pattern", "left").groupBy("token").agg(
                 F.greatest(known, F.avg(F.coalesce("confidence", F.lit(0.0)))).alias("trust"))
     good = patterns.where((F.col("confidence") >= MIN_TRUST) & (F.col("seeds") >= MIN_SEEDS))
-    more = (uses.where("kind is null").join(good, "pattern").groupBy("row", "start", "stop").agg(F.max_by("pattern_kind", "confidence").alias("rank"))
+    more = (uses.where("kind is null").join(good, "pattern").select("row", "start", "stop", "rank").distinct()
             .groupBy("row").agg(F.collect_list(F.struct("start", "rank", "stop")).alias("more")))
     return (rows.select("row", "doc_id", "base").join(more, "row", "left")
             .select("doc_id", "base", F.concat("base", F.coalesce("more", F.array().cast("array<struct<start: int, rank: int, stop: int>>"))).alias("spans")))

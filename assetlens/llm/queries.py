@@ -104,7 +104,7 @@ def personal_identifiers(spark: SparkSession, tables: str) -> DataFrame:
     """Personal identifiers in every document: counts and a digest of those with a form of their own, and all spans."""
     found = personal_data.find_personal_data(read_table(spark, tables, "documents"))
     kinds = personal_data.KINDS
-    return found.select("doc_id", *_counts("base", kinds), F.sha2(joined(F.col("base"), kinds), 256).alias("base_sha256"),
+    return found.select("doc_id", *_counts("base", kinds[:4]), F.sha2(joined(F.col("base"), kinds), 256).alias("base_sha256"),
                         joined(F.col("spans"), kinds).alias("spans"))
 
 

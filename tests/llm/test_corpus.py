@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from assetlens.llm import warc
 from assetlens.llm.decontamination import benchmark_hits, without_benchmark
@@ -132,6 +133,15 @@ def test_words_around_known_identifiers_reveal_others(spark, seed):
     assert [[texts[i][s.start:s.stop] for s in rows[i].spans] for i in (12, 13)] == [["0175557713"], []]
 
 
+def test_identifiers_found_by_context_take_the_kind_they_look_like(spark):
+    # The addresses and numbers are made up for the test.
+    texts = [f"{sentence(i, 3)} contact name{i}@mail.example {sentence(500 + i, 2)}" for i in range(100)]
+    found = {"0175557713": "phone", "4111-1111-1111-1112": "card", "999.1.22.333": "ip", "AB1234567": "other", "x" * 80 + "123456": "other"}
+    texts += [f"please contact {token} soon" for token in found]
+    rows = {r.doc_id: r.spans for r in find_personal_data(documents(spark, texts)).collect()}
+    assert [[(texts[i][s.start:s.stop], KINDS[s["rank"]]) for s in rows[i]] for i in range(100, len(texts))] == [[item] for item in found.items()]
+
+
 def test_secrets_and_their_trigrams(spark):
     assert trigram_query("AKIA[A-Z0-9]+") == [[frozenset({"aki", "kia"})]] and trigram_query("[0-9a-f]+") == []
     texts = [*ODD, "é API_key = 'abcdefghijkl' token: short", "AKIA" + "Q" * 16, "AKIAQ", "f" * 20, "AKIA" + "Q" * 16]
@@ -172,6 +182,17 @@ def test_quality_and_sites_with_odd_rows(spark):
     assert len(scores) == docs.count() and all(scores[i] for i in range(6, 36)) and not any(scores[i] for i in range(36, 66))
 
 
+def test_small_strata_learn_from_all_but_judge_by_their_own_labels(spark):
+    clean = [sentence(i, 40) for i in range(900)]
+    junk = ["### $$$ " + sentence(i, 12).replace(" ", "## ") for i in range(300)]
+    docs = documents(spark, clean + junk).withColumn("lang", F.when(F.col("doc_id") % 3 == 0, "a").when(F.col("doc_id") % 100 == 1, "rare").otherwise("b"))
+    labels = docs.select("doc_id", (F.col("doc_id") < 900).cast("int").alias("quality"))
+    langs, kept = {r.doc_id: r.lang for r in docs.collect()}, {r.doc_id for r in good_documents(docs, labels).collect()}
+    assert set(range(900)) <= kept
+    # Eight labelled documents cannot prove that a cutoff is safe, so there only the fixed rules act.
+    assert {langs[i] for i in kept if i >= 900} == {"rare"} and all(i in kept for i in range(900, 1200) if langs[i] == "rare")
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).where("false")
     benchmark = spark.createDataFrame([], "item_id string, text string")
