@@ -1,9 +1,9 @@
 """Text embedding with a selectable model.
 
-A model is either a Column expression (evaluated in the JVM, like the default
-hashed embedding) or a batch callable from texts to vectors, which runs in an
-Arrow-batched iterator UDF so each Python worker loads the model once and sees
-whole batches. Concurrency against an external model is bounded by the number
+A model is a Column expression (evaluated in the JVM, like the default
+hashed embedding), a table of word vectors to join with, or a batch callable from
+texts to vectors, which runs in an Arrow-batched iterator UDF so each Python worker
+loads the model once and sees whole batches. Concurrency against an external model is bounded by the number
 of partitions.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assetlens.functions.vectors import HASHED_DIM, hashed_embedding
+from assetlens.operators.word_vectors import embed_words, width
 
 VECTOR = T.ArrayType(T.FloatType())
 
@@ -27,6 +28,7 @@ class EmbeddingModel:
     name: str
     column: Callable[[Column], Column] | None = None
     batch: Callable[[list[str]], list[list[float]]] | None = None
+    words: DataFrame | None = None  # word, vector: a text's vector is the mean over its known words, zeros if there are none
 
     def embed(self, text: Column) -> Column:
         if self.column is not None:
@@ -51,15 +53,21 @@ def embed_text(df: DataFrame, text_col: str = "chunk_to_embed", model: Embedding
                out_col: str = "embedding", dedupe: bool | None = None) -> DataFrame:
     """Add one vector per row of ``text_col`` and the name of the model that made it.
 
-    With ``dedupe`` (the default for Python batch models), each distinct text
+    With ``dedupe`` (the default for Python batch models, and always so with word vectors), each distinct text
     is embedded once and rows take their vector back through a join on a hash
     of the text, so copies of a document cost one model call. Built-in column
     models embed row by row, since that needs no shuffle.
     """
-    dedupe = model.batch is not None if dedupe is None else dedupe
+    dedupe = model.words is not None or (model.batch is not None if dedupe is None else dedupe)
     if not dedupe:
         return df.withColumns({out_col: model.embed(F.col(text_col)), "embedding_model": F.lit(model.name)})
     keyed = df.withColumn("_text_key", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
     distinct = keyed.groupBy("_text_key").agg(F.first(text_col, ignorenulls=True).alias("_text"))
-    vectors = distinct.select("_text_key", model.embed(F.col("_text")).alias(out_col))
-    return keyed.join(vectors, "_text_key", "left").drop("_text_key").withColumn("embedding_model", F.lit(model.name))
+    if model.words is None:
+        vectors = distinct.select("_text_key", model.embed(F.col("_text")).alias(out_col))
+    else:
+        vectors = embed_words(distinct, model.words, "_text_key", "_text").withColumnRenamed("embedding", out_col)
+    out = keyed.join(vectors, "_text_key", "left").drop("_text_key").withColumn("embedding_model", F.lit(model.name))
+    if model.words is not None:
+        out = out.withColumn(out_col, F.coalesce(out_col, F.array_repeat(F.lit(0.0).cast("float"), width(model.words))))
+    return out

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -308,3 +308,52 @@ def extract_new_files(silver: DataFrame, replies_path: str, model: Callable[[lis
     )
     asked.where("reply is not null").write.mode("append").parquet(replies_path)
     return spark.read.parquet(replies_path)
+
+
+CALLS = "file_path string, call int, reply_id long, reply string"
+
+
+def file_prompts(silver: DataFrame) -> DataFrame:
+    """``file_path`` and ``prompt`` of every file, from its latest parse; the whole text is sent."""
+    latest = silver.groupBy("file_path").agg(F.max_by("document_text", F.struct("_ingested_at", "document_text")).alias("document_text"))
+    return latest.select("file_path", extraction_prompt(F.coalesce("document_text", F.lit("")), EQUIPMENT_FIELDS, None, None).alias("prompt"))
+
+
+def recorded_model(replies: DataFrame, field_set: str = "equipment") -> Callable[[DataFrame], DataFrame]:
+    """A model that answers a file's n-th call with its n-th recorded reply, and no call beyond the last."""
+    order = Window.partitionBy("file_path").orderBy("replied_at", "reply_id")
+    numbered = replies.where(F.col("field_set") == field_set).select("file_path", "reply_id", "reply", F.row_number().over(order).alias("call"))
+    return lambda asked: asked.join(numbered, ["file_path", "call"])
+
+
+def live_model(model: Callable[[list[str]], list[str | None]]) -> Callable[[DataFrame], DataFrame]:
+    """A model that is called with batches of prompts; a call that fails gives NULL."""
+    return lambda asked: asked.select("file_path", "call", F.xxhash64("file_path", "call").alias("reply_id"), model_call(model)(F.col("prompt")).alias("reply"))
+
+
+def ask_unanswered(prompts: DataFrame, model: Callable[[DataFrame], DataFrame], log: str) -> bool:
+    """Call ``model`` once for each file of ``prompts`` that has no usable reply in the table ``log``; False if it answered none.
+
+    ``model`` turns rows of ``file_path``, ``prompt`` and ``call`` (1 for a file's first) into the answered ones with
+    ``reply_id`` and ``reply``. A reply is usable if some field can be decoded from it. Every answered call is logged, but
+    only usable replies are kept, so a file is asked again by the next run if its call failed.
+    """
+    spark = prompts.sparkSession
+    spark.createDataFrame([], CALLS).write.mode("append").parquet(log)
+    calls = spark.read.schema(CALLS).parquet(log)
+    before = calls.count()
+    done = calls.groupBy("file_path").agg(F.max("call").alias("last"), F.count("reply").alias("usable"))
+    asked = prompts.join(done, "file_path", "left").where("coalesce(usable, 0) = 0")
+    answered = model(asked.select("file_path", "prompt", (F.coalesce("last", F.lit(0)) + 1).alias("call")))
+    usable = F.greatest(*[F.col(f"f.{f.name}").isNotNull() for f in EQUIPMENT_FIELDS.fields])
+    kept = answered.withColumn("f", F.struct(*decode_fields(F.col("reply"), EQUIPMENT_FIELDS)))
+    kept = kept.select("file_path", F.col("call").cast("int"), *[F.when(usable, F.col(c)).alias(c) for c in ("reply_id", "reply")])
+    kept.write.mode("append").parquet(log)
+    return spark.read.schema(CALLS).parquet(log).count() > before
+
+
+def usable_replies(prompts: DataFrame, log: str) -> DataFrame:
+    """``file_path``, ``calls``, ``reply_id`` and ``reply`` of every file of ``prompts``; without a usable reply, the last two are NULL."""
+    answers = prompts.sparkSession.read.schema(CALLS).parquet(log).groupBy("file_path").agg(
+        F.count("*").cast("int").alias("calls"), F.max("reply_id").alias("reply_id"), F.max("reply").alias("reply"))
+    return prompts.select("file_path").join(answers, "file_path", "left").withColumn("calls", F.coalesce("calls", F.lit(0)))

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 WORD = r"[\p{L}\p{N}]+"
 
 
+def width(words: DataFrame) -> int:
+    """Length of the vectors of ``words``."""
+    return words.select(F.max(F.size("vector"))).first()[0] or 0
+
+
 def embed_words(texts: DataFrame, words: DataFrame, key: str, text: str) -> DataFrame:
     """``key`` and ``embedding`` for every text of ``texts`` with a word that ``words`` (``word``, ``vector``) knows.
 
@@ -16,6 +21,5 @@ def embed_words(texts: DataFrame, words: DataFrame, key: str, text: str) -> Data
     """
     counted = (texts.select(key, F.explode(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))).alias("word"))
                .groupBy(key, "word").agg(F.count("*").alias("n")))
-    width = words.select(F.max(F.size("vector"))).first()[0] or 0
-    weighted = [F.sum(F.get("vector", F.lit(i)).cast("double") * F.col("n")) / F.sum("n") for i in range(width)]
+    weighted = [F.sum(F.get("vector", F.lit(i)).cast("double") * F.col("n")) / F.sum("n") for i in range(width(words))]
     return counted.join(words.select("word", "vector"), "word").groupBy(key).agg(F.array(*weighted).cast("array<float>").alias("embedding"))

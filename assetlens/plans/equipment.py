@@ -18,6 +18,7 @@ from assetlens.session import run_folder
 from assetlens.sources.loaders import load_contracts
 from assetlens.sources.sinks import write_clustered
 from assetlens.sources.tables import read_table
+from assetlens.sources.versions import stored_in
 
 # Reporting day the status rules are judged on.
 AS_OF = "2026-02-17"
@@ -142,6 +143,19 @@ def extract_fields_with_model(spark: SparkSession, tables_dir: str) -> DataFrame
     return extraction.extract_with_rules(silver_reports(spark, tables_dir))
 
 
+def complete_extractions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first usable model reply of every parsed report, however many calls it took.
+
+    The recorded replies stand for the model. Runs go on until no call is answered any more.
+    """
+    root = run_folder(spark, "complete_extractions")
+    prompts = stored_in(extraction.file_prompts(silver_reports(spark, tables_dir)), f"{root}/prompts")
+    model = extraction.recorded_model(read_table(spark, tables_dir, "model_replies"))
+    while extraction.ask_unanswered(prompts, model, f"{root}/calls"):
+        pass
+    return extraction.usable_replies(prompts, f"{root}/calls")
+
+
 def decode_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every recorded equipment reply decoded into the fourteen typed fields."""
     return extraction.decode_replies(read_table(spark, tables_dir, "model_replies"))

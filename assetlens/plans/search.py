@@ -7,19 +7,24 @@ embeddings in the index's vector space.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assetlens.functions import documents
 from assetlens.operators import chunks as C
 from assetlens.operators import ranking
 from assetlens.operators import retrieval as R
 from assetlens.operators import stored_clusters
-from assetlens.operators.embedding import DEFAULT_MODEL, embed_text
+from assetlens.operators.changes import table_changes
+from assetlens.operators.embedding import DEFAULT_MODEL, EmbeddingModel, embed_text
 from assetlens.operators.parsing import parse_documents as parse
 from assetlens.operators.prepare import prepare_search
 from assetlens.operators.word_vectors import embed_words
 from assetlens.plans.ingest import LIBRARY
 from assetlens.session import run_folder
+from assetlens.sources import versions
 from assetlens.sources.tables import read_table, stream_table
 from assetlens.sources.vector_index import IndexDefinition, VectorIndex
 from assetlens.streaming import chunk_stream, ingest, library
@@ -218,3 +223,68 @@ def search_library(spark: SparkSession, tables_dir: str, root: str, k: int = TOP
 def search_landed_library(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed library PDFs made searchable, and the best passages for every question."""
     return search_library(spark, tables_dir, run_folder(spark, "search_landed_library"))
+
+
+def choose_embedding_model(spark: SparkSession, tables_dir: str, root: str, k: int = TOP_K) -> DataFrame:
+    """Keep one index per embedding model below ``root``, grade each on the readers' judgements, and put the best into service.
+
+    Only new and changed passages are embedded. ``root/in_service`` points to the folder of the chosen index.
+    """
+    words, chunks = read_table(spark, tables_dir, "word_vectors"), chunk_rows(spark, tables_dir)
+    questions, labels = read_table(spark, tables_dir, "search_questions"), read_table(spark, tables_dir, "relevance_labels")
+    grades = []
+    for name, in words.where("model is not null").select("model").distinct().orderBy("model").collect():  # a few models
+        model = EmbeddingModel(name, words=words.where(F.col("model") == name).select("word", "vector"))
+        index = S.get_or_create_index(VectorIndex(spark, f"{root}/{quote(name, safe='')}"), chunks, "library_passages", model=model)
+        passages = S.sync_index(index, chunks, model).where(F.exists("embedding", lambda x: x != 0))
+        top = R.exact_top_k(embed_text(questions.select("question_id", "question"), "question", model), passages, k)
+        quality = ranking.retrieval_quality(labels, top, k).where("relevant > 0").agg(
+            F.count("*").alias("questions"), *[F.avg(m).alias(f"mean_{m}") for m in ("recall", "reciprocal_rank", "ndcg")]).first()
+        grades.append((name, passages.count(), *quality, index.root))
+    best = max(grades, key=lambda g: -1.0 if g[5] is None else g[5], default=None)  # the first of equals
+    service = f"{root}/in_service"
+    if best and getattr(versions.in_service(spark, service), "folder", None) != best[-1]:
+        versions.publish(spark, service, best[-1], best[0])
+    return spark.createDataFrame([(*g[:-1], g is best) for g in grades],
+                                 "embedding_model string, passages long, questions long, mean_recall double, mean_reciprocal_rank double, "
+                                 "mean_ndcg double, chosen boolean")
+
+
+def switch_embedding_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the search index answers readers' questions under each embedding model, and which one is put into service."""
+    return choose_embedding_model(spark, tables_dir, run_folder(spark, "switch_embedding_model"))
+
+
+def index_revisions(files: DataFrame, root: str) -> DataFrame:
+    """Index the latest readable version of every file, and report what it changed against the first.
+
+    ``files`` has every version of each ``path``. Versions that cannot be parsed stay in ``root/parsed`` with their error and
+    leave the index as it was. Passages that a revision leaves alone keep their vectors.
+    """
+    spark = files.sparkSession
+    parsed = versions.stored_in(parse(files, "content", "path").drop("content"), versions.new_folder(f"{root}/parsed"))
+    parsed = parsed.withColumn("ok", documents.parse_succeeded(documents.parsed(F.col("parsed_doc"))))
+    paths = parsed.groupBy("path").agg(
+        F.count("*").alias("versions"), F.count_if(~F.col("ok")).alias("failed_versions"),
+        F.min(F.when(F.col("ok"), F.col("modificationTime"))).alias("first"), F.max(F.when(F.col("ok"), F.col("modificationTime"))).alias("latest"))
+
+    def passages(version: str) -> DataFrame:
+        kept = parsed.where("ok").join(paths.select("path", F.col(version).alias("modificationTime")), ["path", "modificationTime"], "left_semi")
+        chunks = C.expect_or_drop(C.chunk_candidates(prepare_search(kept)), C.CHUNK_RULES)
+        texts = chunks.groupBy(F.col("file_metadata.path").alias("path"), "chunk_id").agg(F.min("chunk_to_embed").alias("chunk_to_embed"))
+        return versions.stored_in(texts, versions.new_folder(f"{root}/{version}"))
+
+    first, latest = passages("first"), passages("latest")
+    index = VectorIndex(spark, f"{root}/index")
+    S.get_or_create_index(index, first, "library_passages")
+    S.sync_index(index, latest)
+    changes = table_changes(first, latest, ["path", "chunk_id"]).groupBy("path").agg(
+        *[F.count_if(F.col("change_type") == kind).alias(name) for kind, name in (("insert", "added"), ("delete", "removed"), ("update", "changed"))])
+    counts = paths.drop("first", "latest").join(latest.groupBy("path").agg(F.count("*").alias("passages")), "path", "left").join(changes, "path", "left")
+    return counts.fillna(0).select("path", "versions", "failed_versions", "passages", "added", "removed", "changed")
+
+
+def reindex_revised_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What edits of library files changed in the search index, per file."""
+    files = read_table(spark, tables_dir, "doc_files").where(ingest.document_filter(LIBRARY, ".pdf", empty=True))
+    return index_revisions(files, run_folder(spark, "reindex_revised_files"))

@@ -1,50 +1,22 @@
-"""A keyed embedding index stored as versioned Parquet with a commit log.
-
-Parquet has no MERGE and a job cannot overwrite what it reads, so an index is
-a folder of immutable commits plus a small log:
-
-* ``data/<commit>/`` - rows written by one commit, partitioned by a hash
-  bucket of the key so a join on the key prunes unrelated buckets;
-* ``_log/`` - one row per commit (``version``, ``kind``, ``batch_id``,
-  ``data_path`` and the index definition). A commit's log row is appended only
-  after its data is fully written, so readers never see half a version.
-
-``kind`` is ``base`` (a full snapshot), ``delta`` (upserts and deletions on top
-of the last base) or ``drop`` (a logical drop; files are never deleted). The
-current state is the last base after the last drop with later deltas applied,
-resolved by one aggregate on the key. Recording ``batch_id`` in the log makes a
-replayed micro-batch or sync a no-op.
+"""A keyed embedding index: a table of texts and vectors that is replaced as a whole.
+
+Every change writes the next version of the table and then puts it into service. An
+update therefore copies the index once, however small the change: collect changes and
+apply them together.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-MODES = ("TRIGGERED", "CONTINUOUS")
-BUCKETS = 16
 
-ROW_COLUMNS = ("chunk_id", "chunk_to_embed", "embedding", "embedding_model", "reembedded", "synced_at")
+from assetlens.sources import versions
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("data_path", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("text_column", T.StringType()),
-    T.StructField("embedding_model", T.StringType()),
-    T.StructField("mode", T.StringType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
+MODES = ("TRIGGERED", "CONTINUOUS")
+ROW_COLUMNS = ("chunk_id", "chunk_to_embed", "embedding", "embedding_model", "synced_at")
 
 
 def check_mode(mode: str) -> str:
@@ -65,136 +37,70 @@ class IndexDefinition:
 
 
 class VectorIndex:
-    """An index rooted at ``root`` (a folder on shared storage)."""
+    """An index rooted at ``root`` (a folder on shared storage) with one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- log -------------------------------------------------------------
-    def _log(self) -> list:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r.version)
-
-    def _live(self) -> list:
-        log = self._log()
-        drops = [r.version for r in log if r.kind == "drop"]
-        after = drops[-1] if drops else -1
-        return [r for r in log if r.version > after]
+    def _served(self):
+        newest = versions.in_service(self.spark, self.root)
+        if newest is None or newest.folder is None:
+            raise LookupError(f"no index at {self.root}")
+        return newest
 
     def exists(self) -> bool:
-        return any(r.kind == "base" for r in self._live())
+        try:
+            return self._served() is not None
+        except LookupError:
+            return False
 
     def definition(self) -> IndexDefinition:
-        live = [r for r in self._live() if r.kind == "base"]
-        if not live:
-            raise LookupError(f"no index at {self.root}")
-        r = live[0]
-        return IndexDefinition(r.name, r.key, r.text_column, r.embedding_model, r.mode, r.source)
-
-    def has_batch(self, batch_id: str) -> bool:
-        return any(r.batch_id == batch_id for r in self._live())
-
-    def _append_log(self, kind: str, data_path: str | None, d: IndexDefinition, batch_id: str | None,
-                    version: int | None = None) -> None:
-        if version is None:
-            version = self.version() + 1
-        row = (version, kind, batch_id, data_path, d.name, d.key, d.text_column, d.embedding_model, d.mode,
-               d.source, dt.datetime.now(dt.timezone.utc))
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
-
-    # -- data ------------------------------------------------------------
-    def commit(self, rows: DataFrame, kind: str, definition: IndexDefinition, batch_id: str | None = None,
-               skip_empty: bool = False) -> bool:
-        """Write ``rows`` as one commit and publish it; False when nothing was published.
-
-        Nothing is published when ``batch_id`` was already applied, or when
-        ``skip_empty`` is set and ``rows`` is empty (the rows are computed once,
-        while writing; an unpublished folder is never read). Rows without
-        ``_embedded_version`` are stamped with this commit's version; rows
-        carried over (by compaction) keep theirs. An index has one writer at a time.
+        return IndexDefinition(**json.loads(self._served().details))
+
+    def version(self) -> int:
+        """Number of the version in service, or of the drop that ended it; -1 when nothing was ever published."""
+        newest = versions.in_service(self.spark, self.root)
+        return newest.version if newest else -1
+
+    def current(self) -> DataFrame:
+        """The index as it stands: one row per key, with ``_embedded_version``, the version that embedded it."""
+        return self.spark.read.parquet(self._served().folder)
+
+    def replace(self, rows: DataFrame, definition: IndexDefinition) -> None:
+        """Put ``rows`` into service as the whole index; those without ``_embedded_version`` count as embedded now."""
+        made = F.lit(self.version() + 1).cast("long")
+        if "_embedded_version" in rows.columns:
+            made = F.coalesce("_embedded_version", made)
+        folder = versions.new_folder(self.root)
+        rows.select(*ROW_COLUMNS, made.alias("_embedded_version")).write.parquet(folder)
+        versions.publish(self.spark, self.root, folder, json.dumps(asdict(definition)))
+
+    def apply(self, changes: DataFrame) -> bool:
+        """Put new ``changes`` into service: rows to add or replace by key, or to remove where ``change_type`` is ``delete``.
+
+        They are stored first, so that each text is embedded once. False if there are none: then the version stays.
         """
-        if batch_id is not None and self.has_batch(batch_id):
+        changes = versions.stored_in(changes, versions.new_folder(self.root))
+        if changes.isEmpty():
             return False
-        version = self.version() + 1
-        path = f"{self.root}/data/{uuid.uuid4().hex}"
-        extra = [c for c in ("_deleted", "_embedded_version") if c in rows.columns]
-        out = rows.select(*ROW_COLUMNS, *extra)
-        if "_deleted" not in out.columns:
-            out = out.withColumn("_deleted", F.lit(False))
-        if "_embedded_version" not in out.columns:
-            out = out.withColumn("_embedded_version", F.lit(version).cast("long"))
-        out = out.withColumn("_bucket", F.pmod(F.xxhash64("chunk_id"), F.lit(BUCKETS)).cast("int"))
-        out.write.mode("errorifexists").partitionBy("_bucket").parquet(path)
-        if skip_empty:
-            try:
-                if self.spark.read.parquet(path).limit(1).count() == 0:
-                    return False
-            except AnalysisException:
-                return False
-        self._append_log(kind, path, definition, batch_id, version)
+        kept = self.current().join(changes.select("chunk_id"), "chunk_id", "left_anti")
+        new = changes.where("change_type != 'delete'").select(*ROW_COLUMNS)
+        self.replace(kept.unionByName(new, allowMissingColumns=True), self.definition())
         return True
 
     def drop(self) -> None:
-        """Logically drop the index; succeeds when it is already absent."""
+        """Take the index out of service; succeeds when it is already absent."""
         if self.exists():
-            self._append_log("drop", None, self.definition(), None)
-
-    def version(self) -> int:
-        """Version of the latest commit (-1 when nothing was ever committed)."""
-        log = self._log()
-        return log[-1].version if log else -1
-
-    def deltas_since_base(self) -> int:
-        live = self._live()
-        bases = [r.version for r in live if r.kind == "base"]
-        return sum(1 for r in live if r.kind == "delta" and bases and r.version > bases[-1])
-
-    def current(self) -> DataFrame:
-        """The index as it stands: one row per key, with ``_embedded_version``, the commit that embedded it."""
-        live = self._live()
-        bases = [r for r in live if r.kind == "base"]
-        if not bases:
-            raise LookupError(f"no index at {self.root}")
-        base = bases[-1]
-        deltas = [r for r in live if r.kind == "delta" and r.version > base.version]
-        read = lambda r: self.spark.read.parquet(r.data_path).withColumn("_seq", F.lit(r.version).cast("long"))
-        state = read(base)
-        if deltas:
-            # Deltas are small next to the base: resolve them among themselves,
-            # then drop their keys from the base with an anti-join the planner can
-            # broadcast, so the base is scanned but never shuffled.
-            changes = read(deltas[0])
-            for r in deltas[1:]:
-                changes = changes.unionByName(read(r))
-            rest = [c for c in changes.columns if c not in ("chunk_id", "_bucket")]
-            latest = changes.groupBy("_bucket", "chunk_id").agg(F.max_by(F.struct(*rest), F.col("_seq")).alias("_r"))
-            latest = latest.select("_bucket", "chunk_id", "_r.*")
-            kept = state.join(latest.select("_bucket", "chunk_id"), ["_bucket", "chunk_id"], "left_anti")
-            state = kept.unionByName(latest)
-        return state.where(~F.col("_deleted")).select(*ROW_COLUMNS, "_bucket", "_embedded_version")
-
-    def compact(self) -> None:
-        """Fold the deltas into a new base version; readers switch when its log row lands."""
-        if self.deltas_since_base() > 0:
-            self.commit(self.current(), "base", self.definition())
+            versions.publish(self.spark, self.root, None)
 
     def describe(self) -> DataFrame:
-        """Name, key, text column, model, mode, source, state and version; raises when absent."""
-        live = self._live()
-        if not any(r.kind == "base" for r in live):
-            raise LookupError(f"no index at {self.root}")
-        d = self.definition()
-        rows = self.current().groupBy().count().select(
-            F.lit(d.name).alias("name"), F.lit(d.key).alias("key"), F.lit(d.text_column).alias("text_column"),
-            F.lit(d.embedding_model).alias("embedding_model"), F.lit(d.mode).alias("mode"),
-            F.lit(d.source).alias("source"), F.lit("ONLINE").alias("state"),
-            F.lit(live[-1].version).cast("long").alias("version"), F.col("count").alias("indexed_rows"),
-        )
-        return rows
+        """Name, key, text column, model, mode, source, state, version and number of rows; raises when absent."""
+        served = self._served()
+        facts = {**json.loads(served.details), "state": "ONLINE"}
+        return self.current().groupBy().count().select(
+            *[F.lit(value).alias(name) for name, value in facts.items()],
+            F.lit(served.version).cast("long").alias("version"), F.col("count").alias("indexed_rows"))
 
 
 def describe_index(index: VectorIndex) -> DataFrame:

@@ -2,15 +2,12 @@
 
 * :func:`get_or_create_index` builds an index over a chunk table, or returns
   an existing one untouched, even when the request differs.
-* :func:`sync_index` is the on-demand sync: it compares source texts with the
-  index, embeds only inserted and updated chunks, and publishes them with
-  deletion markers for chunks the source dropped as one delta commit, so a
-  sync after a small change writes only that change. A rerun with no source
-  change publishes nothing and embeds nothing. Deltas are folded into a new
-  base version at the start of a sync once ``MAX_DELTAS`` of them pile up.
-* :func:`continuous_sync` applies each micro-batch of a chunk stream as an
-  upsert delta (exactly-once per batch through the commit log), then, once the
-  stream is drained, removes chunks the source no longer has.
+* :func:`sync_index` is the on-demand sync: one comparison of source texts with the
+  index gives the chunks to embed and those to remove. Without any, nothing is
+  embedded or published, so a sync may run again at any time.
+* :func:`continuous_sync` applies each micro-batch of a chunk stream. A chunk already
+  indexed with the same text is left as it is, which makes a repeated batch harmless. Once the
+  stream is drained, :func:`remove_deleted` removes chunks the source no longer has.
 """
 
 from __future__ import annotations
@@ -22,13 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from assetlens.operators.changes import table_changes
 from assetlens.operators.chunks import chunk_texts
 from assetlens.operators.embedding import DEFAULT_MODEL, EmbeddingModel, embed_text
-from assetlens.sources.vector_index import BUCKETS, IndexDefinition, VectorIndex, check_mode
-
-MAX_DELTAS = 8
-
-
-def _bucketed(df: DataFrame) -> DataFrame:
-    return df.withColumn("_bucket", F.pmod(F.xxhash64("chunk_id"), F.lit(BUCKETS)).cast("int"))
+from assetlens.sources.vector_index import IndexDefinition, VectorIndex, check_mode
 
 
 def index_changes(source_texts: DataFrame, index_rows: DataFrame) -> DataFrame:
@@ -43,18 +34,14 @@ def index_changes(source_texts: DataFrame, index_rows: DataFrame) -> DataFrame:
 
 
 def embed_rows(texts: DataFrame, model: EmbeddingModel) -> DataFrame:
-    return embed_text(texts.select("chunk_id", "chunk_to_embed"), "chunk_to_embed", model).withColumns(
-        {"reembedded": F.lit(True), "synced_at": F.current_timestamp()}
-    )
+    return embed_text(texts, "chunk_to_embed", model).withColumn("synced_at", F.current_timestamp())
 
 
 def adopt_index(index: VectorIndex, rows: DataFrame, definition: IndexDefinition) -> VectorIndex:
     """Take an existing embedding table (``chunk_id, chunk_to_embed, embedding, embedding_model,
     synced_at``) as the first version of ``index``, unless the index already exists."""
     if not index.exists():
-        base = rows.select("chunk_id", "chunk_to_embed", "embedding", "embedding_model",
-                           F.lit(False).alias("reembedded"), "synced_at")
-        index.commit(base, "base", definition, batch_id="adopt")
+        index.replace(rows, definition)
     return index
 
 
@@ -71,82 +58,45 @@ def get_or_create_index(index: VectorIndex, source_chunks: DataFrame, name: str,
         return index
     definition = IndexDefinition(name, key, text_column, model.name, check_mode(mode), source)
     texts = chunk_texts(source_chunks.select(F.col(key).alias("chunk_id"), F.col(text_column).alias("chunk_to_embed")))
-    index.commit(embed_rows(texts, model), "base", definition, batch_id="create")
+    index.replace(embed_rows(texts, model), definition)
     return index
 
 
-def _tombstones(current: DataFrame, source_texts: DataFrame) -> DataFrame:
-    gone = current.join(_bucketed(source_texts.select("chunk_id")), ["_bucket", "chunk_id"], "left_anti")
-    return gone.select("chunk_id", "chunk_to_embed", "embedding", "embedding_model", "reembedded", "synced_at",
-                       F.lit(True).alias("_deleted"))
-
-
 def with_reembedded(state: DataFrame, since_version: int) -> DataFrame:
-    """Mark rows embedded by commits after ``since_version`` as re-embedded."""
-    return state.withColumn("reembedded", F.col("_embedded_version") > F.lit(since_version)).drop(
-        "_bucket", "_embedded_version")
+    """Mark rows embedded by versions after ``since_version`` as re-embedded."""
+    return state.withColumn("reembedded", F.col("_embedded_version") > F.lit(since_version)).drop("_embedded_version")
 
 
-def _definition_for(index: VectorIndex, model: EmbeddingModel) -> IndexDefinition:
-    """The index's definition; vectors of another model cannot be compared with its own, so such a model is refused.
+def _check_model(index: VectorIndex, model: EmbeddingModel) -> None:
+    """Refuse a model other than the index's: its vectors cannot be compared. An adopted index that names no model takes any."""
+    own = index.definition().embedding_model
+    if own not in ("", model.name):
+        raise ValueError(f"the index is embedded with {own!r}, not {model.name!r}: build a new index to change the model")
 
-    An adopted index whose definition names no model takes any.
-    """
-    definition = index.definition()
-    if definition.embedding_model not in ("", model.name):
-        raise ValueError(f"the index is embedded with {definition.embedding_model!r}, not {model.name!r}: build a new index to change the model")
-    return definition
 
+def _embedded(changes: DataFrame, model: EmbeddingModel) -> DataFrame:
+    """The rows to add or replace with their vectors, and the keys to remove."""
+    return embed_rows(changes.where("change_type != 'delete'"), model).unionByName(
+        changes.where("change_type = 'delete'"), allowMissingColumns=True)
 
-def sync_index(index: VectorIndex, source_chunks: DataFrame, model: EmbeddingModel = DEFAULT_MODEL) -> DataFrame:
-    """On-demand sync; returns the index afterwards, ``reembedded`` marking this sync's embeddings.
 
-    Nothing is published when the source matches the index, so a replay of a
-    sync is harmless.
-    """
-    definition = _definition_for(index, model)
-    if index.deltas_since_base() >= MAX_DELTAS:
-        index.compact()  # embedded versions survive compaction, so reembedded stays exact
+def sync_index(index: VectorIndex, source_chunks: DataFrame, model: EmbeddingModel = DEFAULT_MODEL) -> DataFrame:
+    """On-demand sync; returns the index afterwards, ``reembedded`` marking this sync's embeddings."""
+    _check_model(index, model)
     start = index.version()
-    current = index.current()
-    texts = chunk_texts(source_chunks)
-    delta = _upserts(texts, current, model).withColumn("_deleted", F.lit(False)).unionByName(_tombstones(current, texts))
-    index.commit(delta, "delta", definition, skip_empty=True)
+    index.apply(_embedded(index_changes(chunk_texts(source_chunks), index.current()), model))
     return with_reembedded(index.current(), start)
 
 
-def _upserts(batch_texts: DataFrame, current: DataFrame, model: EmbeddingModel) -> DataFrame:
-    """Rows of the batch that are new or whose text changed, embedded.
-
-    The index is first cut to the batch's keys with a semi-join (the batch
-    side can be broadcast), so a small batch never shuffles the whole index.
-    """
-    batch = _bucketed(batch_texts)
-    old = current.join(batch.select("_bucket", "chunk_id"), ["_bucket", "chunk_id"], "left_semi").select(
-        "_bucket", "chunk_id", F.col("chunk_to_embed").alias("_old_text"))
-    joined = batch.join(old, ["_bucket", "chunk_id"], "left")
-    changed = joined.where(~F.coalesce(F.col("_old_text") == F.col("chunk_to_embed"), F.lit(False)))
-    return embed_rows(changed, model)
-
-
 def continuous_sync(index: VectorIndex, chunk_stream: DataFrame, checkpoint: str,
                     model: EmbeddingModel = DEFAULT_MODEL, available_now: bool = True) -> StreamingQuery:
-    """Apply every micro-batch of ``chunk_stream`` to ``index`` as an upsert delta.
-
-    Each batch is recorded under its checkpoint and batch id, so a batch
-    replayed after a failure changes nothing and a restarted query resumes
-    after the last applied batch without re-embedding it.
-    """
-    definition = _definition_for(index, model)
+    """Add every micro-batch of ``chunk_stream`` to ``index``; a restarted query goes on after the last applied batch."""
+    _check_model(index, model)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{checkpoint}#{batch_id}"
-        if index.has_batch(tag):
-            return
-        if index.deltas_since_base() >= MAX_DELTAS:
-            index.compact()  # keeps reads of the index to one base and a few deltas
-        upserts = _upserts(chunk_texts(batch), index.current(), model)
-        index.commit(upserts, "delta", definition, batch_id=tag)  # recorded even when empty, so a replay skips it
+        texts = chunk_texts(batch)
+        indexed = index.current().join(texts.select("chunk_id"), "chunk_id", "left_semi")
+        index.apply(_embedded(index_changes(texts, indexed), model))
 
     writer = chunk_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -154,7 +104,7 @@ def continuous_sync(index: VectorIndex, chunk_stream: DataFrame, checkpoint: str
 
 
 def remove_deleted(index: VectorIndex, source_chunks: DataFrame) -> DataFrame:
-    """After the source has been seen whole: mark indexed chunks the source no longer has as deleted."""
-    definition = index.definition()
-    index.commit(_tombstones(index.current(), chunk_texts(source_chunks)), "delta", definition, skip_empty=True)
+    """After the source has been seen whole: remove indexed chunks that it no longer has."""
+    gone = index.current().join(source_chunks.select("chunk_id"), "chunk_id", "left_anti")
+    index.apply(gone.drop("_embedded_version").withColumn("change_type", F.lit("delete")))
     return index.current()

@@ -64,10 +64,12 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
-def document_filter(prefix: str, suffix: str | None = None, recursive: bool = True) -> Column:
-    """Files under ``prefix`` whose name ends with ``suffix`` (case-sensitive), not hidden, not empty."""
+def document_filter(prefix: str, suffix: str | None = None, recursive: bool = True, empty: bool = False) -> Column:
+    """Files under ``prefix`` whose name ends with ``suffix`` (case-sensitive), not hidden, and not empty unless ``empty``."""
     path, name = F.col("path"), file_name(F.col("path"))
-    keep = path.startswith(prefix) & (F.col("length") > 0) & ~name.startswith("_") & ~name.startswith(".")
+    keep = path.startswith(prefix) & ~name.startswith("_") & ~name.startswith(".")
+    if not empty:
+        keep = keep & (F.col("length") > 0)
     if suffix:
         keep = keep & name.endswith(suffix)
     if not recursive:

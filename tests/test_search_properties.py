@@ -37,9 +37,9 @@ def test_sync_reembeds_exactly_the_changes_and_rerun_does_nothing(spark, sf_dir)
     for c, r in after.items():
         if not r.reembedded:
             assert list(r.embedding) == list(before[c].embedding)
-    versions = len(index._log())
+    version = index.version()
     again = index_sync.sync_index(index, chunks)
-    assert len(index._log()) == versions
+    assert index.version() == version
     assert again.count() == len(after)
 
 
@@ -52,9 +52,14 @@ def test_continuous_sync_equals_on_demand_sync(spark, sf_dir):
 def test_replayed_batch_changes_nothing(spark, sf_dir):
     index = VectorIndex(spark, fresh(spark, "replay"))
     index_sync.adopt_index(index, read_table(spark, sf_dir, "index_vectors"), IndexDefinition("i"))
-    rows = index.current().limit(3)
-    assert index.commit(rows, "delta", index.definition(), batch_id="b-1") is True
-    assert index.commit(rows, "delta", index.definition(), batch_id="b-1") is False
+    chunks = index.current().select("chunk_id", F.concat("chunk_to_embed", F.lit(" (revised)")).alias("chunk_to_embed"))
+    chunks.write.parquet(f"{index.root}/landing")
+    start, seen = index.version(), []
+    for checkpoint in "ab":  # a new checkpoint applies every batch again
+        stream = spark.readStream.schema(chunks.schema).parquet(f"{index.root}/landing")
+        index_sync.continuous_sync(index, stream, f"{index.root}/{checkpoint}").awaitTermination()
+        seen.append((index.version(), sorted(map(str, index.current().collect()))))
+    assert seen[0] == seen[1] and seen[0][0] > start
 
 
 def test_index_lifecycle(spark, sf_dir):
@@ -169,7 +174,7 @@ def test_prepared_chunks_cover_each_page_with_stable_ids(spark):
     assert {r.chunk_id for r in again.collect()} == {r.chunk_id for r in cands}
 
 
-def test_sync_writes_only_the_change_and_compaction_keeps_the_state(spark, sf_dir):
+def test_sync_embeds_only_the_change_and_publishes_nothing_without_one(spark, sf_dir):
     index = VectorIndex(spark, fresh(spark, "delta"))
     chunks = S.chunk_rows(spark, sf_dir)
     index_sync.get_or_create_index(index, chunks, "idx")
@@ -180,16 +185,12 @@ def test_sync_writes_only_the_change_and_compaction_keeps_the_state(spark, sf_di
     after = index_sync.sync_index(index, edited)
     assert {r.chunk_id for r in after.where("reembedded").collect()} == {some[0]}
     assert some[1] not in {r.chunk_id for r in after.collect()}
-    delta = spark.read.parquet(index._log()[-1].data_path)
-    assert delta.count() == 2  # one upsert, one deletion marker
-    state = {r.chunk_id: r.chunk_to_embed for r in index.current().collect()}
-    index.compact()
-    assert {r.chunk_id: r.chunk_to_embed for r in index.current().collect()} == state
-    assert index.deltas_since_base() == 0
+    assert after.count() == chunks.select("chunk_id").distinct().count() - 1
+    version = index.version()
+    assert index_sync.sync_index(index, edited).where("reembedded").isEmpty() and index.version() == version
 
 
-def test_continuous_sync_over_many_batches_with_compaction(spark, sf_dir, monkeypatch):
-    monkeypatch.setattr(index_sync, "MAX_DELTAS", 2)
+def test_continuous_sync_over_many_batches(spark, sf_dir):
     root = fresh(spark, "many")
     prepared = read_table(spark, sf_dir, "prepared_search")
     for part, rows in enumerate(prepared.randomSplit([1.0] * 6, seed=11)):
@@ -202,7 +203,7 @@ def test_continuous_sync_over_many_batches_with_compaction(spark, sf_dir, monkey
     start = index.version()
     from assetlens.streaming import ingest
     ingest.drain(index_sync.continuous_sync(index, stream, f"{root}/ck"))
-    assert any(r.kind == "base" and r.version > start for r in index._log())  # compacted on the way
+    assert index.version() > start + 1  # several batches brought changes
     final = index_sync.with_reembedded(index_sync.remove_deleted(index, S.chunk_rows(spark, sf_dir)), start)
     streamed = {r.chunk_id: (r.chunk_to_embed, r.reembedded) for r in final.collect()}
     on_demand = {r.chunk_id: (r.chunk_to_embed, r.reembedded) for r in S.sync_search_index(spark, sf_dir).collect()}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from assetlens.operators import assets, view_refresh
 from assetlens.plans import equipment
-from assetlens.sources import sinks
+from assetlens.sources import sinks, versions
 
 DAY, NEXT = dt.date(2026, 1, 10), dt.date(2026, 2, 10)
 
@@ -67,6 +67,27 @@ def test_refreshed_views_equal_full_ones(tables, change):
         assert Counter(map(str, refreshed(old, tables, after, NEXT).select(*new.columns).collect())) == Counter(map(str, new.collect()))
 
 
+def test_stored_view_changes_only_with_its_tables(spark, tables, tmp_path):
+    root, day = str(tmp_path / "view"), str(DAY)
+    first = view_refresh.stored_maintenance_view(tables, root, day)
+    again = view_refresh.stored_maintenance_view(tables, root, day)
+    assert versions.in_service(spark, root).version == 0 and view_refresh.asset_changes(first, again).isEmpty()
+    after = CHANGES["new work orders"][0](CHANGES["new and repeated assets"][0](tables))
+    second = view_refresh.stored_maintenance_view(after, root, day)
+    full = assets.maintenance_insights(None, after.inventory, after.facilities, after.catalog, after.contracts, day, summary=after.summary)
+    assert versions.in_service(spark, root).version == 1
+    assert Counter(map(str, second.select(*full.columns).collect())) == Counter(map(str, full.collect()))
+
+    rows = [defaultdict(list), defaultdict(list)]
+    for side, view in zip(rows, (first, second)):
+        for r in view.collect():
+            side[r.asset_id].append(r)
+    old, new = rows
+    expected = {a: ("update" if old[a] else "insert", len(old[a]), len(new[a]), sorted({r.risk_level for r in old[a]}), sorted({r.risk_level for r in new[a]}))
+                for a in {*old, *new} if Counter(map(str, old[a])) != Counter(map(str, new[a]))}
+    assert {r[0]: tuple(r[1:]) for r in view_refresh.asset_changes(first, second).collect()} == expected and set(expected) == {"a3", "a4", "a9"}
+
+
 def test_clustered_files_let_a_filter_skip_most(spark, tmp_path):
     rows = spark.range(4000).select((F.col("id") * 7919 % 4000).alias("key"), "id").repartition(8)
     rows.write.parquet(f"{tmp_path}/plain")
