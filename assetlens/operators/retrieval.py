@@ -5,8 +5,8 @@ materialises pairs as rows. Questions and index rows are hashed into blocks;
 each (question block, index block) cell is one cogrouped task that scores its
 block with one matrix product in NumPy and emits only its k best candidates
 per question. A final window keeps the k best per question over all index
-blocks. Block sizes bound every task's memory, hashing keeps blocks even, and
-no side is collected to the driver.
+blocks. Blocks are scored for a few questions at a time, so a task holds a fixed
+number of scores, hashing keeps blocks even, and no side is collected to the driver.
 
 Approximate search (IVF) clusters the index with Spark ML k-means, scores a
 question only against the index rows of its nearest clusters, and splits any
@@ -25,7 +25,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,7 @@ from assetlens.functions.vectors import usable
 SCORE_DECIMALS = 9
 INDEX_BLOCK_ROWS = 20_000
 QUESTION_BLOCK_ROWS = 2_000
+SCORES_AT_ONCE = 2_000_000  # 16 MB of doubles
 
 CANDIDATES = T.StructType([
     T.StructField("question_id", T.LongType()),
@@ -44,9 +45,12 @@ CANDIDATES = T.StructType([
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
-    m = np.stack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, 0))
-    norms = np.linalg.norm(m, axis=1, keepdims=True) if len(vectors) else np.zeros((0, 1))
-    return m / np.where(norms == 0, 1.0, norms)
+    if vectors.empty:
+        return np.zeros((0, 0))
+    m = np.stack(vectors.to_numpy()).astype(np.float64)
+    norms = np.sqrt(np.einsum("ij,ij->i", m, m))[:, None]
+    m /= np.where(norms == 0, 1.0, norms)
+    return m
 
 
 def block_top_k(k: int):
@@ -58,26 +62,27 @@ def block_top_k(k: int):
                                  "score": pd.Series([], dtype="float64"), "_key": pd.Series([], dtype="float64")})
         x = _matrix(index["embedding"])
         q = _matrix(questions["embedding"])
-        sims = q @ x.T
         ids = index["chunk_id"].to_numpy()
-        keys = np.round(sims, SCORE_DECIMALS)
         take = min(k, x.shape[0])
         out_q, out_c, out_s, out_k = [], [], [], []
         qids = questions["question_id"].to_numpy()
-        for row in range(q.shape[0]):
-            kr = keys[row]
-            if take < x.shape[0]:
-                # Everything scoring at least the take-th best key competes (ties included).
-                cut = np.partition(kr, x.shape[0] - take)[x.shape[0] - take]
-                cand = np.nonzero(kr >= cut)[0]
-            else:
-                cand = np.arange(x.shape[0])
-            order = np.lexsort((ids[cand], -kr[cand]))[:take]
-            best = cand[order]
-            out_q.extend([qids[row]] * len(best))
-            out_c.extend(ids[best].tolist())
-            out_s.extend(sims[row, best].tolist())
-            out_k.extend(kr[best].tolist())
+        step = max(1, SCORES_AT_ONCE // x.shape[0])
+        for first in range(0, q.shape[0], step):
+            sims = q[first:first + step] @ x.T
+            keys = np.round(sims, SCORE_DECIMALS)
+            for row, kr in enumerate(keys):
+                if take < x.shape[0]:
+                    # Everything scoring at least the take-th best key competes (ties included).
+                    cut = np.partition(kr, x.shape[0] - take)[x.shape[0] - take]
+                    cand = np.nonzero(kr >= cut)[0]
+                else:
+                    cand = np.arange(x.shape[0])
+                order = np.lexsort((ids[cand], -kr[cand]))[:take]
+                best = cand[order]
+                out_q.extend([qids[first + row]] * len(best))
+                out_c.extend(ids[best].tolist())
+                out_s.extend(sims[row, best].tolist())
+                out_k.extend(kr[best].tolist())
         return pd.DataFrame({"question_id": np.asarray(out_q, dtype="int64"), "chunk_id": out_c,
                              "score": np.asarray(out_s, dtype="float64"), "_key": np.asarray(out_k, dtype="float64")})
 
@@ -88,6 +93,11 @@ def _blocks(rows: int, per_block: int) -> int:
     return max(1, math.ceil(rows / per_block))
 
 
+def _block(column: str, blocks: Column) -> Column:
+    """The block of a row, an int like the numbers it meets: cogrouped keys of two types go to different tasks."""
+    return F.pmod(F.xxhash64(column), blocks).cast("int")
+
+
 def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
     """Keep the k best candidates per question: score (rounded) descending, then ``chunk_id``.
 
@@ -105,11 +115,11 @@ def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
 def _score_grid(questions: DataFrame, index: DataFrame, k: int, q_blocks: int, x_blocks: int) -> DataFrame:
     """Cogroup question blocks with index blocks and emit per-block top-k candidates."""
     x = index.select("chunk_id", "embedding").withColumns({
-        "_xb": F.pmod(F.xxhash64("chunk_id"), F.lit(x_blocks)),
+        "_xb": _block("chunk_id", F.lit(x_blocks)),
         "_qb": F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))),
     })
     q = questions.select("question_id", "embedding").withColumns({
-        "_qb": F.pmod(F.xxhash64("question_id"), F.lit(q_blocks)),
+        "_qb": _block("question_id", F.lit(q_blocks)),
         "_xb": F.explode(F.sequence(F.lit(0), F.lit(x_blocks - 1))),
     })
     keys = ["_qb", "_xb"]
@@ -121,8 +131,8 @@ def _scan_with_questions(questions: DataFrame, index: DataFrame, k: int, index_b
 
     The question block is at most ``question_block_rows`` vectors (checked by
     the caller), so the broadcast has a fixed bound. Each partition scores its
-    rows in sub-blocks of ``index_block_rows``, merges the candidates per
-    question and emits its k best per question: index rows are never shuffled.
+    rows in sub-blocks of ``index_block_rows``, holds only the k best per
+    question so far and emits them at its end: index rows are never shuffled.
     """
     rows = questions.select("question_id", "embedding").collect()
     block = pd.DataFrame({"question_id": [r.question_id for r in rows], "embedding": [r.embedding for r in rows]})
@@ -131,19 +141,23 @@ def _scan_with_questions(questions: DataFrame, index: DataFrame, k: int, index_b
 
     def scan(batches):
         q = shared.value
-        parts, pending, held = [], [], 0
+        best, pending, held = None, [], 0
+
+        def merged():
+            found = pd.concat([best, score(pd.concat(pending, ignore_index=True), q)], ignore_index=True)
+            found = found.sort_values(["question_id", "_key", "chunk_id"], ascending=[True, False, True])
+            return found.groupby("question_id", sort=False).head(k)
+
         for pdf in batches:
             pending.append(pdf)
             held += len(pdf)
             if held >= index_block_rows:
-                parts.append(score(pd.concat(pending, ignore_index=True), q))
+                best = merged()
                 pending, held = [], 0
         if pending:
-            parts.append(score(pd.concat(pending, ignore_index=True), q))
-        if parts:
-            c = pd.concat(parts, ignore_index=True)
-            c = c.sort_values(["question_id", "_key", "chunk_id"], ascending=[True, False, True])
-            yield c.groupby("question_id", sort=False).head(k)
+            best = merged()
+        if best is not None:
+            yield best
 
     return index.select("chunk_id", "embedding").mapInPandas(scan, CANDIDATES)
 
@@ -251,13 +265,13 @@ def approximate_top_k(questions: DataFrame, index: DataFrame, k: int = 10, clust
     block_counts = cells.sparkSession.createDataFrame(
         [(int(c), int(b)) for c, b in blocks_of.items()], "cell int, blocks long")
     cells = cells.join(F.broadcast(block_counts), "cell").withColumn(
-        "_xb", F.pmod(F.xxhash64("chunk_id"), F.col("blocks"))).drop("blocks")
+        "_xb", _block("chunk_id", F.col("blocks"))).drop("blocks")
     qp = q.select("question_id", "embedding", probe(F.col("embedding")).alias("_probes"))
     q_blocks = _blocks(q.count(), question_block_rows)
     xq = cells.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
-    qq = qp.withColumn("_qb", F.pmod(F.xxhash64("question_id"), F.lit(q_blocks))).select(
+    qq = qp.withColumn("_qb", _block("question_id", F.lit(q_blocks))).select(
         "question_id", "embedding", "_qb", F.explode("_probes").alias("_p")
-    ).select("question_id", "embedding", "_qb", F.col("_p.cell").alias("cell"), F.col("_p.block").alias("_xb"))
+    ).select("question_id", "embedding", "_qb", F.col("_p.cell").alias("cell"), F.col("_p.block").cast("int").alias("_xb"))
     keys = ["_qb", "cell", "_xb"]
     candidates = xq.groupBy(*keys).cogroup(qq.groupBy(*keys)).applyInPandas(block_top_k(k), CANDIDATES)
     return rank_candidates(candidates, k)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 import uuid
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +103,38 @@ def test_exact_top_k_matches_brute_force(spark):
     assert {(r.question_id, r.rank, r.chunk_id) for r in scanned} == want
 
 
+def test_blocks_of_questions_and_index_meet_in_every_task(spark):
+    rng = np.random.default_rng(5)
+    rows = lambda n: rng.normal(size=(n, 4)).astype("float32").tolist()
+    index = spark.createDataFrame([(f"c{i:03d}", v) for i, v in enumerate(rows(80))], "chunk_id string, embedding array<float>")
+    questions = spark.createDataFrame(list(enumerate(rows(20))), "question_id long, embedding array<float>")
+    triples = lambda df: {(r.question_id, r.rank, r.chunk_id) for r in df.collect()}
+    want = triples(R.exact_top_k(questions, index, k=3))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # as with tables too large for one task
+    try:
+        assert triples(R.exact_top_k(questions, index, k=3, index_block_rows=20, question_block_rows=5)) == want
+        assert triples(R.approximate_top_k(questions, index, k=3, clusters=2, probes=2, index_block_rows=20, question_block_rows=5)) == want
+    finally:
+        spark.conf.set(coalesce, before)
+
+
+def test_scores_held_at_once_do_not_grow_with_the_blocks():
+    rng = np.random.default_rng(6)
+    rows = lambda n: list(rng.normal(size=(n, 4)).astype("float32"))
+    index = pd.DataFrame({"chunk_id": [f"c{i:05d}" for i in range(20_000)], "embedding": rows(20_000)})
+    questions = pd.DataFrame({"question_id": range(500), "embedding": rows(500)})
+    tracemalloc.start()
+    try:
+        found = R.block_top_k(3)(index, questions)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 1500
+    assert peak < 80_000_000  # all scores at once take 80 MB, and as much again when rounded
+
+
 def test_approximate_retrieval_recall_and_counts(spark, sf_dir):
     exact = S.retrieve_passages(spark, sf_dir).collect()
     approx = S.approximate_retrieval(spark, sf_dir).collect()
