@@ -149,19 +149,24 @@ def near_duplicate_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> Dat
     signed = stored(docs.select("doc_id", _signatures(n, percent, levels)("text").alias("s")).select("doc_id", "s.*"), "ngram_prefixes")
 
     # Equal sets form a class, which its smallest document represents. They have the same parts and prefix.
-    filled = signed.where("n > 0 and doc_id is not null")
+    # Only sets that may have an equal are sent anywhere; the others are classes of their own.
     same = ["n", "sum", "check"]
-    nodes = stored(filled.groupBy(same).agg(F.min("doc_id").alias("node"), F.any_value("parts").alias("parts"), F.any_value("prefix").alias("prefix")), "ngram_classes")
-    members = filled.select("doc_id", *same).join(nodes.select("node", *same), same).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+    filled = signed.where("n > 0 and doc_id is not null").withColumn("set", F.xxhash64(*same))
+    repeated = passing(membership_filter(filled.groupBy("set").count().where("count > 1"), "set"))
+    marked = filled.withColumn("repeated", repeated("set"))
+    copied = marked.where("repeated")
+    classes = stored(copied.groupBy(same).agg(F.min("doc_id").alias("node"), F.any_value("parts").alias("parts"), F.any_value("prefix").alias("prefix")), "ngram_classes")
+    members = copied.select("doc_id", *same).join(classes.select("node", *same), same).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+    nodes = marked.where("not repeated").select(F.col("doc_id").alias("node"), "n", "parts", "prefix").union(classes.select("node", "n", "parts", "prefix"))
 
     # N-grams that stand in the prefixes of several classes, and who has them. The n-grams are first
     # aggregated, so that a very common one is no burden to a single task, and only then joined.
     # Sets that fit have a size class in common: each is in the class of its own size and of the largest that fits it.
-    classes = F.sequence(*[F.floor(F.log2(F.col("n") * 100 / divisor)) for divisor in (100, percent)])
-    prefixes = (nodes.select("node", "n", "prefix", F.explode(classes).alias("class"))
+    size_classes = F.sequence(*[F.floor(F.log2(F.col("n") * 100 / divisor)) for divisor in (100, percent)])
+    prefixes = (nodes.select("node", "n", "prefix", F.explode(size_classes).alias("class"))
                 .select("node", "n", "class", F.posexplode("prefix").alias("at", "gram"))
                 .select("node", "n", "at", F.xxhash64("gram", "class").alias("gram")))
-    common = stored(prefixes.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("gram"), "common_ngrams")
+    common = stored(prefixes.groupBy("gram").count().where("count > 1").select("gram"), "common_ngrams")
     shared = passing(membership_filter(common, "gram"))
     postings = stored(prefixes.where(shared("gram")).join(common, "gram"), "ngram_postings")
     known = stored(nodes.select("node", "n", "parts").join(postings.select("node").distinct(), "node", "left_semi"), "ngram_nodes")

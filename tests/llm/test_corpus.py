@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from assetlens.llm import warc
+from assetlens.llm import ngram_join, warc
 from assetlens.llm.decontamination import benchmark_hits, without_benchmark
 from assetlens.llm.line_dedup import without_repeats
 from assetlens.llm.ngram_join import near_duplicate_groups, one_of_each_group
@@ -19,6 +19,7 @@ from assetlens.llm.personal_data import KINDS, find_personal_data
 from assetlens.llm.quality_rules import NEVER, good_documents, lower_tail, safe_cutoff
 from assetlens.llm.secrets import RULES, find_secrets, trigram_query
 from assetlens.llm.site_quality import site_scores
+from assetlens.llm.storage import stored
 from assetlens.llm.toxicity import swap_terms, train, with_toxicity
 
 DOC = "doc_id long, text string, lang string, source string, hash string, removed int"
@@ -112,6 +113,21 @@ def test_near_duplicates_match_brute_force(spark, copies):
     assert one_of_each_group(docs, 4, 85).count() == len(set(group))
 
 
+def test_only_repeated_sets_are_sent_to_find_equal_ones(spark, monkeypatch):
+    sizes = {}
+
+    def counted(df, job):
+        out = stored(df, job)
+        sizes.setdefault(job, out.count())
+        return out
+
+    monkeypatch.setattr(ngram_join, "stored", counted)
+    docs = documents(spark, [sentence(seed, 30) for seed in range(40)] + [sentence(3, 30)])
+    groups = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
+    assert groups == {**{i: i for i in range(40)}, 40: 3}
+    assert sizes["ngram_classes"] == 1
+
+
 def test_personal_data_by_form_and_context(spark):
     texts = [*ODD[:5], "mail a.b@c.example, ip 10.0.0.1 or 300.1.1.1, card 4111 1111 1111 1111, call +1 (555) 010-9999."]
     texts += [f"member {sentence(i, 3)} reach-me {i}{i}0{i}@mail{i}000000.example now" for i in range(8)] + ["reach-me 1234567-X now"]
