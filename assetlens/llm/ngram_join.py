@@ -186,6 +186,30 @@ def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(texts.join(nodes, "node", "left_semi"), "paired_texts")
 
 
+def _compared(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The links among ``pairs`` (``x``, ``y``), by their texts."""
+    texts = _texts_of(docs, pairs)
+    ys = texts.toDF("y", "y_text").join(pairs.select("y"), "y", "left_semi")
+    checked = (pairs.join(texts.toDF("x", "x_text"), "x").join(ys, "y")
+               .select(F.col("x").alias("a"), F.col("y").alias("b"), _alike_texts(n, percent)("x_text", "y_text").alias("linked")))
+    return stored(checked, "checked_pairs").where("linked").select("a", "b")
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links that connect all linked ``pairs``, directly or not.
+
+    A text is sent for every pair, and a group of near copies has many. So each text is first compared
+    with one other, and then only with those that are still in another group.
+    """
+    first = stored(pairs.groupBy("y").agg(F.min("x").alias("x")).select("x", "y"), "first_pairs")
+    links = _compared(docs, first, n, percent)
+    groups = components(links)
+    apart = F.coalesce("x_group", "x") != F.coalesce("y_group", "y")
+    rest = (pairs.join(first, ["x", "y"], "left_anti").join(groups.toDF("x", "x_group"), "x", "left")
+            .join(groups.toDF("y", "y_group"), "y", "left").where(apart).select("x", "y"))
+    return links.union(_compared(docs, stored(rest, "open_pairs"), n, percent))
+
+
 def _links(docs: DataFrame, postings: DataFrame, known: DataFrame, n: int, percent: int) -> DataFrame:
     """Verified links that connect every pair of linked nodes, directly or not."""
     spark = postings.sparkSession
@@ -220,15 +244,10 @@ def _links(docs: DataFrame, postings: DataFrame, known: DataFrame, n: int, perce
         pairs = (hubs.join(other, (hubs["gram"] == other["gram"]) & fits).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
                  .join(tried, (F.col("x") == tried["a"]) & (F.col("y") == tried["b"]), "left_anti"))
         pairs = stored(pairs.join(x, "x").join(y, "y").where(_alike(percent)).select("x", "y").distinct(), "candidate_pairs")
-        texts = _texts_of(docs, pairs)
-        xs, ys = texts.toDF("x", "x_text"), texts.toDF("y", "y_text")
-        checked = (pairs.join(xs, "x").join(ys, "y")
-                   .select(F.col("x").alias("a"), F.col("y").alias("b"), _alike_texts(n, percent)("x_text", "y_text").alias("linked")))
-        checked = stored(checked, "checked_pairs")
-        links = links.union(checked.where("linked").select("a", "b"))
+        links = links.union(_linked(docs, pairs, n, percent))
         if last:
             break
-        tried = tried.union(checked.select("a", "b"))
+        tried = tried.union(pairs)
         merged = components(links)
         posted = stored(posted.drop("group").join(merged, "node", "left")
                         .select("gram", "node", "n", "at", F.coalesce("component", "node").alias("group")), "ngram_postings")

@@ -128,6 +128,22 @@ def test_only_repeated_sets_are_sent_to_find_equal_ones(spark, monkeypatch):
     assert sizes["ngram_classes"] == 1
 
 
+def test_near_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
+    sizes = defaultdict(int)
+
+    def counted(df, job):
+        out = stored(df, job)
+        sizes[job] += out.count()
+        return out
+
+    monkeypatch.setattr(ngram_join, "stored", counted)
+    words = sentence(1, 200).split()
+    texts = [" ".join([*words[:30 * i], f"other{i}", *words[30 * i + 1:]]) for i in range(6)]
+    groups = {r.component_id for r in near_duplicate_groups(documents(spark, texts)).collect()}
+    assert groups == {0}
+    assert sizes["candidate_pairs"] == 15 and sizes["checked_pairs"] == 5
+
+
 def test_personal_data_by_form_and_context(spark):
     texts = [*ODD[:5], "mail a.b@c.example, ip 10.0.0.1 or 300.1.1.1, card 4111 1111 1111 1111, call +1 (555) 010-9999."]
     texts += [f"member {sentence(i, 3)} reach-me {i}{i}0{i}@mail{i}000000.example now" for i in range(8)] + ["reach-me 1234567-X now"]
