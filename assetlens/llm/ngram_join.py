@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,13 +31,25 @@ from assetlens.llm.text import NOT_SPACE, distinct, lists, mix, shingles, slices
 
 RARITY_BITS = 22  # cells of the frequency table: its size is fixed
 BATCH_NGRAMS = 2_000_000  # n-grams counted together
+BATCH_KEYS = 500_000  # n-grams of prefixes packed together
 LOCAL_REPEATS = 2  # occurrences among them from which an n-gram counts as frequent
-PIVOTS = 64  # parts of a set compared by the suffix filter
+PIVOTS = 256  # parts of a set compared by the suffix filter
+MOST_IN_PART = 127  # part sizes are kept in a byte; larger ones count as this
+KEY_BITS, PART_BITS = 32, 10  # n-grams are told apart by the first bits of their hash: a part and a key in it
+SHARED_BITS = 26  # cells of the filter for n-grams that several sets have (8 MB)
 MOST_ROUNDS = 8
 
 _LONGS = T.ArrayType(T.LongType())
 
 
+def _in_order(values: list[np.ndarray]) -> np.ndarray:
+    """All ``values``, sorted. The list is emptied first, so that a task holds them only once."""
+    out = np.concatenate(values)
+    values.clear()
+    out.sort()
+    return out
+
+
 def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     """The logarithm of how often the n-grams of each cell repeat, over all texts; 0 for rare ones.
 
@@ -45,10 +58,11 @@ def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     """
 
     def repeated(values: list[np.ndarray]) -> pa.RecordBatch:
-        value, total = np.unique(np.concatenate(values), return_counts=True)
-        often = total >= LOCAL_REPEATS
+        value = _in_order(values)
+        value, more = np.unique(value[1:][value[1:] == value[:-1]], return_counts=True)
+        often = more + 1 >= LOCAL_REPEATS
         return pa.RecordBatch.from_arrays([pa.array((value[often] >> np.uint64(64 - RARITY_BITS)).astype(np.int64)),
-                                           pa.array(total[often].astype(np.int64))], names=["cell", "n"])
+                                           pa.array(more[often] + 1)], names=["cell", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, held = [], 0
@@ -58,7 +72,7 @@ def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
                 held += len(values[-1])
                 if held >= BATCH_NGRAMS:
                     yield repeated(values)
-                    values, held = [], 0
+                    held = 0
         if values:
             yield repeated(values)
 
@@ -69,6 +83,43 @@ def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     return levels
 
 
+def _repeated(grams: DataFrame) -> DataFrame:
+    """The values of ``gram`` that occur more than once.
+
+    Most occur once, and a row for each would take several times the space of its
+    key. So each task sends one array of keys for each part of the hash range. A
+    value that repeats within a task is sent twice, however common it is.
+    """
+    low = 64 - PART_BITS - KEY_BITS
+
+    def packed(values: list[np.ndarray]) -> pa.RecordBatch:
+        value = _in_order(values)
+        value = np.append(value[:2], value[2:][value[2:] != value[:-2]])
+        first = np.searchsorted(value, np.arange(1 << PART_BITS, dtype=np.uint64) << np.uint64(64 - PART_BITS))
+        part = np.flatnonzero(np.diff(first, append=len(value)))
+        keys = pa.array((value >> np.uint64(low)).astype(np.uint32).view(np.int32))
+        return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.ListArray.from_arrays(
+            pa.array(np.append(first[part], len(value)).astype(np.int32)), keys)], names=["part", "keys"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, held = [], 0
+        for batch in batches:
+            values.append(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
+            held += len(batch)
+            if held >= BATCH_KEYS:
+                yield packed(values)
+                held = 0
+        if held:
+            yield packed(values)
+
+    def repeated(part: pa.Table) -> pa.Table:
+        key, total = np.unique(pc.list_flatten(part["keys"]).to_numpy().view(np.uint32), return_counts=True)
+        value = np.uint64(part["part"][0].as_py() << 64 - PART_BITS) | key[total > 1].astype(np.uint64) << np.uint64(low)
+        return pa.table({"gram": value.view(np.int64)})
+
+    return grams.select("gram").mapInArrow(pack, "part int, keys array<int>").groupBy("part").applyInArrow(repeated, "gram long")
+
+
 def _alike_texts(n: int, percent: int):
     """A function from pairs of texts to whether their sets of n-grams are similar enough."""
 
@@ -90,7 +141,7 @@ def _alike_texts(n: int, percent: int):
 def _signatures(n: int, percent: int, levels: np.ndarray):
     """A function from texts to the size, two checksums, part sizes and rare-first prefix of their sets."""
     fields = [("n", T.LongType(), pa.int64()), ("sum", T.LongType(), pa.int64()), ("check", T.LongType(), pa.int64()),
-              ("parts", T.ArrayType(T.IntegerType()), pa.list_(pa.int32())), ("prefix", _LONGS, pa.list_(pa.int64()))]
+              ("parts", T.ArrayType(T.ByteType()), pa.list_(pa.int8())), ("prefix", _LONGS, pa.list_(pa.int64()))]
 
     @F.arrow_udf(T.StructType([T.StructField(name, kind) for name, kind, _ in fields]))
     def signatures(text: pa.Array) -> pa.Array:
@@ -105,7 +156,7 @@ def _signatures(n: int, percent: int, levels: np.ndarray):
                 total = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
                 sums.append(pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64)))
             cell = row * PIVOTS + (value >> np.uint64(64 - PIVOTS.bit_length() + 1)).astype(np.int64)
-            parts = np.bincount(cell, minlength=rows * PIVOTS).astype(np.int32)
+            parts = np.minimum(np.bincount(cell, minlength=rows * PIVOTS), MOST_IN_PART).astype(np.int8)
             order = np.lexsort((value, levels[(value >> np.uint64(64 - RARITY_BITS)).astype(np.int64)], row))
             prefix = size + (-percent * size) // 100 + (size > 0)  # size - ceil(percent * size / 100) + 1
             taken = np.arange(len(row)) - first[row] < prefix[row]
@@ -165,9 +216,9 @@ def near_duplicate_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> Dat
     size_classes = F.sequence(*[F.floor(F.log2(F.col("n") * 100 / divisor)) for divisor in (100, percent)])
     prefixes = (nodes.select("node", "n", "prefix", F.explode(size_classes).alias("class"))
                 .select("node", "n", "class", F.posexplode("prefix").alias("at", "gram"))
-                .select("node", "n", "at", F.xxhash64("gram", "class").alias("gram")))
-    common = stored(prefixes.groupBy("gram").count().where("count > 1").select("gram"), "common_ngrams")
-    shared = passing(membership_filter(common, "gram"))
+                .select("node", "n", "at", F.xxhash64("gram", "class").bitwiseAND(F.lit(-1 << 64 - PART_BITS - KEY_BITS)).alias("gram")))
+    common = stored(_repeated(prefixes), "common_ngrams")
+    shared = passing(membership_filter(common, "gram", SHARED_BITS))
     postings = stored(prefixes.where(shared("gram")).join(common, "gram"), "ngram_postings")
     known = stored(nodes.select("node", "n", "parts").join(postings.select("node").distinct(), "node", "left_semi"), "ngram_nodes")
 
@@ -189,8 +240,8 @@ def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def _compared(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The links among ``pairs`` (``x``, ``y``), by their texts."""
     texts = _texts_of(docs, pairs)
-    ys = texts.toDF("y", "y_text").join(pairs.select("y"), "y", "left_semi")
-    checked = (pairs.join(texts.toDF("x", "x_text"), "x").join(ys, "y")
+    xs, ys = (texts.toDF(side, f"{side}_text").join(pairs.select(side), side, "left_semi") for side in "xy")
+    checked = (pairs.join(xs, "x").join(ys, "y")
                .select(F.col("x").alias("a"), F.col("y").alias("b"), _alike_texts(n, percent)("x_text", "y_text").alias("linked")))
     return stored(checked, "checked_pairs").where("linked").select("a", "b")
 
@@ -220,13 +271,16 @@ def _links(docs: DataFrame, postings: DataFrame, known: DataFrame, n: int, perce
     room, before = 4 * postings.count(), float("inf")
     for turn in range(MOST_ROUNDS + 1):
         # Pairs of nodes in different groups that share an n-gram.
-        groups = posted.groupBy("gram", "group").agg(F.count("*").alias("n"))
-        open_grams = groups.groupBy("gram").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same")).where("all * all > same")
-        open_grams = stored(open_grams, "open_ngrams")
+        if turn:
+            groups = posted.groupBy("gram", "group").agg(F.count("*").alias("n"))
+            open_grams = groups.groupBy("gram").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same")).where("all * all > same")
+            open_grams = stored(open_grams, "open_ngrams")
+        else:  # every node is a group of its own, so every n-gram is open
+            open_grams = posted.groupBy("gram").agg(F.count("*").alias("all"), F.count("*").alias("same"))
         left = open_grams.agg(F.sum((F.col("all").cast("double") ** 2 - F.col("same")) / 2)).first()[0]
         if not left:
             break
-        if turn:  # at first, every n-gram is open
+        if turn:
             posted = stored(posted.join(open_grams.select("gram"), "gram", "left_semi"), "ngram_postings")
         last = left <= room or turn == MOST_ROUNDS or left > before / 2
         before = left

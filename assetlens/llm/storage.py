@@ -27,9 +27,9 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def membership_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bit for each of ``2**bits`` cells, set if some 64-bit hash in ``column`` falls there.
+    """A bit for each of ``2**bits`` cells, set if some 64-bit hash in ``column`` falls there; eight to a byte.
 
-    The size is fixed (8 MB by default), so it can be sent to every task
+    The size is fixed (1 MB by default), so it can be sent to every task
     whatever the number of keys. It only saves work: hashes that pass must
     still be joined with the keys.
     """
@@ -37,9 +37,9 @@ def membership_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) ->
     blocks = (keys.where(F.col(column).isNotNull())
               .groupBy(F.bitmap_bucket_number(cell).alias("block"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")))
-    out = np.zeros(1 << bits, dtype=bool)
+    out = np.zeros(1 << bits - 3, dtype=np.uint8)
     for block, packed in blocks.collect():
-        part = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").astype(bool)
+        part = np.frombuffer(packed, np.uint8)
         first = (block - 1) * len(part)
         out[first:first + len(part)] = part[:len(out) - first]
     return out
@@ -47,8 +47,9 @@ def membership_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) ->
 
 def passes(filter_cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each unsigned 64-bit hash falls into a set cell."""
-    bits = len(filter_cells).bit_length() - 1
-    return filter_cells[(hashes >> np.uint64(64 - bits)).astype(np.int64)]
+    bits = len(filter_cells).bit_length() + 2
+    cell = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    return (filter_cells[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def passing(filter_cells: np.ndarray):

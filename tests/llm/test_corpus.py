@@ -19,7 +19,7 @@ from assetlens.llm.personal_data import KINDS, find_personal_data
 from assetlens.llm.quality_rules import NEVER, good_documents, lower_tail, safe_cutoff
 from assetlens.llm.secrets import RULES, find_secrets, trigram_query
 from assetlens.llm.site_quality import site_scores
-from assetlens.llm.storage import stored
+from assetlens.llm.storage import membership_filter, passes, stored
 from assetlens.llm.toxicity import swap_terms, train, with_toxicity
 
 DOC = "doc_id long, text string, lang string, source string, hash string, removed int"
@@ -144,6 +144,44 @@ def test_near_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
     assert sizes["candidate_pairs"] == 15 and sizes["checked_pairs"] == 5
 
 
+def test_texts_just_below_the_threshold_are_not_compared(spark, monkeypatch):
+    sizes = defaultdict(int)
+
+    def counted(df, job):
+        out = stored(df, job)
+        sizes[job] += out.count()
+        return out
+
+    monkeypatch.setattr(ngram_join, "stored", counted)
+    texts = []
+    for seed in range(6):
+        words = sentence(seed, 300).split()
+        texts.append(" ".join(words))
+        texts.append(" ".join(f"other{i}" if i % 36 == 20 else word for i, word in enumerate(words)))  # similarity 0.81
+    groups = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(spark, texts)).collect()}
+    assert groups == {i: i for i in range(12)}
+    assert sizes["ngram_postings"] and not sizes["candidate_pairs"]
+
+
+def test_repeated_ngrams_are_found_from_packed_keys(spark):
+    step = 1 << 22  # hashes are told apart by their first 42 bits
+    values = [0, step, -step, -(1 << 63), (1 << 63) - step, 7 * step, -9 * step]
+    rows = [(v,) for v in values[:5]] * 2 + [(values[5],), (values[6],)] + [(3 * step,)] * 50
+    repeated = ngram_join._repeated(spark.createDataFrame(rows, "gram long").repartition(5))
+    assert sorted(r.gram for r in repeated.collect()) == sorted([*values[:5], 3 * step])
+    assert ngram_join._repeated(spark.createDataFrame([], "gram long")).count() == 0
+
+
+@pytest.mark.parametrize("bits", [10, 15, 20])
+def test_filter_passes_its_keys_and_few_others(spark, bits):
+    keys = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(1, 301)]
+    cells = membership_filter(spark.createDataFrame([(k,) for k in [*keys[:100], None]], "key long"), "key", bits)
+    passed = passes(cells, np.array(keys, np.int64).view(np.uint64))
+    taken = {k % (1 << 64) >> 64 - bits for k in keys[:100]}
+    assert cells.nbytes == 1 << bits - 3
+    assert passed.tolist() == [k % (1 << 64) >> 64 - bits in taken for k in keys]
+
+
 def test_personal_data_by_form_and_context(spark):
     texts = [*ODD[:5], "mail a.b@c.example, ip 10.0.0.1 or 300.1.1.1, card 4111 1111 1111 1111, call +1 (555) 010-9999."]
     texts += [f"member {sentence(i, 3)} reach-me {i}{i}0{i}@mail{i}000000.example now" for i in range(8)] + ["reach-me 1234567-X now"]
